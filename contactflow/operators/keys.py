@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.session import ensure_checkpoint_dir
+
 _TIE = "_cf_tie"
 _PART = "_cf_part"
 _POS = "_cf_pos"
@@ -29,6 +31,11 @@ def assign_dense_ids(
     are summed into offsets and broadcast.  Rows equal in ``order_by`` may
     swap ids with each other; the numbering does not depend on how the
     input was partitioned.
+
+    The ordered rows are checkpointed to the shared folder before they are
+    counted: sampled range bounds are only repeatable for an identical
+    plan, so counting and numbering must read one materialised copy.  The
+    checkpoint also cuts the lineage, so a lost executor never re-samples.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -43,6 +50,8 @@ def assign_dense_ids(
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
         )
     )
+    ensure_checkpoint_dir(spark)
+    ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
