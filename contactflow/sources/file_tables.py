@@ -1,0 +1,76 @@
+"""Tables keyed by source file, replaced file by file.
+
+Rows are stored in ``bucket=<n>`` folders by a hash of ``file_name``, so
+replacing the rows of a few files rewrites only their buckets (dynamic
+partition overwrite) instead of the whole table.  Each rewrite is
+idempotent: running it again with the same input leaves the same table,
+which is what makes batch reruns and streaming restarts safe.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from contactflow.session import ensure_checkpoint_dir
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(file_name: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
+
+
+def read_file_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """Stored rows (placeholders left out), or None when nothing was stored yet."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df.where(F.col("file_name").isNotNull()).drop(BUCKET)
+
+
+def replace_files(
+    new_rows: DataFrame,
+    replaced_files: DataFrame,
+    path: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Replace every stored row of ``replaced_files`` by ``new_rows``.
+
+    ``replaced_files`` has a ``file_name`` column; files listed there lose
+    all earlier rows, including rows the new delivery no longer has.  A
+    bucket left without rows keeps one placeholder row (NULL file name) so
+    the overwrite still empties it; readers skip placeholders.
+    """
+    spark = new_rows.sparkSession
+    files = replaced_files.select("file_name").distinct().withColumn(BUCKET, bucket_of(F.col("file_name"), buckets))
+    new = new_rows.withColumn(BUCKET, bucket_of(F.col("file_name"), buckets))
+    touched = files.select(BUCKET).distinct()
+    placeholders = touched.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in new_rows.schema.fields], BUCKET
+    )
+    try:
+        current = spark.read.parquet(path)
+    except AnalysisException:
+        current = None
+    if current is None:
+        out = new.unionByName(placeholders)
+    else:
+        kept = (
+            current.where(F.col("file_name").isNotNull())
+            .join(touched, BUCKET, "left_semi")
+            .join(files.select("file_name"), "file_name", "left_anti")
+        )
+        ensure_checkpoint_dir(spark)
+        # Materialise before the overwrite deletes the buckets being read.
+        out = kept.unionByName(new.select(*kept.columns)).unionByName(placeholders.select(*kept.columns)).checkpoint(eager=True)
+    (
+        out.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
