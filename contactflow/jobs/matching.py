@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contactflow.jobs.common import REPORT_DATE, cleaned, staged
+from contactflow.jobs.common import REPORT_DATE, cleaned, raw_contacts, staged
 from contactflow.operators import matching
+from contactflow.operators.dedupe import latest_loads
+from contactflow.operators.pairs import pair_features, record_keys, score_pairs, train_pair_model
+from contactflow.sources.tables import read_table
 from contactflow.session import job_dir
 from contactflow.sources.tables import replace_table
 
@@ -29,3 +33,21 @@ def golden_contact_record(spark: SparkSession, tables_dir: str, as_of: dt.date =
 def near_duplicate_names(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Pairs of distinct cleaned last names one edit apart."""
     return matching.one_edit_pairs(cleaned(spark, tables_dir, as_of).select("last_name"), "last_name")
+
+
+HOLDOUT_MODULUS = 5
+
+
+def duplicate_pair_classifier(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Score held-out reviewed pairs with a model trained on the other verdicts.
+
+    Decisions with ``decision_id % 5 = 0`` are held out and never trained on.
+    The trained model is stored for scoring new pairs.
+    """
+    records = record_keys(latest_loads(raw_contacts(spark, tables_dir)), as_of)
+    decisions = read_table(spark, tables_dir, "review_decisions")
+    features = pair_features(decisions, records)
+    held_out = F.col("decision_id") % HOLDOUT_MODULUS == 0
+    model = train_pair_model(features.where(~held_out))
+    model.write().overwrite().save(f"{job_dir(spark, 'duplicate_pair_classifier')}/model")
+    return score_pairs(model, features.where(held_out)).select("decision_id", "p_same")
