@@ -11,6 +11,7 @@ from contactflow.functions.sql import register_sql_functions
 from contactflow.jobs.common import REPORT_DATE, staged
 from contactflow.operators import conform as conform_ops
 from contactflow.operators import reports, stored
+from contactflow.plans.upsert import upsert_contacts
 from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.session import job_dir
 from contactflow.sources.report_files import read_report, write_report
@@ -144,3 +145,18 @@ def report_file_export(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     return read_report(spark, contacts_path, EXPORT_HEADER).select(F.lit("contacts").alias("report"), "line").unionByName(
         read_report(spark, integrity_path, INTEGRITY_HEADER).select(F.lit("integrity").alias("report"), "line")
     )
+
+
+def db_contact_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Merge the staged raw contacts into the stored tables; returns the merged contacts.
+
+    ``action`` tells whether each contact was inserted, updated or left
+    unchanged.  The merged contact, address and phone tables are stored.
+    """
+    contact, address, phone = _db(spark, tables_dir)
+    out = job_dir(spark, "db_contact_upsert")
+    stg = replace_table(staged(spark, tables_dir, as_of), f"{out}/staging", ["contact_id"])
+    merged = upsert_contacts(stg, contact, address, phone)
+    replace_table(merged.address, f"{out}/address", ["id"])
+    replace_table(merged.phone, f"{out}/phone", ["id"])
+    return replace_table(merged.contact, f"{out}/contact", ["id"])
