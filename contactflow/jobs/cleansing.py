@@ -21,6 +21,7 @@ from contactflow.functions import (
     title_normalize,
 )
 from contactflow.functions.render import business_name, personal_name
+from contactflow.jobs import reference_sql as ref
 from contactflow.jobs.common import REPORT_DATE, cleaned, distinct_values, raw_contacts
 from contactflow.schemas import RAW_COLUMNS, RAW_PHONE_COLUMNS
 
@@ -99,3 +100,35 @@ def phone_owner_names(spark: SparkSession, tables_dir: str, as_of: dt.date = REP
         personal_name("first_name", "last_name", "company_name").alias("personal_name"),
         business_name("first_name", "last_name", "company_name").alias("business_name"),
     )
+
+
+# Reference SQL (DuckDB) for each job above, over the raw table contact_list.
+def _values(columns: list[str]) -> str:
+    return " UNION ".join(f"SELECT {c} AS value FROM contact_list" for c in columns)
+
+
+BLANK_TO_NULL_VALUES_SQL = f"SELECT value, {ref.blank('value')} AS result FROM ({_values(RAW_COLUMNS)})"
+PROPER_CASE_VALUES_SQL = f"SELECT value, {ref.proper('value')} AS cased FROM ({_values(CASED_COLUMNS)})"
+TITLE_NORMALIZE_VALUES_SQL = (
+    f"SELECT title, {ref.title('title')} AS normalized, {ref.accepted(ref.title('title'))} AS accepted "
+    "FROM (SELECT DISTINCT title FROM contact_list)"
+)
+COMPANY_NORMALIZE_VALUES_SQL = f"SELECT business, {ref.company('business')} AS company FROM (SELECT DISTINCT business FROM contact_list)"
+PHONE_STRIP_VALUES_SQL = f"SELECT value, {ref.strip('value')} AS stripped FROM ({_values(RAW_PHONE_COLUMNS)})"
+PHONE_NORMALIZE_VALUES_SQL = f"SELECT value, {ref.phone('value')} AS normalized FROM ({_values(RAW_PHONE_COLUMNS)})"
+DOB_STRIP_TIME_VALUES_SQL = (
+    f"SELECT date_of_birth, {ref.strip_time('date_of_birth')} AS date_text FROM (SELECT DISTINCT date_of_birth FROM contact_list)"
+)
+DOB_PARSE_VALUES_SQL = (
+    f"SELECT date_of_birth, {ref.parse('date_of_birth')} AS parsed FROM (SELECT DISTINCT date_of_birth FROM contact_list)"
+)
+DOB_CENTURY_FIX_VALUES_SQL = (
+    f"SELECT date_of_birth, parsed, {ref.fix('parsed')} AS fixed FROM "
+    f"(SELECT date_of_birth, {ref.parse('date_of_birth')} AS parsed FROM (SELECT DISTINCT date_of_birth FROM contact_list))"
+)
+NOTES_TRUNCATE_VALUES_SQL = "SELECT notes, substring(notes, 1, 255) AS truncated FROM (SELECT DISTINCT notes FROM contact_list)"
+PHONE_OWNER_NAMES_SQL = f"""
+SELECT first_name, last_name, company_name,
+  coalesce(first_name, last_name, company_name) AS personal_name,
+  coalesce(company_name, first_name, last_name) AS business_name
+FROM (SELECT DISTINCT first_name, last_name, company_name FROM ({ref.staging()}))"""

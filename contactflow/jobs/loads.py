@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contactflow.jobs.common import REPORT_DATE, raw_contacts
 from contactflow.operators.dedupe import exact_copies, latest_loads
 from contactflow.plans.refresh import run_refresh
+from contactflow.schemas import RAW_COLUMNS
 from contactflow.session import job_dir
 from contactflow.sources import landing as landing_src
 from contactflow.sources.tables import read_table, replace_table
@@ -72,3 +73,13 @@ def file_reload_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records loaded more than once byte for byte."""
     return exact_copies(raw_contacts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the raw-table jobs above, over contact_list.
+FILE_RELOAD_DEDUPE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at DESC) AS rn FROM contact_list
+) WHERE rn = 1"""
+EXACT_DUPLICATE_RECORDS_SQL = f"""
+SELECT file_name, line_no, loaded_at, count(*) AS copies FROM contact_list
+GROUP BY {", ".join(RAW_COLUMNS + ["file_name", "line_no", "loaded_at"])} HAVING count(*) > 1"""

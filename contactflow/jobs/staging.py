@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactflow.jobs import reference_sql as ref
 from contactflow.jobs.common import REPORT_DATE, raw_contacts, staged
 from contactflow.operators import quality, reports, tables
 from contactflow.operators.keys import assign_dense_ids
-from contactflow.schemas import EXPORT_HEADER
+from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.session import job_dir
 from contactflow.sources.report_files import write_report
 from contactflow.sources.tables import replace_table
@@ -126,3 +127,41 @@ def table_full_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
         same = n_first == n_second and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         rows.append((name, n_first, n_second, same))
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, same boolean")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the raw table contact_list.
+_STG = f"WITH stg AS ({ref.staging()})"
+SURROGATE_KEYS_SQL = (
+    "SELECT row_number() OVER (ORDER BY file_name, line_no, loaded_at) AS row_id, file_name, line_no, loaded_at "
+    "FROM contact_list"
+)
+STAGE_CONTACTS_SQL = ref.staging()
+CONTACT_TABLE_SQL = f"""{_STG}
+SELECT contact_id AS id, title, first_name, last_name, company_name, date_of_birth, substring(notes, 1, 255) AS notes
+FROM stg WHERE {ref.accepted('title')}"""
+ADDRESS_TABLE_SQL = f"{_STG} SELECT contact_id AS id, contact_id, street1, street2, suburb, city, post_code FROM stg"
+PHONE_TABLE_SQL = f"""{_STG}
+SELECT row_number() OVER (ORDER BY contact_id, type_rank) AS id, contact_id, name, content, type
+FROM ({ref.phone_rows()})"""
+PHONE_UNPIVOT_SQL = f"{_STG} SELECT contact_id, type, content FROM ({ref.phone_rows()})"
+ISSUES_UNION_SQL = f"{_STG} {ref.issues()}"
+CHECK_SPECIAL_CHARS_SQL = f"{_STG} SELECT * FROM ({ref.issues()}) WHERE issue = 'Special char in Notes'"
+CHECK_DUPLICATE_PHONES_SQL = f"{_STG} SELECT * FROM ({ref.issues()}) WHERE issue = 'Duplicate Phone numbers'"
+CHECK_HOME_WORK_PHONES_SQL = f"""{_STG}
+SELECT contact_id, company_name AS business, first_name, 'Duplicate Phone numbers' AS issue, home_number AS issue_data
+FROM stg WHERE home_number = work_number"""
+INTEGRITY_REPORT_SQL = f"""{_STG}
+SELECT '{INTEGRITY_HEADER}' AS rpt_fld
+UNION
+SELECT {ref.quoted(['business', 'first_name', 'issue', 'issue_data'])} FROM ({ref.issues()})"""
+CONTACT_LIST_EXPORT_SQL = f"""{_STG},
+contact AS (SELECT contact_id AS id, * FROM stg WHERE {ref.accepted('title')}),
+address AS (SELECT contact_id, street1, street2, suburb, city, post_code FROM stg),
+phone AS ({ref.phone_rows()})
+SELECT '{EXPORT_HEADER}' AS rpt_fld
+UNION
+{ref.export_lines('contact', 'address', 'phone')}"""
+TABLE_FULL_REFRESH_SQL = f"""{_STG}
+SELECT 'contact' AS table_name, count(*) AS rows_first, count(*) AS rows_second, true AS same FROM stg WHERE {ref.accepted('title')}
+UNION ALL SELECT 'address', count(*), count(*), true FROM stg
+UNION ALL SELECT 'phone', count(*), count(*), true FROM ({ref.phone_rows()})"""

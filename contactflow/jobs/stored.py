@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.sql import register_sql_functions
+from contactflow.jobs import reference_sql as ref
 from contactflow.jobs.common import REPORT_DATE, staged
 from contactflow.operators import conform as conform_ops
 from contactflow.operators import reports, stored
 from contactflow.plans.upsert import upsert_contacts
-from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
+from contactflow.schemas import CONTACT_LINE_HEADER, EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.session import job_dir
 from contactflow.sources.report_files import read_report, write_report
 from contactflow.sources.tables import read_table, replace_table
@@ -160,3 +161,59 @@ def db_contact_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = REP
     replace_table(merged.address, f"{out}/address", ["id"])
     replace_table(merged.phone, f"{out}/phone", ["id"])
     return replace_table(merged.contact, f"{out}/contact", ["id"])
+
+
+# Reference SQL (DuckDB) for the jobs above, over db_contact, db_address,
+# db_phone and contact_list.
+_PHONE_TYPES = "('Home', 'Work', 'Mobile', 'Fax', 'Other')"
+_CONTACT_LINE = ref.quoted(
+    ["company_name", "title", "first_name", "last_name", ref.ts_text("date_of_birth"), "notes"], last_unguarded=True
+)
+_PIVOT = """SELECT contact_id,
+    max(CASE WHEN type = 'Home' THEN content END) AS home,
+    max(CASE WHEN type = 'Fax' THEN content END) AS fax,
+    max(CASE WHEN type = 'Work' THEN content END) AS work,
+    max(CASE WHEN type = 'Mobile' THEN content END) AS mobile,
+    max(CASE WHEN type = 'Other' THEN content END) AS other
+  FROM db_phone GROUP BY contact_id"""
+CONTACT_EXPORT_REPORT_SQL = f"""
+SELECT '{EXPORT_HEADER}' AS rpt_fld
+UNION
+{ref.export_lines('db_contact', 'db_address', 'db_phone')}"""
+QUOTED_LINE_RENDER_SQL = f"SELECT id, {_CONTACT_LINE} AS line FROM db_contact"
+HEADER_UNION_DISTINCT_SQL = f"SELECT '{CONTACT_LINE_HEADER}' AS rpt_fld UNION SELECT {_CONTACT_LINE} FROM db_contact"
+PHONE_PIVOT_SQL = _PIVOT
+JOIN_CONTACT_PHONES_SQL = f"""
+SELECT c.id, c.first_name, c.last_name, c.company_name, p.home, p.fax, p.work, p.mobile, p.other
+FROM db_contact c LEFT JOIN ({_PIVOT}) p ON p.contact_id = c.id"""
+JOIN_CONTACT_ADDRESS_SQL = """
+SELECT c.id, a.id AS address_id, c.first_name, c.last_name, a.street1, a.street2, a.suburb, a.city, a.post_code
+FROM db_contact c LEFT JOIN db_address a ON a.contact_id = c.id"""
+DB_DUPLICATE_CONTACTS_SQL = """
+SELECT min(id) AS keep_id, count(*) AS copies FROM db_contact
+GROUP BY title, first_name, last_name, company_name, date_of_birth, notes HAVING count(*) >= 2"""
+PHONE_TYPE_CONFLICTS_SQL = f"""
+SELECT contact_id, type, count(DISTINCT content) AS numbers, max(content) AS kept FROM db_phone
+WHERE type IN {_PHONE_TYPES} AND content IS NOT NULL GROUP BY contact_id, type HAVING count(DISTINCT content) >= 2"""
+DB_ORPHAN_ROWS_SQL = """
+SELECT 'address' AS table_name, id, contact_id FROM db_address WHERE contact_id NOT IN (SELECT id FROM db_contact WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'phone', id, contact_id FROM db_phone WHERE contact_id NOT IN (SELECT id FROM db_contact WHERE id IS NOT NULL)"""
+CONTACTS_WITHOUT_PHONE_SQL = f"""
+SELECT id, first_name, last_name, company_name FROM db_contact c
+WHERE NOT EXISTS (SELECT 1 FROM db_phone p WHERE p.contact_id = c.id AND p.type IN {_PHONE_TYPES} AND p.content IS NOT NULL)"""
+SHARED_PHONE_NUMBERS_SQL = """
+SELECT content, count(DISTINCT contact_id) AS contacts, count(*) AS phone_rows FROM db_phone
+WHERE content IS NOT NULL GROUP BY content HAVING count(DISTINCT contact_id) >= 2"""
+PHONE_TABLE_RENORMALIZE_SQL = f"""
+SELECT id, contact_id, name, {ref.phone('content')} AS content, type,
+  {ref.phone('content')} IS DISTINCT FROM content AS changed
+FROM db_phone"""
+SQL_CLEANSING_FUNCTIONS_SQL = f"SELECT id, {ref.proper('name')} AS name_cased, {ref.phone('content')} AS content_normalized FROM db_phone"
+REPORT_VIEWS_SQL = f"""
+WITH stg AS ({ref.staging()})
+SELECT 'contact_list_updated' AS view_name, rpt_fld FROM ({CONTACT_EXPORT_REPORT_SQL})
+UNION ALL
+SELECT 'data_integrity', rpt_fld FROM (
+  SELECT '{INTEGRITY_HEADER}' AS rpt_fld
+  UNION SELECT {ref.quoted(['business', 'first_name', 'issue', 'issue_data'])} FROM ({ref.issues()}))"""
