@@ -11,6 +11,7 @@ from contactflow.jobs import reference_sql as ref
 from contactflow.jobs.common import REPORT_DATE, raw_contacts, staged
 from contactflow.operators import quality, reports, tables
 from contactflow.operators.keys import assign_dense_ids
+from contactflow.operators.staging import stage_contacts as stage_rules
 from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.session import job_dir
 from contactflow.sources.report_files import write_report
@@ -27,7 +28,8 @@ def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_staging(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Stage the whole raw table once, store it and return the stored rows."""
-    return replace_table(staged(spark, tables_dir, as_of), f"{out_dir}/staging", ["contact_id"])
+    stg = stage_rules(raw_contacts(spark, tables_dir), as_of, stage_path=f"{out_dir}/_ordered")
+    return replace_table(stg, f"{out_dir}/staging", ["contact_id"])
 
 
 def stage_contacts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

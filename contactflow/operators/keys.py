@@ -19,6 +19,7 @@ def assign_dense_ids(
     order_by: list[str | Column],
     id_col: str = "row_id",
     num_partitions: int | None = None,
+    stage_path: str | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_by`` order.
 
@@ -32,10 +33,12 @@ def assign_dense_ids(
     swap ids with each other; the numbering does not depend on how the
     input was partitioned.
 
-    The ordered rows are checkpointed to the shared folder before they are
-    counted: sampled range bounds are only repeatable for an identical
-    plan, so counting and numbering must read one materialised copy.  The
-    checkpoint also cuts the lineage, so a lost executor never re-samples.
+    The ordered rows are materialised once before they are counted:
+    sampled range bounds are only repeatable for an identical plan, so
+    counting and numbering must read one stored copy.  With ``stage_path``
+    they are written there as parquet (counting then reads two small
+    columns); otherwise they are checkpointed to the shared folder.  Either
+    way the lineage is cut, so a lost executor never re-samples.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -50,9 +53,13 @@ def assign_dense_ids(
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
         )
     )
-    ensure_checkpoint_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
+    if stage_path:
+        ordered.write.mode("overwrite").parquet(stage_path)
+        ordered = spark.read.parquet(stage_path)
+    else:
+        ensure_checkpoint_dir(spark)
+        ordered = ordered.checkpoint(eager=True)
+    counts = ordered.groupBy(_PART).agg((F.max(_POS) + 1).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
     return (

@@ -65,18 +65,23 @@ def stage_contacts(
     order_by: list[str] | None = None,
     keep: list[str] | None = None,
     num_partitions: int | None = None,
+    stage_path: str | None = None,
 ) -> DataFrame:
     """Clean raw records into staging with dense ``contact_id`` 1..N.
 
     Ids follow ``order_by`` (by default file name, record number, load time)
     and do not depend on partitioning.  ``keep`` carries lineage columns such
-    as ``file_name`` next to the 17 staging columns.
+    as ``file_name`` next to the 17 staging columns.  Records are cleaned and
+    cut to their widths before the numbering shuffle, so long notes are cut
+    to 255 characters before they cross the network.  ``stage_path`` names a
+    folder for the ordered rows (see :func:`assign_dense_ids`).
     """
     order_by = order_by or LOAD_ORDER
     missing = [c for c in RAW_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"raw records lack columns {missing}")
     keep = list(dict.fromkeys([c for c in (keep or []) if c in raw.columns]))
-    numbered = assign_dense_ids(raw, order_by, "contact_id", num_partitions)
-    staged = cut_to_staging_widths(clean_contacts(numbered, as_of, keep=["contact_id"] + keep))
-    return staged.select(*STAGING_COLUMNS, *keep)
+    carry = list(dict.fromkeys(order_by + keep))
+    cleaned = cut_to_staging_widths(clean_contacts(raw, as_of, keep=carry))
+    numbered = assign_dense_ids(cleaned, order_by, "contact_id", num_partitions, stage_path)
+    return numbered.select(*STAGING_COLUMNS, *keep)

@@ -40,7 +40,13 @@ def run_refresh(landing: DataFrame, out_dir: str, as_of: dt.date | None = None)
     raw, bad = ingest_landing(landing)
     quarantine = replace_table(bad, f"{out_dir}/quarantine", ["file_name", "line_no"])
     staging = replace_table(
-        stage_contacts(raw, as_of, order_by=DELIVERY_ORDER, keep=["file_name", "line_no", "received_at"]),
+        stage_contacts(
+            raw,
+            as_of,
+            order_by=DELIVERY_ORDER,
+            keep=["file_name", "line_no", "received_at"],
+            stage_path=f"{out_dir}/_ordered",
+        ),
         f"{out_dir}/staging",
         ["contact_id"],
     )
