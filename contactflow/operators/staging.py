@@ -81,7 +81,6 @@ def stage_contacts(
     if missing:
         raise ValueError(f"raw records lack columns {missing}")
     keep = list(dict.fromkeys([c for c in (keep or []) if c in raw.columns]))
-    carry = list(dict.fromkeys(order_by + keep))
-    cleaned = cut_to_staging_widths(clean_contacts(raw, as_of, keep=carry))
-    numbered = assign_dense_ids(cleaned, order_by, "contact_id", num_partitions, stage_path)
-    return numbered.select(*STAGING_COLUMNS, *keep)
+    numbered = assign_dense_ids(raw, order_by, "contact_id", num_partitions, stage_path)
+    staged = cut_to_staging_widths(clean_contacts(numbered, as_of, keep=["contact_id"] + keep))
+    return staged.select(*STAGING_COLUMNS, *keep)
