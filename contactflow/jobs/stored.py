@@ -90,6 +90,11 @@ def shared_phone_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.shared_numbers(read_table(spark, tables_dir, "db_phone"))
 
 
+def stored_phone_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored numbers per phone type a renormalisation would rewrite."""
+    return stored.phone_formats(read_table(spark, tables_dir, "db_phone"))
+
+
 def phone_table_renormalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise stored phone numbers again and replace the phone table with the result."""
     phones = stored.renormalize_phones(read_table(spark, tables_dir, "db_phone"))
@@ -209,6 +214,12 @@ PHONE_TABLE_RENORMALIZE_SQL = f"""
 SELECT id, contact_id, name, {ref.phone('content')} AS content, type,
   {ref.phone('content')} IS DISTINCT FROM content AS changed
 FROM db_phone"""
+STORED_PHONE_FORMATS_SQL = f"""
+SELECT type, count(*) AS rows,
+  count_if(content IS NOT NULL AND {ref.phone('content')} IS NOT DISTINCT FROM content) AS normalized,
+  count_if(content IS NOT NULL AND {ref.phone('content')} IS DISTINCT FROM content) AS not_normalized,
+  count_if(content IS NULL) AS null_content
+FROM db_phone GROUP BY type"""
 SQL_CLEANSING_FUNCTIONS_SQL = f"SELECT id, {ref.proper('name')} AS name_cased, {ref.phone('content')} AS content_normalized FROM db_phone"
 REPORT_VIEWS_SQL = f"""
 WITH stg AS ({ref.staging()})

@@ -75,3 +75,16 @@ def renormalize_phones(phone: DataFrame) -> DataFrame:
         "type",
         (~new.eqNullSafe(F.col("content"))).alias("changed"),
     )
+
+
+def phone_formats(phone: DataFrame) -> DataFrame:
+    """Per stored phone type: rows, numbers already in normalised form, numbers that
+    normalisation would rewrite, and rows without a number."""
+    content = F.col("content")
+    normalized = phone_normalize(content)
+    return phone.groupBy("type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(content.isNotNull() & normalized.eqNullSafe(content)).alias("normalized"),
+        F.count_if(content.isNotNull() & ~normalized.eqNullSafe(content)).alias("not_normalized"),
+        F.count_if(content.isNull()).alias("null_content"),
+    )
