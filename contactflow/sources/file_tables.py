@@ -67,8 +67,13 @@ def replace_files(
         ensure_checkpoint_dir(spark)
         # Materialise before the overwrite deletes the buckets being read.
         out = kept.unionByName(new.select(*kept.columns)).unionByName(placeholders.select(*kept.columns)).checkpoint(eager=True)
+    # Range partitioning on (bucket, file, line) keeps each task on a few
+    # buckets (few files) while a bucket holding one huge file is still
+    # split over several tasks.
+    order = [F.col(BUCKET)] + [F.col(c) for c in ("file_name", "line_no") if c in out.columns]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        out.repartition(BUCKET)
+        out.repartitionByRange(n, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
