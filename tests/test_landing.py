@@ -71,3 +71,19 @@ def test_latest_delivery_replaces_earlier(spark):
     raw, _ = ingest_landing(df)
     got = sorted((r.file_name, r.line_no, r.business, r.received_at) for r in raw.collect())
     assert got == [("f.csv", 2, "new", T1), ("g.csv", 2, "old", T0), ("g.csv", 3, "old2", T0)]
+
+
+def test_csv_files_on_disk_parse_like_delivered_files(spark, scratch_dir):
+    from contactflow.sources.csv_files import read_delivered_files
+
+    content = HEADER + "\r\n" + fields('"q ""x"""', *["y"] * 14, '"a\r\nb"') + "\r\n" + fields(*["z"] * 15) + "\r\n"
+    with open(f"{scratch_dir}/one.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(content)
+    with open(f"{scratch_dir}/skip.txt", "w", encoding="utf-8") as fh:
+        fh.write("not a delivery")
+    files = read_delivered_files(spark, scratch_dir)
+    assert [r.file_name for r in files.collect()] == ["one.csv"]
+    raw, bad = ingest_landing(files)
+    rows = raw.collect()
+    assert [(r.business, r.notes, r.line_no) for r in rows] == [('q "x"', "a\r\nb", 2)]
+    assert [(r.line_no, r.field_count) for r in bad.collect()] == [(3, 15)]
