@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.schemas import RAW_COLUMNS
-
 RECORD_KEY = ["file_name", "line_no"]
 
 
@@ -31,5 +29,3 @@ def exact_copies(raw: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "loaded_at", "copies")
     )
 
-
-RAW_WITH_LOAD = RAW_COLUMNS + ["file_name", "line_no", "loaded_at"]
