@@ -1,4 +1,4 @@
-"""Duplicate groups and one-edit name pairs against brute force on small inputs.
+"""Duplicate groups, golden records and one-edit name pairs on small inputs.
 
 Names and numbers are made up for the test.
 """
@@ -69,3 +69,30 @@ def test_one_edit_pairs_match_brute_force(spark):
     uniq = sorted(set(names))
     expected = {(a, b) for i, a in enumerate(uniq) for b in uniq[i + 1:] if _lev1(a, b)}
     assert got == expected
+
+
+def test_golden_record_takes_majority_then_latest(spark):
+    from contactflow.operators.matching import GOLDEN_FIELDS, golden_records
+
+    t1, t2, t3 = (dt.datetime(2020, 1, d) for d in (1, 2, 3))
+    base = {c: None for c in GOLDEN_FIELDS}
+
+    def rec(cid, loaded, **values):
+        row = dict(base, contact_id=cid, loaded_at=loaded)
+        row.update(values)
+        return row
+
+    rows = [
+        rec(1, t1, first_name="Ann", city="Nelson", mobile_number="021"),
+        rec(2, t2, first_name="Ann", city="Auckland", mobile_number="021"),
+        rec(3, t3, first_name="Anne", city=None, mobile_number="021"),
+        rec(4, t1, first_name="Bo"),
+    ]
+    fields = ", ".join(f"{c} {'timestamp_ntz' if c == 'date_of_birth' else 'string'}" for c in GOLDEN_FIELDS)
+    stg = spark.createDataFrame(rows, f"contact_id bigint, loaded_at timestamp_ntz, {fields}")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4)], "contact_id bigint, group_id bigint")
+    got = {r.group_id: r for r in golden_records(stg, groups).collect()}
+    assert set(got) == {1, 4}
+    assert got[1].records == 3 and got[1].first_name == "Ann"
+    assert got[1].city == "Auckland"  # one vote each: the latest load wins
+    assert got[1].last_name is None and got[4].first_name == "Bo"

@@ -88,3 +88,15 @@ def test_stream_dedupe_and_monitor_equal_batch(spark, sf_small, scratch_dir):
         F.count_if(F.col("loaded_at") > F.col("f") + F.expr("INTERVAL 24 HOURS")).alias("late_rows"),
     )
     assert _same(got.select(*expected.columns), expected)
+
+
+def test_stream_issues_equal_batch_checks(spark, sf_small, scratch_dir):
+    from contactflow.operators.staging import clean_contacts, cut_to_staging_widths
+
+    state = f"{scratch_dir}/issues"
+    streams.ingest_deliveries(spark, (sf_small, "landing_files.parquet"), state, AS_OF, buckets=4)
+    got = streams.read_issues_state(spark, state)
+    raw, _ = ingest_landing(spark.read.parquet(f"{sf_small}/landing_files.parquet"))
+    stg = cut_to_staging_widths(clean_contacts(raw, AS_OF, keep=["file_name", "line_no"])).withColumn("contact_id", F.lit(0))
+    expected = all_issues(stg, extra=["file_name", "line_no"]).select(*got.columns)
+    assert _same(got, expected)
