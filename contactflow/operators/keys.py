@@ -12,6 +12,36 @@ _PART = "_cf_part"
 _POS = "_cf_pos"
 _COUNT = "_cf_count"
 _OFFSET = "_cf_offset"
+_KEY = "_cf_key_"
+
+
+def _ordered_positions(df: DataFrame, order: list[Column], n: int, stage_path: str | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order`` + tie, with partition and
+    position, stored once (parquet at ``stage_path`` or a checkpoint)."""
+    spark = df.sparkSession
+    ordered = (
+        df.repartitionByRange(n, *order, F.col(_TIE))
+        .sortWithinPartitions(*order, F.col(_TIE))
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
+    )
+    if stage_path:
+        ordered.write.mode("overwrite").parquet(stage_path)
+        return spark.read.parquet(stage_path)
+    ensure_checkpoint_dir(spark)
+    return ordered.checkpoint(eager=True)
+
+
+def _with_ids(ordered: DataFrame, id_col: str) -> DataFrame:
+    """Add ``id_col`` from per-partition offsets (one row per partition, broadcast)."""
+    counts = ordered.groupBy(_PART).agg((F.max(_POS) + 1).alias(_COUNT))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    return (
+        ordered.join(F.broadcast(offsets), _PART)
+        .withColumn(id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
+        .drop(_PART, _POS, _OFFSET)
+    )
 
 
 def assign_dense_ids(
@@ -20,50 +50,56 @@ def assign_dense_ids(
     id_col: str = "row_id",
     num_partitions: int | None = None,
     stage_path: str | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_by`` order.
 
-    Rows are range-partitioned on the ordering (plus a scan-order tie
-    breaker, so even a key held by a third of all rows is spread over many
-    tasks) and sorted within each partition.  Each row's position in its
-    partition comes from ``monotonically_increasing_id`` (partition index in
-    the upper bits, record number in the lower 33).  Per-partition counts -
-    one small row per partition, a size bounded by the partition count -
+    Rows are range-partitioned on the ordering plus a scan-order tie breaker
+    (``monotonically_increasing_id``), so even a key held by a third of all
+    rows is spread over many tasks, and sorted within each partition.  Each
+    row's position comes from its partition's record counter; per-partition
+    counts - one row per partition, a size bounded by the partition count -
     are summed into offsets and broadcast.  Rows equal in ``order_by`` may
     swap ids with each other; the numbering does not depend on how the
     input was partitioned.
 
-    The ordered rows are materialised once before they are counted:
-    sampled range bounds are only repeatable for an identical plan, so
-    counting and numbering must read one stored copy.  With ``stage_path``
-    they are written there as parquet (counting then reads two small
-    columns); otherwise they are checkpointed to the shared folder.  Either
-    way the lineage is cut, so a lost executor never re-samples.
+    The ordered rows are stored once before they are counted (sampled range
+    bounds only repeat for an identical plan), as parquet at ``stage_path``
+    or as a checkpoint in the shared folder; either way the lineage is cut.
+
+    By default the full rows take that path: one range shuffle, one stored
+    copy and a broadcast join of the offsets.  With ``narrow`` (only for
+    inputs that scan the same way every time, such as a parquet table) just
+    the ordering columns and the tie breaker are sampled, shuffled and
+    stored, and the ids come back to the full rows by one join on the tie
+    breaker and the ordering columns; a row whose scan position changed
+    between the two reads finds no id and the job fails instead of being
+    numbered wrongly.  The narrow form trades the stored copy of full rows
+    for a shuffle join; on local disks the full-row form measured faster.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *order, F.col(_TIE))
-        .sortWithinPartitions(*order, F.col(_TIE))
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-        )
-    )
-    if stage_path:
-        ordered.write.mode("overwrite").parquet(stage_path)
-        ordered = spark.read.parquet(stage_path)
-    else:
-        ensure_checkpoint_dir(spark)
-        ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy(_PART).agg((F.max(_POS) + 1).alias(_COUNT))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
-    return (
-        ordered.join(F.broadcast(offsets), _PART)
-        .withColumn(id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
-        .drop(_TIE, _PART, _POS, _OFFSET)
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    names = [c for c in order_by if isinstance(c, str)]
+    if not narrow or len(names) != len(order_by):
+        order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+        return _with_ids(_ordered_positions(keyed, order, n, stage_path), id_col).drop(_TIE)
+
+    keys = keyed.select(*[F.col(c).alias(f"{_KEY}{i}") for i, c in enumerate(names)], _TIE)
+    key_cols = [F.col(f"{_KEY}{i}") for i in range(len(names))]
+    numbered = _with_ids(_ordered_positions(keys, key_cols, n, stage_path), id_col)
+    found = "_cf_found"
+    mapping = numbered.select(
+        *[F.col(f"{_KEY}{i}").alias(f"{_KEY}m{i}") for i in range(len(names))],
+        F.col(_TIE).alias("_cf_tie_m"),
+        F.col(id_col).alias(found),
     )
+    cond = F.col("_cf_tie_m") == F.col(_TIE)
+    for i, c in enumerate(names):
+        cond = cond & F.col(f"{_KEY}m{i}").eqNullSafe(F.col(c))
+    joined = keyed.join(mapping, cond, "left")
+    checked = F.when(
+        F.col(found).isNull(),
+        F.raise_error(F.lit("row lost its position between two scans; number it with narrow=False")),
+    ).otherwise(F.col(found))
+    return joined.select(*[F.col(c) for c in df.columns], checked.cast("long").alias(id_col))

@@ -47,19 +47,14 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         key_min = edges.join(labels, "contact_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, "key").groupBy("contact_id").agg(F.min("key_label").alias("offered"))
         stepped = labels.join(offered, "contact_id", "left").select(
-            "contact_id", F.least("label", F.coalesce("offered", "label")).alias("label")
+            "contact_id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
         )
         parent = stepped.select(F.col("contact_id").alias("label"), F.col("label").alias("parent_label"))
         jumped = stepped.join(parent, "label", "left").select(
-            "contact_id", F.least("label", F.coalesce("parent_label", "label")).alias("label")
+            "contact_id", "old", F.least("label", F.coalesce("parent_label", "label")).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "contact_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("contact_id", "label")
         if changed == 0:
             return labels.select("contact_id", F.col("label").alias("group_id"))
     raise RuntimeError(f"duplicate groups did not settle within {max_rounds} rounds")

@@ -66,6 +66,7 @@ def stage_contacts(
     keep: list[str] | None = None,
     num_partitions: int | None = None,
     stage_path: str | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Clean raw records into staging with dense ``contact_id`` 1..N.
 
@@ -81,6 +82,6 @@ def stage_contacts(
     if missing:
         raise ValueError(f"raw records lack columns {missing}")
     keep = list(dict.fromkeys([c for c in (keep or []) if c in raw.columns]))
-    numbered = assign_dense_ids(raw, order_by, "contact_id", num_partitions, stage_path)
+    numbered = assign_dense_ids(raw, order_by, "contact_id", num_partitions, stage_path, narrow)
     staged = cut_to_staging_widths(clean_contacts(numbered, as_of, keep=["contact_id"] + keep))
     return staged.select(*STAGING_COLUMNS, *keep)

@@ -46,6 +46,7 @@ def run_refresh(landing: DataFrame, out_dir: str, as_of: dt.date | None = None)
             order_by=DELIVERY_ORDER,
             keep=["file_name", "line_no", "received_at"],
             stage_path=f"{out_dir}/_ordered",
+            narrow=False,
         ),
         f"{out_dir}/staging",
         ["contact_id"],

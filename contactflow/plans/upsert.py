@@ -76,7 +76,7 @@ def upsert_contacts(stg: DataFrame, contact: DataFrame, address: DataFrame, phon
     kept = merged.select("id", *cols, action.alias("action"), "_source_id")
 
     base = _max_id(contact)
-    inserts = assign_dense_ids(sources.where(F.col("target_id").isNull()), ["id"], "_n").select(
+    inserts = assign_dense_ids(sources.where(F.col("target_id").isNull()), ["id"], "_n", narrow=False).select(
         (F.lit(base) + F.col("_n")).alias("id"), *VALUE_COLUMNS, F.lit("inserted").alias("action"), F.col("id").alias("_source_id")
     )
     new_contact = kept.unionByName(inserts)
@@ -93,7 +93,7 @@ def upsert_contacts(stg: DataFrame, contact: DataFrame, address: DataFrame, phon
         address.select("contact_id", *ADDRESS_FIELDS), ["contact_id", *ADDRESS_FIELDS], "left_anti"
     )
     addr_base = _max_id(address)
-    new_addr = assign_dense_ids(fresh_addr, ["contact_id", *ADDRESS_FIELDS], "_n").select(
+    new_addr = assign_dense_ids(fresh_addr, ["contact_id", *ADDRESS_FIELDS], "_n", narrow=False).select(
         (F.lit(addr_base) + F.col("_n")).alias("id"), "contact_id", *ADDRESS_FIELDS
     )
 
@@ -102,7 +102,7 @@ def upsert_contacts(stg: DataFrame, contact: DataFrame, address: DataFrame, phon
     ).dropDuplicates(["contact_id", "type", "content"])
     fresh_phone = staged_phone.join(phone.select("contact_id", "type", "content"), ["contact_id", "type", "content"], "left_anti")
     phone_base = _max_id(phone)
-    new_phone = assign_dense_ids(fresh_phone, ["contact_id", "type", "content"], "_n").select(
+    new_phone = assign_dense_ids(fresh_phone, ["contact_id", "type", "content"], "_n", narrow=False).select(
         (F.lit(phone_base) + F.col("_n")).alias("id"), "contact_id", "name", "content", "type"
     )
     return UpsertResult(
