@@ -31,17 +31,18 @@ def dob_parse(c: Column | str) -> Column:
     (30 February) or any other layout gives NULL.
     """
     text = dob_strip_time(c)
-    month = F.regexp_extract(text, _MDY, 1)
-    day = F.regexp_extract(text, _MDY, 2)
-    year_text = F.regexp_extract(text, _MDY, 3)
-    year = year_text.cast("int")
+    # One regular expression validates the layout; the parts then come from
+    # a plain split on '/', which needs no further pattern matching.
+    parts = F.split(text, "/")
+    month, day, year_text = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    year = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) == 4, year)
         .when(year < TWO_DIGIT_YEAR_PIVOT, year + 2000)
         .otherwise(year + 1900)
     )
     parsed = F.try_make_timestamp_ntz(
-        year, month.cast("int"), day.cast("int"), F.lit(0), F.lit(0), F.lit(0)
+        year, month.try_cast("int"), day.try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
     )
     return F.when(text.rlike(_MDY), parsed)
 
