@@ -31,17 +31,21 @@ def proper_case(c: Column | str) -> Column:
     """Lower-case the text, then upper-case its first character and every
     character that directly follows a space, hyphen or apostrophe.
 
-    Spacing and length are kept.  ``initcap`` is not used because it only
-    treats spaces as word breaks (it gives ``O'neil-smith``).  The lower-cased
-    text is cut into separator and non-separator tokens and each token has its
-    first character upper-cased; a separator is unchanged by that.
+    Spacing and length are kept.  ``initcap`` alone does not do it: it only
+    treats spaces as word breaks (it gives ``O'neil-smith``) and title-cases
+    rather than upper-cases outside ASCII.  So ``initcap`` serves only ASCII
+    text without hyphens or apostrophes, where the two rules agree; other
+    text is cut into separator and non-separator tokens and each token has
+    its first character upper-cased (a separator is unchanged by that).
     """
     c = _col(c)
     tokens = F.regexp_extract_all(F.lower(c), F.lit(_CASE_TOKEN), 0)
-    cased = F.array_join(
+    general = F.array_join(
         F.transform(tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30))),
         "",
     )
+    simple = (F.length(c) == F.octet_length(c)) & (F.instr(c, "-") == 0) & (F.instr(c, "'") == 0)
+    cased = F.when(simple, F.initcap(c)).otherwise(general)
     return F.when(F.trim(c) != F.lit(""), cased)
 
 
