@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.jobs import reference_sql as ref
-from contactflow.jobs.common import REPORT_DATE, raw_contacts, staged
+from contactflow.jobs.common import REPORT_DATE, cleaned, raw_contacts, staged
 from contactflow.operators import quality, reports, tables
 from contactflow.operators.keys import assign_dense_ids
 from contactflow.operators.staging import stage_contacts as stage_rules
@@ -92,8 +92,11 @@ def issues_union(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_D
 
 
 def integrity_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Quality issues of all staged records as quoted lines, with header."""
-    return reports.integrity_report(staged(spark, tables_dir, as_of))
+    """Quality issues of all staged records as quoted lines, with header.
+
+    The lines carry no record id, so records are cleaned without numbering.
+    """
+    return reports.integrity_report(cleaned(spark, tables_dir, as_of))
 
 
 def contact_list_export(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contactflow.functions.sql import register_sql_functions
 from contactflow.jobs import reference_sql as ref
-from contactflow.jobs.common import REPORT_DATE, staged
+from contactflow.jobs.common import REPORT_DATE, cleaned, staged
 from contactflow.operators import conform as conform_ops
 from contactflow.operators import reports, stored
 from contactflow.plans.upsert import upsert_contacts
@@ -129,7 +129,7 @@ def register_report_views(spark: SparkSession, tables_dir: str, as_of: dt.date =
     """Register ``contact_list_updated`` and ``data_integrity`` as temporary views."""
     contact, address, phone = _db(spark, tables_dir)
     reports.contact_export_report(contact, address, phone).createOrReplaceTempView("contact_list_updated")
-    reports.integrity_report(staged(spark, tables_dir, as_of)).createOrReplaceTempView("data_integrity")
+    reports.integrity_report(cleaned(spark, tables_dir, as_of)).createOrReplaceTempView("data_integrity")
 
 
 def report_views(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -147,7 +147,7 @@ def report_file_export(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     out = job_dir(spark, "report_file_export")
     contacts_path, integrity_path = f"{out}/Updated_Contact_List", f"{out}/Data_Integrity"
     write_report(reports.contact_export_lines(contact, address, phone).distinct(), EXPORT_HEADER, contacts_path)
-    write_report(reports.integrity_lines(staged(spark, tables_dir, as_of)).distinct(), INTEGRITY_HEADER, integrity_path)
+    write_report(reports.integrity_lines(cleaned(spark, tables_dir, as_of)).distinct(), INTEGRITY_HEADER, integrity_path)
     return read_report(spark, contacts_path, EXPORT_HEADER).select(F.lit("contacts").alias("report"), "line").unionByName(
         read_report(spark, integrity_path, INTEGRITY_HEADER).select(F.lit("integrity").alias("report"), "line")
     )

@@ -23,8 +23,9 @@ def has_duplicate_phone():
 
 
 def _issues(stg: DataFrame, condition, issue: str, data, extra: list[str]) -> DataFrame:
+    ids = ["contact_id"] if "contact_id" in stg.columns else []
     return stg.where(condition).select(
-        "contact_id",
+        *ids,
         F.col("company_name").alias("business"),
         "first_name",
         F.lit(issue).alias("issue"),

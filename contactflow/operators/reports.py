@@ -99,7 +99,10 @@ def contact_export_report(contact: DataFrame, address: DataFrame, phone: DataFra
 
 
 def integrity_lines(stg: DataFrame) -> DataFrame:
-    """Issue rows rendered as quoted lines (no header, duplicates kept)."""
+    """Issue rows rendered as quoted lines (no header, duplicates kept).
+
+    Lines carry no id, so cleaned records without ids will do.
+    """
     issues = all_issues(stg)
     return issues.select(quoted_line(["business", "first_name", "issue", "issue_data"]).alias("rpt_fld"))
 
