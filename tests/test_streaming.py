@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +101,37 @@ def test_stream_issues_equal_batch_checks(spark, sf_small, scratch_dir):
     stg = cut_to_staging_widths(clean_contacts(raw, AS_OF, keep=["file_name", "line_no"])).withColumn("contact_id", F.lit(0))
     expected = all_issues(stg, extra=["file_name", "line_no"]).select(*got.columns)
     assert _same(got, expected)
+
+
+def test_stream_ingest_over_many_batches_and_a_restart(spark, sf_small, scratch_dir):
+    landing = spark.read.parquet(f"{sf_small}/landing_files.parquet")
+    t = dt.datetime(2020, 1, 1)
+    # Made-up extra deliveries: a re-send of an existing file with one record
+    # only, and a new file; both arrive after a restart.
+    first_name = landing.orderBy("received_at").first().file_name
+    extra = spark.createDataFrame(
+        [
+            (first_name, t.replace(year=2031), _file(_rec("resent"))),
+            ("new.csv", t.replace(year=2031), _file(_rec("n1"), _rec("n2", "021", "021"))),
+        ],
+        "file_name string, received_at timestamp_ntz, content string",
+    )
+    folder = f"{scratch_dir}/landing"
+    os.makedirs(folder)
+
+    def deliver(rows, name):
+        frame = pd.DataFrame([r.asDict() for r in rows])
+        frame["received_at"] = frame["received_at"].astype("datetime64[us]")
+        frame.to_parquet(f"{folder}/{name}.parquet", index=False)
+
+    for i, row in enumerate(landing.collect()):
+        deliver([row], f"part{i}")
+    state = f"{scratch_dir}/state"
+    streams.ingest_deliveries(spark, (folder, "*.parquet"), state, AS_OF, buckets=3)
+    deliver(extra.collect(), "late")
+    streams.ingest_deliveries(spark, (folder, "*.parquet"), state, AS_OF, buckets=3)
+
+    expected, _ = ingest_landing(landing.unionByName(extra))
+    got = streams.ingested_records(spark, state).select(*expected.columns)
+    assert _same(got, expected)
+    assert got.where(F.col("file_name") == first_name).count() == 1
