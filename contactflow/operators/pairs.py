@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions import company_normalize, dob_century_fix, dob_parse
+from contactflow.session import ensure_checkpoint_dir
 
 # Phone numbers are compared on their last digits, which survive every
 # prefix style (09, 64, +64, 0064, trunk zero).
@@ -117,9 +118,14 @@ def pair_features(pairs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def train_pair_model(features: DataFrame, label: str = "same_contact", seed: int = 7) -> PipelineModel:
-    """Fit a gradient-boosted tree model on labelled pair features."""
+    """Fit a gradient-boosted tree model on labelled pair features.
+
+    Boosting checkpoints its intermediate predictions every 10 trees into
+    the shared folder, so a lost executor does not replay all iterations.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed, checkpointInterval=10)
     data = features.withColumn("label", F.col(label).cast("double"))
     return Pipeline(stages=[assembler, gbt]).fit(data)
 
