@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from contactflow.operators.quality import all_issues
 from contactflow.schemas import RAW_COLUMNS
+from contactflow.session import ensure_checkpoint_dir
 from contactflow.operators.staging import clean_contacts, cut_to_staging_widths
 from contactflow.sources.file_tables import DEFAULT_BUCKETS, read_file_table, replace_files
 from contactflow.sources.landing import latest_deliveries, parse_fields, quarantined_records, split_records
@@ -92,8 +93,13 @@ def _file_numbers(spark: SparkSession, winners: DataFrame, log: DataFrame | None
 def stage_deliveries(
     deliveries: DataFrame, file_numbers: DataFrame, as_of: dt.date | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Raw records, staged records and quarantined records of the given deliveries."""
-    records = split_records(deliveries)
+    """Raw records, staged records and quarantined records of the given deliveries.
+
+    The split records are checkpointed once, so the four tables written from
+    them do not each parse the delivered files again.
+    """
+    ensure_checkpoint_dir(deliveries.sparkSession)
+    records = split_records(deliveries).checkpoint(eager=True)
     raw = parse_fields(records)
     cleaned = cut_to_staging_widths(clean_contacts(raw, as_of, keep=["file_name", "line_no", "received_at"]))
     staged = cleaned.join(file_numbers, "file_name").withColumn(
