@@ -28,7 +28,9 @@ def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_staging(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Stage the whole raw table once, store it and return the stored rows."""
     stg = stage_rules(raw_contacts(spark, tables_dir), as_of, stage_path=f"{out_dir}/_ordered")
-    return replace_table(stg, f"{out_dir}/staging", ["contact_id"])
+    # Rows already come in id order within each stored file of ordered rows,
+    # so no further sort is needed before writing.
+    return replace_table(stg, f"{out_dir}/staging")
 
 
 def stage_contacts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
