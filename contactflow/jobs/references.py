@@ -43,6 +43,7 @@ REFERENCE_SQL = {
     "shared_phone_numbers": stored.SHARED_PHONE_NUMBERS_SQL,
     "phone_table_renormalize": stored.PHONE_TABLE_RENORMALIZE_SQL,
     "stored_phone_formats": stored.STORED_PHONE_FORMATS_SQL,
+    "export_changes": stored.EXPORT_CHANGES_SQL,
     "sql_cleansing_functions": stored.SQL_CLEANSING_FUNCTIONS_SQL,
     "report_views": stored.REPORT_VIEWS_SQL,
     "column_profile": profiling.COLUMN_PROFILE_SQL,

@@ -11,7 +11,7 @@ from contactflow.functions.sql import register_sql_functions
 from contactflow.jobs import reference_sql as ref
 from contactflow.jobs.common import REPORT_DATE, cleaned, staged
 from contactflow.operators import conform as conform_ops
-from contactflow.operators import reports, stored
+from contactflow.operators import reports, stored, tables
 from contactflow.plans.upsert import upsert_contacts
 from contactflow.schemas import CONTACT_LINE_HEADER, EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.session import job_dir
@@ -153,6 +153,24 @@ def report_file_export(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     )
 
 
+def export_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Lines a refresh from the raw contact table would add to or remove from
+    the export of the stored database.
+
+    ``change`` is ``added`` for a line only the new export has and
+    ``removed`` for one only the stored export has; headers are left out.
+    """
+    contact, address, phone = _db(spark, tables_dir)
+    old = reports.contact_export_lines(contact, address, phone).distinct()
+    stg = staged(spark, tables_dir, as_of)
+    new = reports.contact_export_lines(
+        tables.contact_table(stg), tables.address_table(stg), tables.phone_table(stg)
+    ).distinct()
+    added = new.join(old, "rpt_fld", "left_anti").select(F.lit("added").alias("change"), "rpt_fld")
+    removed = old.join(new, "rpt_fld", "left_anti").select(F.lit("removed").alias("change"), "rpt_fld")
+    return added.unionByName(removed)
+
+
 def db_contact_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Merge the staged raw contacts into the stored tables; returns the merged contacts.
 
@@ -214,6 +232,16 @@ PHONE_TABLE_RENORMALIZE_SQL = f"""
 SELECT id, contact_id, name, {ref.phone('content')} AS content, type,
   {ref.phone('content')} IS DISTINCT FROM content AS changed
 FROM db_phone"""
+EXPORT_CHANGES_SQL = f"""
+WITH stg AS ({ref.staging()}),
+contact AS (SELECT contact_id AS id, * FROM stg WHERE {ref.accepted('title')}),
+address AS (SELECT contact_id, street1, street2, suburb, city, post_code FROM stg),
+phone AS ({ref.phone_rows()}),
+new AS ({ref.export_lines('contact', 'address', 'phone')}),
+old AS ({ref.export_lines('db_contact', 'db_address', 'db_phone')})
+SELECT 'added' AS change, rpt_fld FROM (SELECT rpt_fld FROM new EXCEPT SELECT rpt_fld FROM old)
+UNION ALL
+SELECT 'removed', rpt_fld FROM (SELECT rpt_fld FROM old EXCEPT SELECT rpt_fld FROM new)"""
 STORED_PHONE_FORMATS_SQL = f"""
 SELECT type, count(*) AS rows,
   count_if(content IS NOT NULL AND {ref.phone('content')} IS NOT DISTINCT FROM content) AS normalized,

@@ -1,4 +1,7 @@
-"""Rule cases for every column cleanser, including the awkward ones."""
+"""Rule cases for every column cleanser, including the awkward ones.
+
+Names, numbers and dates are made up for the test.
+"""
 
 import datetime as dt
 
