@@ -11,9 +11,11 @@ from contactflow.jobs.common import REPORT_DATE, cleaned, raw_contacts, staged
 from contactflow.operators import matching
 from contactflow.operators.dedupe import latest_loads
 from contactflow.operators.pairs import pair_features, record_keys, score_pairs, train_pair_model
-from contactflow.sources.tables import read_table
 from contactflow.session import job_dir
-from contactflow.sources.tables import replace_table
+from contactflow.sources.tables import read_table, replace_table
+
+# Decisions whose id is a multiple of this are held out from training.
+HOLDOUT_MODULUS = 5
 
 
 def duplicate_contact_groups(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -35,8 +37,6 @@ def near_duplicate_names(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return matching.one_edit_pairs(cleaned(spark, tables_dir, as_of).select("last_name"), "last_name")
 
 
-HOLDOUT_MODULUS = 5
-
 
 def duplicate_pair_classifier(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Score held-out reviewed pairs with a model trained on the other verdicts.
