@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.sampling import bounded_sample, is_held_out
+from contactflow.llm.scored import document_texts, score_documents, scored_batch
 
 DIMENSIONS = 1024
 RUN_LETTERS = 3
@@ -138,14 +139,17 @@ def language_prototypes(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUM
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(prototypes.items()) if np.linalg.norm(v) > 0}
 
 
-def identify_languages(docs: DataFrame, max_training_documents: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, max_training_documents: int = MAX_TRAINING_DOCUMENTS, keep_documents: bool = False
+) -> DataFrame:
     """Predict the language of the whole text of every document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; languages are learned from the rows
     that are not held out.  Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``,
     the cosine with the chosen language's prototype (0 if negative).  A text that is null
     or has no letter is ``und`` with score 0, as is every text when nothing was learned.
-    Of equally near languages the first by name is taken.
+    Of equally near languages the first by name is taken.  With ``keep_documents``, a
+    struct column ``document`` holds the whole input row.
     """
     prototypes = language_prototypes(docs.where(~is_held_out()), max_training_documents)
     names = list(prototypes)
@@ -153,7 +157,7 @@ def identify_languages(docs: DataFrame, max_training_documents: int = MAX_TRAINI
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = bundle([text or "" for text in batch["text"].to_pylist()])
+            vectors = bundle([text or "" for text in document_texts(batch).to_pylist()])
             lengths = np.linalg.norm(vectors, axis=1)
             langs, scores = [UNDETERMINED] * len(vectors), np.zeros(len(vectors))
             if names:
@@ -161,14 +165,6 @@ def identify_languages(docs: DataFrame, max_training_documents: int = MAX_TRAINI
                 best = cosines.argmax(axis=1)
                 langs = [names[i] if known else UNDETERMINED for i, known in zip(best.tolist(), lengths > 0)]
                 scores = np.where(lengths > 0, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
-                    "lang_pred": pa.array(langs, pa.string()),
-                    "score": pa.array(scores),
-                }
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text"), is_held_out().alias("held_out"))
-    return rows.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double")
+            yield scored_batch(batch, {"lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores)})
+
+    return score_documents(docs, predict, "lang_pred string, score double", keep_documents)

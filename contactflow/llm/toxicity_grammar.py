@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.sampling import bounded_sample, is_held_out
+from contactflow.llm.scored import document_texts, score_documents, scored_batch
 from contactflow.llm.textspans import TextChunk, mix, text_chunks
 
 #: At most about this many labelled documents are learned from.
@@ -270,7 +271,10 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_documents: int = MAX_TRAINING_DOCUMENTS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
+    keep_documents: bool = False,
 ) -> DataFrame:
     """Score the whole text of every document of ``docs`` (``doc_id``, ``text``).
 
@@ -278,7 +282,8 @@ def score_toxicity(
     documents that are not held out are used.  Two thirds of them give the insults, the
     rest the logistic model.  Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and
     ``predicted`` (1 from 0.3 on).  A null or empty text gets the score of a text without
-    insults; without any toxic label, every score is 0.
+    insults; without any toxic label, every score is 0.  With ``keep_documents``, a struct
+    column ``document`` holds the whole input row.
     """
     known = labels.where(~is_held_out() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     known = bounded_sample(known.dropDuplicates(["doc_id"]), "doc_id", max_training_documents)
@@ -302,16 +307,9 @@ def score_toxicity(
         for batch in batches:
             chance = np.zeros(batch.num_rows)
             if weights is not None:
-                features = document_features(batch["text"], insults, closed)
+                features = document_features(document_texts(batch), insults, closed)
                 chance = logistic(features @ weights[:-1] + weights[-1])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
-                    "score": chance,
-                    "predicted": (chance >= PREDICTED_FROM).astype(np.int32),
-                }
-            )
+            predicted = (chance >= PREDICTED_FROM).astype(np.int32)
+            yield scored_batch(batch, {"score": pa.array(chance), "predicted": pa.array(predicted)})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text"), is_held_out().alias("held_out"))
-    return rows.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
+    return score_documents(docs, score, "score double, predicted int", keep_documents)
