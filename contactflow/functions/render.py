@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,8 +24,8 @@ def quoted_line(fields: list[Column | str], last_unguarded: bool = False) -> Col
 
 
 def datetime_text(c: Column | str) -> Column:
-    """A timestamp written as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_col(c), DATETIME_FORMAT)
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def owner_name(

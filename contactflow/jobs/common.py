@@ -25,9 +25,10 @@ def staged(
     tables_dir: str,
     as_of: dt.date = REPORT_DATE,
     keep: list[str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Staging with dense contact ids over the whole raw contact table."""
-    return stage_contacts(raw_contacts(spark, tables_dir), as_of, keep=keep)
+    """Staging with dense contact ids over the whole raw contact table, or some ``columns`` of it."""
+    return stage_contacts(raw_contacts(spark, tables_dir), as_of, keep=keep, columns=columns)
 
 
 def cleaned(

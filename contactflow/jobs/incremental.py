@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from contactflow.jobs.common import REPORT_DATE
 from contactflow.plans.incremental import merge_deliveries, read_staging
-from contactflow.session import default_partitions, job_dir
+from contactflow.session import job_dir
 from contactflow.sources.tables import read_table
 
 
@@ -42,5 +42,5 @@ def incremental_contact_load(
         visible = landing if cut is None else landing.where(
             F.unix_micros(F.col("received_at").cast("timestamp")) <= F.lit(cut)
         )
-        merge_deliveries(visible, state, as_of, buckets=default_partitions(spark))
+        merge_deliveries(visible, state, as_of)
     return read_staging(spark, state)

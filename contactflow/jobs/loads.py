@@ -22,9 +22,11 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records with another field count are stored as quarantine, with their
     file name and record number.
     """
-    raw, bad = landing_src.ingest_landing(read_table(spark, tables_dir, "landing_files"))
-    replace_table(bad, f"{job_dir(spark, 'csv_ingest')}/quarantine", ["file_name", "line_no"])
-    return raw
+    out = job_dir(spark, "csv_ingest")
+    latest = landing_src.latest_deliveries(read_table(spark, tables_dir, "landing_files"))
+    records = replace_table(landing_src.split_records(latest), f"{out}/records")
+    replace_table(landing_src.quarantined_records(records), f"{out}/quarantine", ["file_name", "line_no"])
+    return landing_src.parse_fields(records)
 
 
 def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +60,14 @@ def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unfinished_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries with text after their last complete record, such as cut-off uploads.
+
+    An unclosed quote hides the rest of its file; ``open_quote`` tells those apart.
+    """
+    return landing_src.unread_text(read_table(spark, tables_dir, "landing_files"))
+
+
 def contact_refresh_run(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Delivered files to tables and both reports, replacing earlier output."""
     out = run_refresh(read_table(spark, tables_dir, "landing_files"), job_dir(spark, "contact_refresh_run"), as_of)
@@ -75,7 +85,19 @@ def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_copies(raw_contacts(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the raw-table jobs above, over contact_list.
+# Reference SQL (DuckDB) for the jobs above, over landing_files and contact_list.
+UNFINISHED_DELIVERIES_SQL = r"""
+WITH split AS (
+  SELECT file_name, received_at, content, string_split(content, chr(13) || chr(10)) AS parts FROM landing_files
+), ends AS (
+  SELECT *, list_filter(range(1, len(parts)), lambda i: (
+    len(array_to_string(parts[1:i], '')) - len(replace(array_to_string(parts[1:i], ''), '"', ''))) % 2 = 0) AS closing
+  FROM split
+)
+SELECT file_name, received_at, len(closing) AS complete_records,
+  length(array_to_string(parts[coalesce(closing[-1], 0) + 1:], chr(13) || chr(10))) AS unread_chars,
+  (length(content) - length(replace(content, '"', ''))) % 2 = 1 AS open_quote
+FROM ends WHERE unread_chars > 0"""
 FILE_RELOAD_DEDUPE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at DESC) AS rn FROM contact_list

@@ -20,16 +20,26 @@ HOLDOUT_MODULUS = 5
 
 def duplicate_contact_groups(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Every staged record with the id of the group of records describing the same person."""
-    return matching.duplicate_groups(staged(spark, tables_dir, as_of))
+    return matching.duplicate_groups(staged(spark, tables_dir, as_of, columns=["mobile_number", *matching.PERSON_FIELDS]))
+
+
+def _stored_staging(spark: SparkSession, tables_dir: str, out: str, as_of: dt.date) -> DataFrame:
+    stg = staged(spark, tables_dir, as_of, keep=["file_name", "line_no", "loaded_at"])
+    return replace_table(stg, f"{out}/staging", ["contact_id"])
 
 
 def golden_contact_record(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """One best record per duplicate group, stored as the golden contact table."""
-    stg = staged(spark, tables_dir, as_of, keep=["loaded_at"])
     out = job_dir(spark, "golden_contact_record")
-    stg = replace_table(stg, f"{out}/staging", ["contact_id"])
-    groups = matching.duplicate_groups(stg)
-    return replace_table(matching.golden_records(stg, groups), f"{out}/golden_contact", ["group_id"])
+    stg = _stored_staging(spark, tables_dir, out, as_of)
+    golden = matching.golden_records(stg, matching.duplicate_groups(stg))
+    return replace_table(golden, f"{out}/golden_contact", ["group_id"])
+
+
+def golden_record_sources(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Which staged record supplied each field of each golden record, for stewards to audit."""
+    stg = _stored_staging(spark, tables_dir, job_dir(spark, "golden_record_sources"), as_of)
+    return matching.golden_sources(stg, matching.duplicate_groups(stg))
 
 
 def near_duplicate_names(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -44,8 +54,10 @@ def duplicate_pair_classifier(spark: SparkSession, tables_dir: str, as_of: dt.da
     Decisions with ``decision_id % 5 = 0`` are held out and never trained on.
     The trained model is stored for scoring new pairs.
     """
-    records = record_keys(latest_loads(raw_contacts(spark, tables_dir)), as_of)
     decisions = read_table(spark, tables_dir, "review_decisions")
+    named = [decisions.select(F.col(f"{side}_file").alias("file_name"), F.col(f"{side}_line").alias("line_no")) for side in ("left", "right")]
+    reviewed = raw_contacts(spark, tables_dir).join(named[0].union(named[1]).distinct(), ["file_name", "line_no"], "left_semi")
+    records = record_keys(latest_loads(reviewed), as_of)
     features = pair_features(decisions, records)
     held_out = F.col("decision_id") % HOLDOUT_MODULUS == 0
     model = train_pair_model(features.where(~held_out))

@@ -55,6 +55,7 @@ REFERENCE_SQL = {
     "dob_parse_failures": profiling.DOB_PARSE_FAILURES_SQL,
     "cross_file_repeat_contacts": profiling.CROSS_FILE_REPEAT_CONTACTS_SQL,
     "file_quality_scorecard": profiling.FILE_QUALITY_SCORECARD_SQL,
+    "unfinished_deliveries": loads.UNFINISHED_DELIVERIES_SQL,
     "file_reload_dedupe": loads.FILE_RELOAD_DEDUPE_SQL,
     "exact_duplicate_records": loads.EXACT_DUPLICATE_RECORDS_SQL,
 }

@@ -16,6 +16,9 @@ from contactflow.session import job_dir
 from contactflow.sources.report_files import write_report
 from contactflow.sources.tables import replace_table
 
+NAMES = ["first_name", "last_name", "company_name"]
+PHONES = ["home_number", "fax_number", "work_number", "mobile_number", "other_number"]
+
 
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records numbered 1..N in load order (file name, record number, load time)."""
@@ -70,27 +73,27 @@ def phone_table(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DA
 
 def phone_unpivot(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Staged phone columns as typed rows, NULL and empty numbers skipped."""
-    return tables.phone_unpivot(staged(spark, tables_dir, as_of)).select("contact_id", "type", "content")
+    return tables.phone_unpivot(staged(spark, tables_dir, as_of, columns=[*PHONES, *NAMES])).select("contact_id", "type", "content")
 
 
 def check_special_chars(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Staged records whose notes hold characters outside printable ASCII."""
-    return quality.special_char_issues(staged(spark, tables_dir, as_of))
+    return quality.special_char_issues(staged(spark, tables_dir, as_of, columns=[*NAMES, "notes"]))
 
 
 def check_duplicate_phones(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Staged records whose mobile equals their home or work number."""
-    return quality.duplicate_phone_issues(staged(spark, tables_dir, as_of))
+    return quality.duplicate_phone_issues(staged(spark, tables_dir, as_of, columns=[*NAMES, *PHONES]))
 
 
 def check_home_work_phones(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Staged records whose home number equals their work number."""
-    return quality.home_work_issues(staged(spark, tables_dir, as_of))
+    return quality.home_work_issues(staged(spark, tables_dir, as_of, columns=[*NAMES, *PHONES]))
 
 
 def issues_union(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Both checks over one staging, a record once under each issue it has."""
-    return quality.all_issues(staged(spark, tables_dir, as_of))
+    return quality.all_issues(staged(spark, tables_dir, as_of, columns=[*NAMES, *PHONES, "notes"]))
 
 
 def integrity_report(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -111,7 +114,8 @@ def contact_list_export(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     stg = write_staging(spark, tables_dir, out, as_of)
     built = build_tables(stg, out)
     lines = reports.contact_export_lines(built["contact"], built["address"], built["phone"])
-    write_report(lines.distinct(), EXPORT_HEADER, f"{out}/Updated_Contact_List")
+    lines = replace_table(lines.distinct(), f"{out}/export_lines")
+    write_report(lines, EXPORT_HEADER, f"{out}/Updated_Contact_List")
     return reports.with_header(lines, EXPORT_HEADER)
 
 

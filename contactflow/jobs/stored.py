@@ -179,7 +179,7 @@ def db_contact_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = REP
     """
     contact, address, phone = _db(spark, tables_dir)
     out = job_dir(spark, "db_contact_upsert")
-    stg = replace_table(staged(spark, tables_dir, as_of), f"{out}/staging", ["contact_id"])
+    stg = replace_table(staged(spark, tables_dir, as_of, keep=["loaded_at"]), f"{out}/staging", ["contact_id"])
     merged = upsert_contacts(stg, contact, address, phone)
     replace_table(merged.address, f"{out}/address", ["id"])
     replace_table(merged.phone, f"{out}/phone", ["id"])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 50
+from contactflow.operators.components import connected_components
+from contactflow.sources.scratch import Scratch
 
 
 def link_keys(stg: DataFrame) -> DataFrame:
@@ -26,43 +25,28 @@ def link_keys(stg: DataFrame) -> DataFrame:
     return keys.where(F.col("key").isNotNull())
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of records linked through shared keys.
 
-    ``nodes`` has ``contact_id``; ``edges`` has ``(contact_id, key)``.  Each
-    round takes the smallest label per key (a partial aggregate, so a key
-    shared by a third of all records costs one row per task), hands it back
-    to the key's records (a join that adaptive execution splits when one
-    key is skewed), then lets every record adopt its label's own label
-    (pointer jumping), which halves the remaining distance.  Labels are
-    checkpointed to the shared folder every round, so lineage stays short
-    and a lost executor only repeats one round.  The result's ``group_id``
-    is the smallest ``contact_id`` in each group; a record with no link is
-    its own group.
+    ``nodes`` has ``contact_id``; ``edges`` has ``(contact_id, key)``.  Every record of a
+    key is linked to the key's smallest record, a partial aggregate that is stored before
+    it is joined back, so adaptive execution can split a key that a third of all records
+    share.  The result's ``group_id`` is the smallest ``contact_id`` in each group; a
+    record with no link is its own group.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("contact_id", F.col("contact_id").alias("label")).checkpoint()
-    edges = edges.select("contact_id", "key").checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "contact_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_min, "key").groupBy("contact_id").agg(F.min("key_label").alias("offered"))
-        stepped = labels.join(offered, "contact_id", "left").select(
-            "contact_id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("contact_id").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "contact_id", "old", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("contact_id", "label")
-        if changed == 0:
-            return labels.select("contact_id", F.col("label").alias("group_id"))
-    raise RuntimeError(f"duplicate groups did not settle within {max_rounds} rounds")
-
-
-def duplicate_groups(stg: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    scratch = Scratch(nodes.sparkSession, "matching")
+    edges = scratch.store(edges.select("contact_id", "key"))
+    smallest = scratch.store(edges.groupBy("key").agg(F.min("contact_id").alias("first_id")))
+    links = edges.join(smallest, "key").select("contact_id", "first_id")
+    components = connected_components(links).toDF("contact_id", "component")
+    return nodes.select("contact_id").join(components, "contact_id", "left").select(
+        "contact_id", F.coalesce("component", "contact_id").alias("group_id")
+    )
+
+
+def duplicate_groups(stg: DataFrame) -> DataFrame:
     """Group id (smallest member id) for every staged record."""
-    return connected_groups(stg.select("contact_id"), link_keys(stg), max_rounds)
+    return connected_groups(stg.select("contact_id"), link_keys(stg))
 
 
 def one_edit_pairs(names: DataFrame, column: str = "name") -> DataFrame:
@@ -118,26 +102,64 @@ GOLDEN_FIELDS = [
 ]
 
 
-def golden_records(stg: DataFrame, groups: DataFrame) -> DataFrame:
-    """One surviving record per duplicate group.
+# These come from one record, so that no person is invented.
+PERSON_FIELDS = ["first_name", "last_name", "date_of_birth"]
+
+
+def _is_blank(column: Column) -> Column:
+    return F.coalesce(F.trim(column) == "", F.lit(True))
 
-    For every field the value held by most records of the group wins; ties
-    go to the value loaded most recently, then to the greater value.  NULL
-    never wins over a value.  Values are counted per (group, field, value)
-    with partial aggregation, so a group holding a third of all records
-    never lands in one task as raw rows.
+
+def golden_sources(stg: DataFrame, groups: DataFrame) -> DataFrame:
+    """The staged record that supplies each field of each group's golden record.
+
+    Returns ``group_id``, ``field``, ``contact_id`` and ``value`` as text.  The value that
+    most file lines of the group hold wins; ties go to the one loaded last, then to the
+    greater.  A line loaded several times counts once.  Names and birth date are chosen
+    together, from a record with a name if there is one.  Other fields are NULL only if
+    blank in every record.  ``stg`` is staging with ``file_name``, ``line_no`` and
+    ``loaded_at``.  Counts are partial aggregates, so no group lands in one task as rows.
     """
-    tagged = stg.join(groups, "contact_id")
-    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in GOLDEN_FIELDS])
-    stacked = tagged.select("group_id", "loaded_at", F.inline(pairs)).where(F.col("value").isNotNull())
-    votes = stacked.groupBy("group_id", "field", "value").agg(
-        F.count(F.lit(1)).alias("votes"), F.max("loaded_at").alias("last_loaded")
+    text = {c: F.col(c).cast("string") for c in GOLDEN_FIELDS}
+    named = (~_is_blank(text["first_name"])).cast("int") + (~_is_blank(text["last_name"])).cast("int")
+
+    def option(field: str, values: list[Column], rank: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), F.array(*values).alias("values"), rank.alias("rank"))
+
+    options = [option("person", [text[c] for c in PERSON_FIELDS], named)]
+    for c in GOLDEN_FIELDS:
+        if c not in PERSON_FIELDS:
+            value = F.when(~_is_blank(text[c]), text[c])
+            options.append(option(c, [value], value.isNotNull().cast("int")))
+    stacked = stg.join(groups, "contact_id").select(
+        "group_id", "contact_id", "file_name", "line_no", "loaded_at", F.inline(F.array(*options))
+    )
+    latest = F.max(F.struct("loaded_at", "contact_id")).alias("latest")
+    choice = ["group_id", "field", "rank", "values"]
+    votes = (
+        stacked.groupBy(*choice, "file_name", "line_no")
+        .agg(latest)
+        .groupBy(*choice)
+        .agg(F.count(F.lit(1)).alias("votes"), F.max("latest").alias("latest"))
     )
     best = votes.groupBy("group_id", "field").agg(
-        F.max_by("value", F.struct("votes", "last_loaded", "value")).alias("value")
+        F.max(F.struct("rank", "votes", F.col("latest.loaded_at").alias("loaded_at"), "values", F.col("latest.contact_id").alias("contact_id"))).alias("best")
+    )
+    fields = F.when(F.col("field") == "person", F.array(*map(F.lit, PERSON_FIELDS))).otherwise(F.array("field"))
+    supplied = (F.col("field") == "person") | (F.col("best.rank") > 0)
+    return best.select(
+        "group_id",
+        F.when(supplied, F.col("best.contact_id")).alias("contact_id"),
+        F.inline(F.arrays_zip(fields.alias("field"), F.col("best.values").alias("value"))),
+    ).select("group_id", "field", "contact_id", "value")
+
+
+def golden_records(stg: DataFrame, groups: DataFrame) -> DataFrame:
+    """One surviving record per duplicate group, of the values in :func:`golden_sources`."""
+    sizes = stg.join(groups, "contact_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("records"), F.max("loaded_at").alias("last_loaded_at")
     )
-    sizes = tagged.groupBy("group_id").agg(F.count(F.lit(1)).alias("records"), F.max("loaded_at").alias("last_loaded_at"))
-    wide = best.groupBy("group_id").agg(
+    wide = golden_sources(stg, groups).groupBy("group_id").agg(
         *[F.max(F.when(F.col("field") == c, F.col("value"))).alias(c) for c in GOLDEN_FIELDS]
     )
     typed = wide.withColumn("date_of_birth", F.col("date_of_birth").cast("timestamp_ntz"))

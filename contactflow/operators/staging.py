@@ -22,31 +22,43 @@ from contactflow.schemas import RAW_COLUMNS, STAGING_COLUMNS, STAGING_WIDTHS
 LOAD_ORDER = ["file_name", "line_no", "loaded_at"]
 
 
-def clean_contacts(raw: DataFrame, as_of: dt.date | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Apply every column rule to raw records, before cutting to widths.
+# Staged column: the raw column it comes from and the rule that cleans it.
+RULES = {
+    "title": ("title", title_normalize),
+    "first_name": ("first_name", proper_case),
+    "last_name": ("last_name", proper_case),
+    "company_name": ("business", company_normalize),
+    "date_of_birth": ("date_of_birth", dob_parse),
+    "notes": ("notes", F.col),
+    "street1": ("address_line1", proper_case),
+    "street2": ("address_line2", proper_case),
+    "suburb": ("suburb", proper_case),
+    "city": ("city", proper_case),
+    "post_code": ("post_code", F.col),
+    "home_number": ("home_number", phone_normalize),
+    "fax_number": ("fax_number", phone_normalize),
+    "work_number": ("work_number", phone_normalize),
+    "mobile_number": ("mobile_number", phone_normalize),
+    "other_number": ("other_number", phone_normalize),
+}
 
-    Returns the 16 staging value columns (no id) plus the ``keep`` columns.
+
+def clean_contacts(
+    raw: DataFrame,
+    as_of: dt.date | None = None,
+    keep: list[str] | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Apply the column rules to raw records, before cutting to widths.
+
+    Returns the 16 staging value columns (no id), or only ``columns`` of them, after
+    the ``keep`` columns.
     """
+    cleaned = {name: rule(source) for name, (source, rule) in RULES.items() if columns is None or name in columns}
+    if "date_of_birth" in cleaned:
+        cleaned["date_of_birth"] = dob_century_fix(cleaned["date_of_birth"], as_of)
     keep = [c for c in (keep or []) if c in raw.columns]
-    return raw.select(
-        *keep,
-        title_normalize("title").alias("title"),
-        proper_case("first_name").alias("first_name"),
-        proper_case("last_name").alias("last_name"),
-        company_normalize("business").alias("company_name"),
-        dob_century_fix(dob_parse("date_of_birth"), as_of).alias("date_of_birth"),
-        F.col("notes").alias("notes"),
-        proper_case("address_line1").alias("street1"),
-        proper_case("address_line2").alias("street2"),
-        proper_case("suburb").alias("suburb"),
-        proper_case("city").alias("city"),
-        F.col("post_code").alias("post_code"),
-        phone_normalize("home_number").alias("home_number"),
-        phone_normalize("fax_number").alias("fax_number"),
-        phone_normalize("work_number").alias("work_number"),
-        phone_normalize("mobile_number").alias("mobile_number"),
-        phone_normalize("other_number").alias("other_number"),
-    )
+    return raw.select(*keep, *[value.alias(name) for name, value in cleaned.items()])
 
 
 def cut_to_staging_widths(cleaned: DataFrame) -> DataFrame:
@@ -59,6 +71,22 @@ def cut_to_staging_widths(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def too_wide_or_unreadable(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Values staging would change silently: cut to a width, or lost as an unreadable date.
+
+    One row per record and field: the lineage columns of ``raw``, ``field`` and ``value``.
+    """
+    lineage = [c for c in LOAD_ORDER if c in raw.columns]
+    cleaned = clean_contacts(raw.withColumn("_birth_text", F.col("date_of_birth")), as_of, keep=[*lineage, "_birth_text"])
+    unreadable = F.col("date_of_birth").isNull() & (F.trim("_birth_text") != "")
+    faults = [F.when(unreadable, F.struct(F.lit("date_of_birth").alias("field"), F.col("_birth_text").alias("value")))]
+    for name, width in STAGING_WIDTHS.items():
+        fault = F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))
+        # Notes are cut by design, not by width.
+        faults += [] if name == "notes" else [F.when(F.length(name) > width, fault)]
+    return cleaned.select(*lineage, F.inline(F.array_compact(F.array(*faults))))
+
+
 def stage_contacts(
     raw: DataFrame,
     as_of: dt.date | None = None,
@@ -66,22 +94,34 @@ def stage_contacts(
     keep: list[str] | None = None,
     num_partitions: int | None = None,
     stage_path: str | None = None,
-    narrow: bool = False,
+    columns: list[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Clean raw records into staging with dense ``contact_id`` 1..N.
 
     Ids follow ``order_by`` (by default file name, record number, load time)
     and do not depend on partitioning.  ``keep`` carries lineage columns such
-    as ``file_name`` next to the 17 staging columns.  Records are cleaned and
-    cut to their widths before the numbering shuffle, so long notes are cut
-    to 255 characters before they cross the network.  ``stage_path`` names a
-    folder for the ordered rows (see :func:`assign_dense_ids`).
+    as ``file_name`` next to the 17 staging columns; ``columns`` names the value
+    columns to stage if not all are needed, and only what they are made of is read.
+    Notes are cut before the numbering shuffle; other values are cleaned after it,
+    as cleaning costs more than moving them.  ``stage_path`` names a
+    folder for the ordered rows (see :func:`assign_dense_ids`).  With ``strict``, a value
+    wider than its column or an unreadable birth date raises ``ValueError``.
     """
     order_by = order_by or LOAD_ORDER
     missing = [c for c in RAW_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"raw records lack columns {missing}")
+    if strict:
+        fault = too_wide_or_unreadable(raw, as_of).first()
+        if fault is not None:
+            raise ValueError(f"Staging would change {fault.asDict()}")
     keep = list(dict.fromkeys([c for c in (keep or []) if c in raw.columns]))
-    numbered = assign_dense_ids(raw, order_by, "contact_id", num_partitions, stage_path, narrow)
-    staged = cut_to_staging_widths(clean_contacts(numbered, as_of, keep=["contact_id"] + keep))
-    return staged.select(*STAGING_COLUMNS, *keep)
+    wanted = [c for c in STAGING_COLUMNS if c == "contact_id" or columns is None or c in columns]
+    sources = [RULES[c][0] for c in wanted if c != "contact_id"]
+    needed = raw.select(*dict.fromkeys([*sources, *order_by, *keep]))
+    if "notes" in sources:
+        needed = needed.withColumn("notes", cut_to_width("notes", STAGING_WIDTHS["notes"]))
+    numbered = assign_dense_ids(needed, order_by, "contact_id", num_partitions, stage_path)
+    staged = cut_to_staging_widths(clean_contacts(numbered, as_of, keep=["contact_id", *keep], columns=wanted))
+    return staged.select(*wanted, *keep)

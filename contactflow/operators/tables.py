@@ -69,6 +69,5 @@ def phone_table(stg: DataFrame, num_partitions: int | None = None) -> DataFrame:
         ["contact_id", "type_rank"],
         "id",
         num_partitions,
-        narrow=False,
     )
     return numbered.select(*PHONE_COLUMNS)

@@ -1,9 +1,10 @@
 """Incremental loads: newly delivered files merged into staging batch by batch.
 
 A delivery whose file name was loaded before replaces every staged record
-of the earlier delivery.  A progress log records each delivery once it has
-been merged, so a rerun (or a restart after a failure) merges only what is
-new, and merging the same delivery twice changes nothing.  Whatever the
+of the earlier delivery: batches are stored side by side, and readers take
+each file from its latest delivery.  A progress log records each delivery
+once it has been merged, so a rerun (or a restart after a failure) merges only
+what is new, and merging the same delivery twice changes nothing.  Whatever the
 batching, the final staging equals a full load of the latest deliveries.
 """
 
@@ -11,15 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactflow.operators.keys import assign_dense_ids
 from contactflow.operators.quality import all_issues
 from contactflow.schemas import RAW_COLUMNS
 from contactflow.session import ensure_checkpoint_dir
 from contactflow.operators.staging import clean_contacts, cut_to_staging_widths
-from contactflow.sources.file_tables import DEFAULT_BUCKETS, read_file_table, replace_files
+from contactflow.sources.batch_tables import BATCH, read_batches, write_batch
 from contactflow.sources.landing import latest_deliveries, parse_fields, quarantined_records, split_records
 
 STAGED_COLUMNS = [
@@ -51,43 +52,15 @@ ISSUE_COLUMNS = ["file_name", "line_no", "business", "first_name", "issue", "iss
 LINE_BITS = 32
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _new_winners(deliveries: DataFrame, log: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(deliveries not seen before, the latest of them per file if newer than what was applied)."""
-    keys = ["file_name", "received_at"]
-    new = deliveries if log is None else deliveries.join(log.select(*keys), keys, "left_anti")
-    latest = latest_deliveries(new)
-    if log is None:
-        return new, latest
-    applied = log.groupBy("file_name").agg(F.max("received_at").alias("_applied"))
-    winners = latest.join(applied, "file_name", "left").where(
-        F.col("_applied").isNull() | (F.col("received_at") > F.col("_applied"))
-    ).drop("_applied")
-    return new, winners
-
-
-def _file_numbers(spark: SparkSession, winners: DataFrame, log: DataFrame | None) -> DataFrame:
+def _file_numbers(names: DataFrame, log: DataFrame | None) -> DataFrame:
     """A stable number per file name: kept from the log, or handed out in name order."""
-    names = winners.select("file_name").distinct()
+    names = names.select("file_name").distinct()
     if log is None:
-        known = spark.createDataFrame([], "file_name string, file_no bigint")
-        start = 0
-    else:
-        known = log.select("file_name", "file_no").distinct()
-        start = log.agg(F.coalesce(F.max("file_no"), F.lit(0))).first()[0]
-    fresh = names.join(known, "file_name", "left_anti")
-    # One row per file name new in this batch: a small metadata table, not
-    # records, so numbering it in one ordered window is cheap.
-    numbered = fresh.select(
-        "file_name", (F.lit(start) + F.row_number().over(Window.orderBy("file_name"))).cast("long").alias("file_no")
-    )
-    return names.join(known, "file_name", "inner").unionByName(numbered)
+        return assign_dense_ids(names, ["file_name"], "file_no")
+    known = log.select("file_name", "file_no").distinct()
+    last = log.agg(F.coalesce(F.max("file_no"), F.lit(0))).first()[0]
+    fresh = assign_dense_ids(names.join(known, "file_name", "left_anti"), ["file_name"], "file_no")
+    return names.join(known, "file_name").unionByName(fresh.withColumn("file_no", F.col("file_no") + last))
 
 
 def stage_deliveries(
@@ -109,54 +82,61 @@ def stage_deliveries(
 
 
 def merge_deliveries(
-    deliveries: DataFrame,
-    state_dir: str,
-    as_of: dt.date | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    deliveries: DataFrame, state_dir: str, as_of: dt.date | None = None, batch: int | None = None
 ) -> int:
     """Merge deliveries not merged before into the staging below ``state_dir``.
 
-    Returns the number of deliveries newly recorded.  Stores the parsed
-    ``raw`` records, ``staging``, ``quarantine``, ``issues`` and the
-    ``deliveries`` log.
+    Returns the number of deliveries newly recorded.  Stores the parsed ``raw`` records,
+    ``staging``, ``quarantine`` and ``issues`` of the batch, and last its ``deliveries``,
+    which makes it count; a batch that failed before is written anew under its number.
+    A stream passes its own ``batch`` number, so a replayed micro-batch replaces itself.
     """
     spark = deliveries.sparkSession
-    log_path = f"{state_dir}/deliveries"
-    log = _read_log(spark, log_path)
-    new, winners = _new_winners(deliveries, log)
-    new_keys = new.select("file_name", "received_at")
-    if new_keys.isEmpty():
+    log = read_batches(spark, f"{state_dir}/deliveries")
+    if batch is None:
+        last = None if log is None else log.agg(F.max(BATCH)).first()[0]
+        batch = 0 if last is None else last + 1
+    elif log is not None:
+        log = log.where(F.col(BATCH) != batch)
+    keys = ["file_name", "received_at"]
+    new = deliveries if log is None else deliveries.join(log.select(*keys), keys, "left_anti")
+    if new.select(*keys).isEmpty():
         return 0
-    numbers = _file_numbers(spark, winners, log)
-    raw, staged, quarantine = stage_deliveries(winners, numbers, as_of)
-    replaced = winners.select("file_name")
-    replace_files(raw, replaced, f"{state_dir}/raw", buckets)
-    replace_files(staged, replaced, f"{state_dir}/staging", buckets)
-    replace_files(quarantine, replaced, f"{state_dir}/quarantine", buckets)
-    issues = all_issues(staged, extra=["file_name", "line_no"]).select(*ISSUE_COLUMNS)
-    replace_files(issues, replaced, f"{state_dir}/issues", buckets)
-    seen = new_keys.join(numbers, "file_name", "left")
-    if log is not None:
-        old_numbers = log.select("file_name", F.col("file_no").alias("_old")).distinct()
-        seen = seen.join(old_numbers, "file_name", "left").select(
-            "file_name", "received_at", F.coalesce("file_no", "_old").alias("file_no")
-        )
-    count = seen.count()
-    seen.write.mode("append").parquet(log_path)
-    return count
+    numbers = _file_numbers(new, log)
+    raw, staged, quarantine = stage_deliveries(latest_deliveries(new), numbers, as_of)
+    write_batch(raw, f"{state_dir}/raw", batch)
+    write_batch(staged, f"{state_dir}/staging", batch)
+    write_batch(quarantine, f"{state_dir}/quarantine", batch)
+    issues = all_issues(staged, extra=["file_name", "line_no", "received_at"])
+    write_batch(issues.select(*ISSUE_COLUMNS, "received_at"), f"{state_dir}/issues", batch)
+    write_batch(new.select(*keys).join(numbers, "file_name"), f"{state_dir}/deliveries", batch)
+    return read_batches(spark, f"{state_dir}/deliveries").where(F.col(BATCH) == batch).count()
+
+
+def _current_rows(spark: SparkSession, state_dir: str, table: str) -> DataFrame | None:
+    """Rows of the latest delivery of each file, from the one batch that merged it."""
+    log = read_batches(spark, f"{state_dir}/deliveries")
+    if log is None:
+        return None
+    latest = log.groupBy("file_name").agg(F.max(F.struct("received_at", (-F.col(BATCH)).alias("before"))).alias("last"))
+    latest = latest.select("file_name", "last.received_at", (-F.col("last.before")).alias(BATCH))
+    rows = read_batches(spark, f"{state_dir}/{table}")
+    return rows.join(latest, ["file_name", "received_at", BATCH], "left_semi")
 
 
 def read_staging(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The merged staging: one row per line of the latest delivery of each file."""
-    df = read_file_table(spark, f"{state_dir}/staging")
-    return None if df is None else df.select(*STAGED_COLUMNS)
+    rows = _current_rows(spark, state_dir, "staging")
+    return None if rows is None else rows.select(*STAGED_COLUMNS)
 
 
 def read_raw(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The merged raw records, as parsed from the latest delivery of each file."""
-    return read_file_table(spark, f"{state_dir}/raw")
+    rows = _current_rows(spark, state_dir, "raw")
+    return None if rows is None else rows.select(*RAW_STATE_COLUMNS)
 
 
 def read_issues(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    df = read_file_table(spark, f"{state_dir}/issues")
-    return None if df is None else df.select(*ISSUE_COLUMNS)
+    """Quality issues of the latest delivery of each file."""
+    rows = _current_rows(spark, state_dir, "issues")
+    return None if rows is None else rows.select(*ISSUE_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contactflow.operators import reports, tables
 from contactflow.operators.staging import stage_contacts
 from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
-from contactflow.sources.landing import ingest_landing
+from contactflow.sources.landing import latest_deliveries, parse_fields, quarantined_records, split_records
 from contactflow.sources.report_files import write_report
 from contactflow.sources.tables import replace_table
 
@@ -32,12 +32,13 @@ class RefreshOutput:
 def run_refresh(landing: DataFrame, out_dir: str, as_of: dt.date | None = None) -> RefreshOutput:
     """Load delivered files and replace every output below ``out_dir``.
 
-    Steps, each stored before the next reads it: quarantined records,
+    Steps, each stored before the next reads it: split and quarantined records,
     staging (written once; all three tables share its ids), the contact,
     address and phone tables, then the export and integrity report files.
     Any failure raises; nothing reports success after an error.
     """
-    raw, bad = ingest_landing(landing)
+    records = replace_table(split_records(latest_deliveries(landing)), f"{out_dir}/records")
+    raw, bad = parse_fields(records), quarantined_records(records)
     quarantine = replace_table(bad, f"{out_dir}/quarantine", ["file_name", "line_no"])
     staging = replace_table(
         stage_contacts(
@@ -46,7 +47,6 @@ def run_refresh(landing: DataFrame, out_dir: str, as_of: dt.date | None = None)
             order_by=DELIVERY_ORDER,
             keep=["file_name", "line_no", "received_at"],
             stage_path=f"{out_dir}/_ordered",
-            narrow=False,
         ),
         f"{out_dir}/staging",
         ["contact_id"],
@@ -55,8 +55,8 @@ def run_refresh(landing: DataFrame, out_dir: str, as_of: dt.date | None = None)
     address = replace_table(tables.address_table(staging), f"{out_dir}/address", ["id"])
     phone = replace_table(tables.phone_table(staging), f"{out_dir}/phone", ["id"])
 
-    export = reports.contact_export_lines(contact, address, phone).distinct()
-    integrity = reports.integrity_lines(staging).distinct()
+    export = replace_table(reports.contact_export_lines(contact, address, phone).distinct(), f"{out_dir}/export_lines")
+    integrity = replace_table(reports.integrity_lines(staging).distinct(), f"{out_dir}/integrity_lines")
     write_report(export, EXPORT_HEADER, f"{out_dir}/Updated_Contact_List")
     write_report(integrity, INTEGRITY_HEADER, f"{out_dir}/Data_Integrity")
 

@@ -4,20 +4,22 @@ A staged record matches a stored contact when both have the same first
 name, last name and birth date (case and spacing ignored).  Matched
 contacts are updated - a staged value replaces the stored one, a NULL keeps
 it - and new people are inserted under fresh ids.  Their addresses and
-phones are added unless the contact already holds the same ones.  Records
-of one person are reduced to their latest load before any join, so a
-person appearing in a third of all records still costs one row per task.
+phones are added unless the contact already holds the same ones, so merging
+the same records again changes nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.operators import tables
 from contactflow.operators.keys import assign_dense_ids
+from contactflow.sources.scratch import Scratch
 from contactflow.schemas import ADDRESS_COLUMNS, CONTACT_COLUMNS, PHONE_COLUMNS
 
 VALUE_COLUMNS = ["title", "first_name", "last_name", "company_name", "date_of_birth", "notes"]
@@ -43,70 +45,65 @@ def _max_id(df: DataFrame) -> int:
     return df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
+def _same_values(columns: list[str]) -> Column:
+    """Text that is equal exactly if all ``columns`` are, null counting as a value."""
+    return F.to_json(F.struct(*columns))
+
+
+def _record_key() -> Column:
+    """The person a contact is; without full name and birth date, only equal contacts match."""
+    person = person_key(F.col("first_name"), F.col("last_name"), F.col("date_of_birth"))
+    return F.coalesce(person, F.concat(F.lit("=\u0001"), _same_values(VALUE_COLUMNS)))
+
+
+def _new_rows(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``rows`` that ``stored`` has no equal of, with ids after its greatest."""
+    equal = _same_values(columns)
+    fresh = rows.withColumn("_equal", equal).dropDuplicates(["_equal"])
+    fresh = fresh.join(stored.select(equal.alias("_equal")), "_equal", "left_anti")
+    return assign_dense_ids(fresh, ["_equal"], "_n").withColumn("id", F.col("_n") + F.lit(_max_id(stored)))
+
+
 def upsert_contacts(stg: DataFrame, contact: DataFrame, address: DataFrame, phone: DataFrame) -> UpsertResult:
-    """Merged contact (with an ``action`` column), address and phone tables."""
-    incoming = tables.contact_table(stg).withColumn(
-        "_key", person_key(F.col("first_name"), F.col("last_name"), F.col("date_of_birth"))
+    """Merged contact (with an ``action`` column), address and phone tables.
+
+    ``stg`` is staging with ``loaded_at``.  Of several staged records of one person, the
+    latest loaded gives the contact's values; addresses and phones of all are added.
+    """
+    scratch = Scratch(stg.sparkSession, "contact-upsert")
+    loads = stg.select(F.col("contact_id").alias("id"), "loaded_at")
+    incoming = scratch.store(tables.contact_table(stg).join(loads, "id").withColumn("_key", _record_key()))
+    latest = incoming.groupBy("_key").agg(
+        F.max_by(F.struct(*VALUE_COLUMNS), F.struct("loaded_at", "id")).alias("_new")
     )
-    # Latest staged record per person; records without a full key stay separate.
-    keyed = incoming.where(F.col("_key").isNotNull()).groupBy("_key").agg(
-        F.max_by(F.struct(*CONTACT_COLUMNS), F.col("id")).alias("r")
-    ).select("_key", "r.*")
-    loose = incoming.where(F.col("_key").isNull())
-    stored_keys = (
-        contact.withColumn("_key", person_key(F.col("first_name"), F.col("last_name"), F.col("date_of_birth")))
-        .where(F.col("_key").isNotNull())
-        .groupBy("_key")
-        .agg(F.min("id").alias("target_id"))
+    stored = contact.groupBy(_record_key().alias("_key")).agg(F.min("id").alias("id"))
+    people = scratch.store(latest.join(stored, "_key", "left"))
+    inserted = assign_dense_ids(people.where("id is null").drop("id"), ["_key"], "_n")
+    inserted = scratch.store(inserted.withColumn("id", F.col("_n") + F.lit(_max_id(contact))).drop("_n"))
+
+    merged = contact.join(people.where("id is not null").select("id", "_new"), "id", "left")
+    values = {c: F.coalesce(F.col(f"_new.{c}"), F.col(c)) for c in VALUE_COLUMNS}
+    changed = reduce(or_, [~value.eqNullSafe(F.col(c)) for c, value in values.items()])
+    kept = merged.select(
+        "id",
+        *[value.alias(c) for c, value in values.items()],
+        F.when(changed, F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"),
     )
-    matched = keyed.join(stored_keys, "_key", "left")
-    sources = matched.unionByName(loose.withColumn("target_id", F.lit(None).cast("long")))
+    added = inserted.select("id", *[F.col(f"_new.{c}").alias(c) for c in VALUE_COLUMNS], F.lit("inserted").alias("action"))
 
-    updates = sources.where(F.col("target_id").isNotNull()).select(
-        F.col("target_id").alias("id"), *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS], F.col("id").alias("_source_id")
-    )
-    merged = contact.join(updates, "id", "left")
-    changed = F.lit(False)
-    cols = []
-    for c in VALUE_COLUMNS:
-        value = F.coalesce(F.col(f"_new_{c}"), F.col(c))
-        changed = changed | ~value.eqNullSafe(F.col(c))
-        cols.append(value.alias(c))
-    action = F.when(F.col("_source_id").isNull() | ~changed, F.lit("unchanged")).otherwise(F.lit("updated"))
-    kept = merged.select("id", *cols, action.alias("action"), "_source_id")
-
-    base = _max_id(contact)
-    inserts = assign_dense_ids(sources.where(F.col("target_id").isNull()), ["id"], "_n", narrow=False).select(
-        (F.lit(base) + F.col("_n")).alias("id"), *VALUE_COLUMNS, F.lit("inserted").alias("action"), F.col("id").alias("_source_id")
-    )
-    new_contact = kept.unionByName(inserts)
-    # Staged contact id -> stored contact id, for addresses and phones.
-    id_map = new_contact.where(F.col("_source_id").isNotNull()).select(
-        F.col("_source_id").alias("contact_id"), F.col("id").alias("_target")
-    )
+    # Where each staged record's addresses and phones belong.
+    targets = people.where("id is not null").select("_key", "id").unionByName(inserted.select("_key", "id"))
+    targets = scratch.store(targets.withColumnRenamed("id", "_target"))
+    owners = scratch.store(incoming.join(targets, "_key").select(F.col("id").alias("contact_id"), "_target"))
 
-    staged_addr = tables.address_table(stg).join(id_map, "contact_id").select(F.col("_target").alias("contact_id"), *ADDRESS_FIELDS)
-    any_field = F.lit(False)
-    for c in ADDRESS_FIELDS:
-        any_field = any_field | F.col(c).isNotNull()
-    fresh_addr = staged_addr.where(any_field).dropDuplicates(["contact_id", *ADDRESS_FIELDS]).join(
-        address.select("contact_id", *ADDRESS_FIELDS), ["contact_id", *ADDRESS_FIELDS], "left_anti"
-    )
-    addr_base = _max_id(address)
-    new_addr = assign_dense_ids(fresh_addr, ["contact_id", *ADDRESS_FIELDS], "_n", narrow=False).select(
-        (F.lit(addr_base) + F.col("_n")).alias("id"), "contact_id", *ADDRESS_FIELDS
-    )
+    def of_stored(rows: DataFrame) -> DataFrame:
+        return rows.drop("id").join(owners, "contact_id").drop("contact_id").withColumnRenamed("_target", "contact_id")
 
-    staged_phone = tables.phone_table(stg).join(id_map, "contact_id").select(
-        F.col("_target").alias("contact_id"), "name", "content", "type"
-    ).dropDuplicates(["contact_id", "type", "content"])
-    fresh_phone = staged_phone.join(phone.select("contact_id", "type", "content"), ["contact_id", "type", "content"], "left_anti")
-    phone_base = _max_id(phone)
-    new_phone = assign_dense_ids(fresh_phone, ["contact_id", "type", "content"], "_n", narrow=False).select(
-        (F.lit(phone_base) + F.col("_n")).alias("id"), "contact_id", "name", "content", "type"
-    )
+    filled = F.coalesce(*ADDRESS_FIELDS).isNotNull()
+    addresses = _new_rows(of_stored(tables.address_table(stg)).where(filled), address, ["contact_id", *ADDRESS_FIELDS])
+    phones = _new_rows(of_stored(tables.phone_table(stg)), phone, ["contact_id", "type", "content"])
     return UpsertResult(
-        new_contact.select(*CONTACT_COLUMNS, "action"),
-        address.select(*ADDRESS_COLUMNS).unionByName(new_addr),
-        phone.select(*PHONE_COLUMNS).unionByName(new_phone),
+        kept.unionByName(added).select(*CONTACT_COLUMNS, "action"),
+        address.select(*ADDRESS_COLUMNS).unionByName(addresses.select(*ADDRESS_COLUMNS)),
+        phone.select(*PHONE_COLUMNS).unionByName(phones.select(*PHONE_COLUMNS)),
     )

@@ -97,6 +97,25 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     )
 
 
+def unread_text(landing: DataFrame) -> DataFrame:
+    """Deliveries with text left after the last record that a CRLF ends.
+
+    Returns ``file_name``, ``received_at``, ``complete_records`` (the header included),
+    ``unread_chars`` and ``open_quote``, whether the file has an odd number of quotes.
+    """
+    content = F.col("content")
+    records = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1)
+    read = F.aggregate(records, F.lit(0), lambda total, record: total + F.length(record) + 2)
+    quotes = F.length(content) - F.length(F.replace(content, F.lit('"'), F.lit("")))
+    return landing.select(
+        "file_name",
+        "received_at",
+        F.size(records).cast("long").alias("complete_records"),
+        (F.length(content) - read).cast("long").alias("unread_chars"),
+        (quotes % 2 == 1).alias("open_quote"),
+    ).where("unread_chars > 0")
+
+
 def ingest_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the latest delivery of every file: (raw records, quarantined records)."""
     records = split_records(latest_deliveries(landing))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,14 +14,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows.
+    """Make ``df`` the current version of the table at ``path`` and return the stored rows.
 
-    Spark's commit protocol only publishes files when the whole job
-    succeeds, so a failed run leaves no partial rows behind.  Rows are
-    sorted within each file when ``sort_within`` is given, which keeps
-    min/max statistics tight for later key lookups.
+    Each version is written to a new folder and counts once it is complete, so a failed
+    run leaves the earlier version as it was, and rows read from an earlier version stay
+    readable.  Old versions are kept until someone removes them.  Rows are sorted within
+    each file when ``sort_within`` is given, which keeps min/max statistics tight for
+    later key lookups.
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = f"{path}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table written by ``replace_table``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
+    done = [str(p) for p in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"No complete version of a table at {path}")
+    return spark.read.parquet(max(done))

@@ -1,10 +1,9 @@
 """Continuous versions of the loads, built on Structured Streaming.
 
 Each stream reads its table as a file source, keeps its progress in a
-checkpoint below the shared folder and applies every micro-batch with
-``foreachBatch`` as an idempotent, file-by-file replacement of a stored
-table.  A micro-batch that is replayed after a restart therefore leaves the
-table as it was, and nothing is applied twice.  ``availableNow`` processes
+checkpoint below the shared folder and stores what every micro-batch adds in a
+folder of its own.  A micro-batch that is replayed after a restart therefore
+replaces itself, and nothing is applied twice.  ``availableNow`` processes
 what has arrived and stops; the same query runs continuously with a
 processing-time trigger.
 """
@@ -17,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.operators.dedupe import latest_loads
-from contactflow.plans.incremental import merge_deliveries, read_issues, read_raw
+from contactflow.plans.incremental import merge_deliveries
 from contactflow.schemas import LANDING_SCHEMA, LOADED_RAW_SCHEMA
-from contactflow.sources.file_tables import read_file_table, replace_files
+from contactflow.sources.batch_tables import BATCH, read_batches, write_batch
 
 LATE_AFTER = dt.timedelta(hours=24)
 
+# Files taken into one micro-batch at most, so a backlog is worked off in few of them.
+MAX_FILES = 1000
+
 
 def _run(stream: DataFrame, checkpoint: str, apply) -> None:
     query = (
@@ -36,98 +38,75 @@ def _run(stream: DataFrame, checkpoint: str, apply) -> None:
         raise query.exception()
 
 
-def _file_stream(spark: SparkSession, source: tuple[str, str], schema, max_files: int) -> DataFrame:
-    folder, pattern = source
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, path: str, schema, max_files: int = MAX_FILES) -> DataFrame:
+    """A Parquet table as a stream of its files.
+
+    ``path`` is a folder, whose new files are picked up as they appear, or one file.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isFile():
+        reader, path = reader.option("pathGlobFilter", location.getName()), str(location.getParent())
+    return reader.parquet(path)
 
 
-def landing_stream(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
-    """Delivered files as a stream (one ``landing_files`` row per delivery).
+def ingest_deliveries(
+    spark: SparkSession, landing: str, state_dir: str, as_of: dt.date | None = None, max_files: int = MAX_FILES
+) -> None:
+    """Merge every delivered file into the staging at ``state_dir/tables`` as it arrives.
 
-    ``source`` is (folder, file-name pattern): new parquet files matching
-    the pattern in the folder are picked up as they appear.
+    Re-sent files replace earlier ones.
     """
-    return _file_stream(spark, source, LANDING_SCHEMA, max_files)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_deliveries(batch, f"{state_dir}/tables", as_of, batch_id)
 
-def raw_stream(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
-    """Loaded raw contact records as a stream, from (folder, file-name pattern)."""
-    return _file_stream(spark, source, LOADED_RAW_SCHEMA, max_files)
+    _run(table_stream(spark, landing, LANDING_SCHEMA, max_files), f"{state_dir}/checkpoint", apply)
 
 
-def ingest_deliveries(spark: SparkSession, landing_source: tuple[str, str], state_dir: str, as_of: dt.date | None = None, buckets: int = 16) -> None:
-    """Merge every delivered file into staging as it arrives (re-sent files replace earlier ones)."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(batch, f"{state_dir}/tables", as_of, buckets)
+def dedupe_stream(spark: SparkSession, raw: str, state_dir: str, max_files: int = MAX_FILES) -> None:
+    """Collect the latest load of each (file, line) of every micro-batch, continuously."""
 
-    _run(landing_stream(spark, landing_source), f"{state_dir}/checkpoint", apply)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_loads(batch), f"{state_dir}/contact_list", batch_id)
 
+    _run(table_stream(spark, raw, LOADED_RAW_SCHEMA, max_files), f"{state_dir}/checkpoint", apply)
 
-def ingested_records(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Raw 16-field records of the latest delivery of each file merged so far."""
-    return read_raw(spark, f"{state_dir}/tables")
 
+def read_deduped(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The latest load of each (file, line) streamed so far, however late it came."""
+    rows = read_batches(spark, f"{state_dir}/contact_list")
+    return None if rows is None else latest_loads(rows.drop(BATCH))
 
-def dedupe_stream(spark: SparkSession, raw_source: tuple[str, str], state_dir: str, buckets: int = 16) -> None:
-    """Keep a raw table with only the latest load of each (file, line), continuously.
 
-    Late rows are never dropped: every micro-batch rewrites the buckets of
-    the files it touches with the latest load per line of old and new rows.
-    """
-    table = f"{state_dir}/contact_list"
+def monitor_stream(spark: SparkSession, raw: str, state_dir: str, max_files: int = MAX_FILES) -> None:
+    """Count the rows of each file by load time, per micro-batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name").distinct()
-        current = read_file_table(spark, table)
-        rows = batch if current is None else current.join(files, "file_name", "left_semi").unionByName(batch)
-        replace_files(latest_loads(rows), files, table, buckets)
+        counts = batch.groupBy("file_name", "loaded_at").agg(F.count(F.lit(1)).alias("rows"))
+        write_batch(counts, f"{state_dir}/file_loads", batch_id)
 
-    _run(raw_stream(spark, raw_source), f"{state_dir}/checkpoint", apply)
+    _run(table_stream(spark, raw, LOADED_RAW_SCHEMA, max_files), f"{state_dir}/checkpoint", apply)
 
 
-def monitor_stream(spark: SparkSession, raw_source: tuple[str, str], state_dir: str, buckets: int = 16) -> None:
+def read_file_loads(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Per file: first and last load time, rows, and rows loaded over 24 hours after the first.
 
-    The stream is read in load order, so a file's first load time is known
-    when its first rows arrive; rows arriving any time later are counted
-    against it, however late.
+    Rows are judged against the earliest load known when reading, so it does not matter
+    in which order they were streamed.
     """
-    table = f"{state_dir}/file_loads"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        first_in_batch = batch.groupBy("file_name").agg(F.min("loaded_at").alias("batch_first"))
-        current = read_file_table(spark, table)
-        if current is None:
-            prior = first_in_batch.select("file_name", F.lit(None).cast("timestamp_ntz").alias("first_loaded_at"),
-                                          F.lit(None).cast("timestamp_ntz").alias("last_loaded_at"),
-                                          F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("late_rows"))
-        else:
-            prior = current.join(first_in_batch.select("file_name"), "file_name", "left_semi")
-        first = first_in_batch.join(prior.select("file_name", "first_loaded_at"), "file_name", "left").select(
-            "file_name", F.least(F.coalesce("first_loaded_at", "batch_first"), "batch_first").alias("first")
-        )
-        batch_stats = batch.join(first, "file_name").groupBy("file_name").agg(
-            F.min("first").alias("first"),
-            F.max("loaded_at").alias("batch_last"),
-            F.count(F.lit(1)).alias("batch_rows"),
-            F.count_if(F.col("loaded_at") > F.col("first") + F.lit(LATE_AFTER)).alias("batch_late"),
-        )
-        merged = batch_stats.join(prior, "file_name", "left").select(
-            "file_name",
-            F.col("first").alias("first_loaded_at"),
-            F.greatest(F.coalesce("last_loaded_at", "batch_last"), "batch_last").alias("last_loaded_at"),
-            (F.coalesce("rows", F.lit(0)) + F.col("batch_rows")).alias("rows"),
-            (F.coalesce("late_rows", F.lit(0)) + F.col("batch_late")).alias("late_rows"),
+    counts = read_batches(spark, f"{state_dir}/file_loads")
+    if counts is None:
+        return None
+    first = counts.groupBy("file_name").agg(F.min("loaded_at").alias("first_loaded_at"))
+    late = F.col("loaded_at") > F.col("first_loaded_at") + F.lit(LATE_AFTER)
+    return (
+        counts.join(first, "file_name")
+        .groupBy("file_name", "first_loaded_at")
+        .agg(
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows"),
         )
-        replace_files(merged, first_in_batch.select("file_name"), table, buckets)
-
-    _run(raw_stream(spark, raw_source), f"{state_dir}/checkpoint", apply)
-
-
-def read_issues_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return read_issues(spark, f"{state_dir}/tables")
+    )

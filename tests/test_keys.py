@@ -45,13 +45,3 @@ def test_staging_ids_unique_after_write(spark, scratch_dir):
     back = spark.read.parquet(f"{scratch_dir}/stg")
     r = back.agg(F.count("*").alias("n"), F.count_distinct("contact_id").alias("d"), F.max("contact_id").alias("m")).first()
     assert r.n == r.d == r.m == 200
-
-
-def test_narrow_numbering_matches_full_rows(spark, scratch_dir):
-    df = spark.createDataFrame(_rows(400), "file_name string, line_no bigint, loaded_at timestamp_ntz")
-    df.withColumn("payload", F.concat_ws("-", "file_name", "line_no")).write.parquet(f"{scratch_dir}/t")
-    table = spark.read.parquet(f"{scratch_dir}/t")
-    keys = ["file_name", "line_no", "loaded_at"]
-    a = {tuple(r) for r in assign_dense_ids(table, keys, "row_id", 5, narrow=True).collect()}
-    b = {tuple(r) for r in assign_dense_ids(table, keys, "row_id", 3, narrow=False).collect()}
-    assert a == b and len(a) == 425

@@ -5,8 +5,12 @@ The file contents are made up for the test.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from contactflow.jobs.loads import load_audit_counts
+from contactflow.operators.staging import stage_contacts
+from contactflow.schemas import RAW_COLUMNS
 from contactflow.sources.landing import ingest_landing, latest_deliveries, split_records
 
 HEADER = "business,title,first_name,last_name,date_of_birth,address_line1,address_line2,suburb,city,post_code,home_number,fax_number,work_number,mobile_number,other_number,notes"
@@ -87,3 +91,30 @@ def test_csv_files_on_disk_parse_like_delivered_files(spark, scratch_dir):
     rows = raw.collect()
     assert [(r.business, r.notes, r.line_no) for r in rows] == [('q "x"', "a\r\nb", 2)]
     assert [(r.line_no, r.field_count) for r in bad.collect()] == [(3, 15)]
+
+
+def test_audit_counts_of_each_delivery(spark, scratch_dir):
+    t = dt.datetime(2020, 1, 1)
+    good, short = ",".join("x" * 16), "only,three,fields"
+    files = [("a.csv", t, [good, short, good]), ("a.csv", t + dt.timedelta(days=1), [good]), ("b.csv", t, [])]
+    rows = [(name, at, "\r\n".join([",".join(RAW_COLUMNS), *records]) + "\r\n") for name, at, records in files]
+    landing = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, content string")
+    landing.write.parquet(f"{scratch_dir}/landing_files.parquet")
+    got = {(r[0], r[1].day): tuple(r[2:]) for r in load_audit_counts(spark, scratch_dir).collect()}
+    assert got == {("a.csv", 1): (3, 2, 1, True), ("a.csv", 2): (1, 1, 0, False), ("b.csv", 1): (0, 0, 0, False)}
+
+
+def test_strict_staging_refuses_what_it_would_change(spark):
+    t = dt.datetime(2020, 1, 1)
+    names = [*RAW_COLUMNS, "file_name", "line_no", "loaded_at"]
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", file_name string, line_no bigint, loaded_at timestamp_ntz"
+    fine = {**dict.fromkeys(RAW_COLUMNS), "notes": "n" * 400, "date_of_birth": "3/7/1985", "file_name": "a.csv", "line_no": 2, "loaded_at": t}
+
+    def staged(**change):
+        row = {**fine, **change}
+        return stage_contacts(spark.createDataFrame([tuple(row[n] for n in names)], schema), dt.date(2020, 6, 1), strict=True)
+
+    assert staged().count() == 1
+    for change in ({"date_of_birth": "2/30/1985"}, {"first_name": "x" * 500}):
+        with pytest.raises(ValueError, match=next(iter(change))):
+            staged(**change)

@@ -5,6 +5,7 @@ Names and numbers are made up for the test.
 
 import datetime as dt
 
+from contactflow.operators.components import connected_components
 from contactflow.operators.matching import duplicate_groups, one_edit_pairs
 
 
@@ -72,13 +73,13 @@ def test_one_edit_pairs_match_brute_force(spark):
 
 
 def test_golden_record_takes_majority_then_latest(spark):
-    from contactflow.operators.matching import GOLDEN_FIELDS, golden_records
+    from contactflow.operators.matching import GOLDEN_FIELDS, golden_records, golden_sources
 
     t1, t2, t3 = (dt.datetime(2020, 1, d) for d in (1, 2, 3))
     base = {c: None for c in GOLDEN_FIELDS}
 
     def rec(cid, loaded, **values):
-        row = dict(base, contact_id=cid, loaded_at=loaded)
+        row = dict(base, contact_id=cid, file_name="a.csv", line_no=cid, loaded_at=loaded)
         row.update(values)
         return row
 
@@ -87,12 +88,30 @@ def test_golden_record_takes_majority_then_latest(spark):
         rec(2, t2, first_name="Ann", city="Auckland", mobile_number="021"),
         rec(3, t3, first_name="Anne", city=None, mobile_number="021"),
         rec(4, t1, first_name="Bo"),
+        # A switchboard number shared by two people, one of them loaded three times.
+        rec(5, t1, first_name="Cy", last_name="Ng", city=" "),
+        rec(6, t1, first_name="Di", last_name="Ko", notes="kept"),
+        rec(7, t1, first_name="Di", last_name="Ko"),
+        *[dict(rec(8 + i, t2, first_name="Cy", last_name="Ng"), line_no=5) for i in range(3)],
     ]
     fields = ", ".join(f"{c} {'timestamp_ntz' if c == 'date_of_birth' else 'string'}" for c in GOLDEN_FIELDS)
-    stg = spark.createDataFrame(rows, f"contact_id bigint, loaded_at timestamp_ntz, {fields}")
-    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4)], "contact_id bigint, group_id bigint")
+    stg = spark.createDataFrame(rows, f"contact_id bigint, file_name string, line_no bigint, loaded_at timestamp_ntz, {fields}")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), *[(i, 5) for i in range(5, 11)]], "contact_id bigint, group_id bigint")
     got = {r.group_id: r for r in golden_records(stg, groups).collect()}
-    assert set(got) == {1, 4}
+    assert set(got) == {1, 4, 5}
     assert got[1].records == 3 and got[1].first_name == "Ann"
     assert got[1].city == "Auckland"  # one vote each: the latest load wins
     assert got[1].last_name is None and got[4].first_name == "Bo"
+    # Lines count, not loads: two lines of Di beat one of Cy, and no name is mixed.
+    assert (got[5].first_name, got[5].last_name, got[5].notes, got[5].city) == ("Di", "Ko", "kept", None)
+    sources = {(r.group_id, r.field): (r.contact_id, r.value) for r in golden_sources(stg, groups).collect()}
+    assert len(sources) == 3 * len(GOLDEN_FIELDS)
+    assert sources[5, "first_name"] == (7, "Di") and sources[5, "date_of_birth"] == (7, None)
+    assert sources[5, "notes"] == (6, "kept") and sources[5, "city"] == (None, None)
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    links = [(i, i + 1) for i in range(1, 300)] + [(1000, 1000 + i) for i in range(1, 200)] + [(5000, 5000), (None, 7)]
+    got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
+    assert got == {i: 1 for i in range(1, 301)} | {1000 + i: 1000 for i in range(200)}
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0

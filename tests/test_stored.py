@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from contactflow.operators import conform, reports, stored
 from contactflow.plans.upsert import upsert_contacts
+from contactflow.functions.render import datetime_text
 from contactflow.sources.report_files import read_report, report_headers_first, write_report
+from contactflow.sources.tables import current_table, replace_table
 
 D = dt.datetime(1980, 5, 1)
 CONTACT = "id bigint, title string, first_name string, last_name string, company_name string, date_of_birth timestamp_ntz, notes string"
@@ -97,13 +99,13 @@ def test_upsert_updates_and_inserts(spark, db):
     contact, address, phone = db
     stg = spark.createDataFrame(
         [
-            (100, "Mr", "ANN", "lee", None, D, None, "2 B St", None, None, None, None, None, None, None, "0211111111", None),
-            (101, "Dr", "New", "Person", "Co", D, "hi", None, None, None, None, None, "095550100", None, None, None, None),
-            (102, "Prof", "Rejected", "Title", None, D, None, None, None, None, None, None, None, None, None, None, None),
+            (100, "Mr", "ANN", "lee", None, D, None, "2 B St", None, None, None, None, None, None, None, "0211111111", None, D),
+            (101, "Dr", "New", "Person", "Co", D, "hi", None, None, None, None, None, "095550100", None, None, None, None, D),
+            (102, "Prof", "Rejected", "Title", None, D, None, None, None, None, None, None, None, None, None, None, None, D),
         ],
         "contact_id bigint, title string, first_name string, last_name string, company_name string, date_of_birth timestamp_ntz, "
         "notes string, street1 string, street2 string, suburb string, city string, post_code string, home_number string, "
-        "fax_number string, work_number string, mobile_number string, other_number string",
+        "fax_number string, work_number string, mobile_number string, other_number string, loaded_at timestamp_ntz",
     )
     out = upsert_contacts(stg, contact, address, phone)
     rows = {r.id: r for r in out.contact.collect() if r.id is not None}
@@ -114,3 +116,48 @@ def test_upsert_updates_and_inserts(spark, db):
     assert out.address.where((F.col("contact_id") == 1) & (F.col("street1") == "2 B St")).count() == 1
     assert out.phone.where((F.col("contact_id") == 1) & (F.col("content") == "0211111111")).count() == 1
     assert out.phone.where(F.col("contact_id") == 4).count() == 1
+
+
+def test_upsert_keeps_every_phone_and_can_be_repeated(spark, db):
+    contact, address, phone = (table.where("id is not null") for table in db)
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    stg = spark.createDataFrame(
+        [
+            (7, "Mr", "Eve", "Fox", "Old Co", D, "1 A St", "021", early),
+            (5, "Mr", "Eve", "Fox", "New Co", D, "2 B St", "022", late),
+            (8, "Ms", "Nodate", None, None, None, None, "023", early),
+        ],
+        "contact_id bigint, title string, first_name string, last_name string, company_name string, "
+        "date_of_birth timestamp_ntz, street1 string, mobile_number string, loaded_at timestamp_ntz",
+    )
+    for name in ("notes", "street2", "suburb", "city", "post_code", "home_number", "fax_number", "work_number", "other_number"):
+        stg = stg.withColumn(name, F.lit(None).cast("string"))
+    first = upsert_contacts(stg, contact, address, phone)
+    eve = first.contact.where("first_name = 'Eve'").collect()
+    assert [(r.company_name, r.action) for r in eve] == [("New Co", "inserted")]
+    assert {r.content for r in first.phone.where(F.col("contact_id") == eve[0].id).collect()} == {"021", "022"}
+    assert {r.street1 for r in first.address.where(F.col("contact_id") == eve[0].id).collect()} == {"1 A St", "2 B St"}
+    again = upsert_contacts(stg, first.contact.drop("action"), first.address, first.phone)
+    assert again.contact.where("action != 'unchanged'").count() == 0
+    assert (again.address.count(), again.phone.count()) == (first.address.count(), first.phone.count())
+
+
+def test_failed_replacement_keeps_the_table(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    first = replace_table(spark.range(10), path)
+    with pytest.raises(Exception):
+        replace_table(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
+    assert current_table(spark, path).count() == 10
+    replace_table(spark.range(3), path)
+    assert current_table(spark, path).count() == 3 and first.count() == 10
+
+
+def test_dates_do_not_depend_on_the_time_zone(spark):
+    # Midnight did not exist on this day in this zone.
+    day = spark.sql("select timestamp_ntz'2018-11-04 00:00:00' as d")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert day.select(datetime_text("d")).first()[0] == "2018-11-04 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

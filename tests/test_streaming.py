@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from contactflow.operators.dedupe import latest_loads
 from contactflow.operators.quality import all_issues
-from contactflow.plans.incremental import merge_deliveries, read_raw, read_staging
+from contactflow.plans.incremental import merge_deliveries, read_issues, read_raw, read_staging
 from contactflow.schemas import RAW_COLUMNS
+from contactflow.sources.batch_tables import write_batch
 from contactflow.sources.landing import ingest_landing
 from contactflow.streaming import jobs as streams
 
@@ -46,9 +47,9 @@ def test_incremental_equals_full_load_with_resent_files(spark, scratch_dir):
     landing = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, content string")
     state = f"{scratch_dir}/state"
     for cutoff in [1, 3, 3, 5]:
-        merge_deliveries(landing.where(F.col("received_at") < F.lit(t + dt.timedelta(days=cutoff))), state, AS_OF, buckets=3)
+        merge_deliveries(landing.where(F.col("received_at") < F.lit(t + dt.timedelta(days=cutoff))), state, AS_OF)
     # The older a.csv delivery shows up again afterwards and must not win.
-    merge_deliveries(landing, state, AS_OF, buckets=3)
+    merge_deliveries(landing, state, AS_OF)
     full_raw, _ = ingest_landing(landing)
     assert _same(read_raw(spark, state).select(*full_raw.columns), full_raw)
     staged = read_staging(spark, state)
@@ -63,24 +64,24 @@ def sf_small(data_dir):
 
 def test_stream_ingest_equals_batch(spark, sf_small, scratch_dir):
     state = f"{scratch_dir}/ingest"
-    streams.ingest_deliveries(spark, (sf_small, "landing_files.parquet"), state, AS_OF, buckets=4)
+    streams.ingest_deliveries(spark, f"{sf_small}/landing_files.parquet", state, AS_OF)
     landing = spark.read.parquet(f"{sf_small}/landing_files.parquet")
     batch_raw, _ = ingest_landing(landing)
-    got = streams.ingested_records(spark, state).select(*batch_raw.columns)
+    got = read_raw(spark, f"{state}/tables").select(*batch_raw.columns)
     assert _same(got, batch_raw)
     # A restart finds nothing new and changes nothing.
-    streams.ingest_deliveries(spark, (sf_small, "landing_files.parquet"), state, AS_OF, buckets=4)
-    assert _same(streams.ingested_records(spark, state).select(*batch_raw.columns), batch_raw)
+    streams.ingest_deliveries(spark, f"{sf_small}/landing_files.parquet", state, AS_OF)
+    assert _same(read_raw(spark, f"{state}/tables").select(*batch_raw.columns), batch_raw)
 
 
 def test_stream_dedupe_and_monitor_equal_batch(spark, sf_small, scratch_dir):
     raw = spark.read.parquet(f"{sf_small}/contact_list.parquet")
-    streams.dedupe_stream(spark, (sf_small, "contact_list.parquet"), f"{scratch_dir}/dedupe", buckets=4)
-    got = spark.read.parquet(f"{scratch_dir}/dedupe/contact_list").where("file_name is not null").drop("bucket")
+    streams.dedupe_stream(spark, f"{sf_small}/contact_list.parquet", f"{scratch_dir}/dedupe")
+    got = streams.read_deduped(spark, f"{scratch_dir}/dedupe")
     assert _same(got.select(*raw.columns), latest_loads(raw))
 
-    streams.monitor_stream(spark, (sf_small, "contact_list.parquet"), f"{scratch_dir}/monitor", buckets=4)
-    got = spark.read.parquet(f"{scratch_dir}/monitor/file_loads").where("file_name is not null").drop("bucket")
+    streams.monitor_stream(spark, f"{sf_small}/contact_list.parquet", f"{scratch_dir}/monitor")
+    got = streams.read_file_loads(spark, f"{scratch_dir}/monitor")
     first = raw.groupBy("file_name").agg(F.min("loaded_at").alias("f"))
     expected = raw.join(first, "file_name").groupBy("file_name").agg(
         F.min("loaded_at").alias("first_loaded_at"),
@@ -95,8 +96,8 @@ def test_stream_issues_equal_batch_checks(spark, sf_small, scratch_dir):
     from contactflow.operators.staging import clean_contacts, cut_to_staging_widths
 
     state = f"{scratch_dir}/issues"
-    streams.ingest_deliveries(spark, (sf_small, "landing_files.parquet"), state, AS_OF, buckets=4)
-    got = streams.read_issues_state(spark, state)
+    streams.ingest_deliveries(spark, f"{sf_small}/landing_files.parquet", state, AS_OF)
+    got = read_issues(spark, f"{state}/tables")
     raw, _ = ingest_landing(spark.read.parquet(f"{sf_small}/landing_files.parquet"))
     stg = cut_to_staging_widths(clean_contacts(raw, AS_OF, keep=["file_name", "line_no"])).withColumn("contact_id", F.lit(0))
     expected = all_issues(stg, extra=["file_name", "line_no"]).select(*got.columns)
@@ -127,11 +128,52 @@ def test_stream_ingest_over_many_batches_and_a_restart(spark, sf_small, scratch_
     for i, row in enumerate(landing.collect()):
         deliver([row], f"part{i}")
     state = f"{scratch_dir}/state"
-    streams.ingest_deliveries(spark, (folder, "*.parquet"), state, AS_OF, buckets=3)
+    streams.ingest_deliveries(spark, folder, state, AS_OF, max_files=7)
     deliver(extra.collect(), "late")
-    streams.ingest_deliveries(spark, (folder, "*.parquet"), state, AS_OF, buckets=3)
+    streams.ingest_deliveries(spark, folder, state, AS_OF, max_files=7)
 
     expected, _ = ingest_landing(landing.unionByName(extra))
-    got = streams.ingested_records(spark, state).select(*expected.columns)
+    got = read_raw(spark, f"{state}/tables").select(*expected.columns)
     assert _same(got, expected)
     assert got.where(F.col("file_name") == first_name).count() == 1
+
+
+def test_monitor_counts_late_rows_first_and_replays_once(spark, scratch_dir):
+    t = dt.datetime(2020, 1, 1)
+    state = f"{scratch_dir}/monitor"
+    late = spark.createDataFrame([("a.csv", t + dt.timedelta(days=3), 2)], "file_name string, loaded_at timestamp_ntz, rows bigint")
+    first = spark.createDataFrame([("a.csv", t, 5)], late.schema)
+    for batch, rows in [(0, late), (1, first), (1, first)]:  # the last one is replayed
+        write_batch(rows, f"{state}/file_loads", batch)
+    assert [tuple(r) for r in streams.read_file_loads(spark, state).collect()] == [("a.csv", t, t + dt.timedelta(days=3), 7, 2)]
+
+
+def test_a_load_stopped_halfway_is_made_good(spark, scratch_dir, monkeypatch):
+    t = dt.datetime(2020, 1, 1)
+    rows = [("a.csv", t, _file(_rec("a1"), _rec("a2"))), ("b.csv", t, _file(_rec("b1")))]
+    landing = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, content string")
+    for stop_at in range(5):
+        state, writes = f"{scratch_dir}/stop{stop_at}", []
+
+        def stopping(df, path, batch):
+            if len(writes) == stop_at:
+                raise RuntimeError("made to stop")
+            writes.append(path)
+            write_batch(df, path, batch)
+
+        merge_deliveries(landing.where("file_name = 'b.csv'"), state, AS_OF)
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr("contactflow.plans.incremental.write_batch", stopping)
+            merge_deliveries(landing, state, AS_OF)
+        assert read_staging(spark, state).count() == 1
+        merge_deliveries(landing, state, AS_OF)
+        assert _same(read_raw(spark, state), ingest_landing(landing)[0].select(*read_raw(spark, state).columns))
+
+
+def test_streams_read_tables_of_several_part_files(spark, sf_small, scratch_dir):
+    from contactflow.jobs import streams as jobs
+
+    for name in ("landing_files", "contact_list"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.streaming_contact_ingest, jobs.streaming_integrity_issues, jobs.streaming_reload_dedupe, jobs.streaming_file_load_monitor):
+        assert _same(job(spark, scratch_dir), job(spark, sf_small))
