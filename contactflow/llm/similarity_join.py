@@ -230,6 +230,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # Families: documents that share a band and have similar sketches.
     firsts = described.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    firsts = firsts.dropDuplicates(["doc_id"])
     banded = firsts.select("doc_id", F.explode("bands").alias("region"))
     regions = (
         banded.groupBy("region")

@@ -207,7 +207,7 @@ def learn_insults(
     others = labelled.where("toxic = 0").mapInArrow(_term_counts(terms), _TERM_COUNTS)
     others = others.groupBy("term").agg(F.sum("docs").alias("others")).toPandas()
     both = often.merge(others, on="term", how="left").fillna({"others": 0})
-    odds = ((both["docs"] + 0.5) / (toxic + 1)) / ((both["others"] + 0.5) / (clean + 1))
+    odds = ((both["docs"] + 0.5) / (toxic + 1)) / ((both["others"] + 2) / (clean + 4))
     both, odds = both[odds >= min_odds], odds[odds >= min_odds]
     weights = np.minimum(1.0, np.log(odds.to_numpy(float)) / np.log(200))
     return HashTable(both["term"].to_numpy(np.int64).view(np.uint64), weights)
