@@ -13,6 +13,16 @@ from pyspark.sql.types import StructType
 from contactflow.llm.sampling import is_held_out
 
 
+#: Rows scored at once, so that what a task holds does not grow with Spark's batches.
+BATCH_ROWS = 1000
+
+
+def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(begin, BATCH_ROWS)
+
+
 def document_texts(batch: pa.RecordBatch) -> pa.Array:
     """The texts of a batch that ``score_documents`` hands out."""
     if "text" in batch.schema.names:
@@ -40,4 +50,4 @@ def score_documents(
     own = F.struct("*").alias("document") if keep_documents else F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long"), is_held_out().alias("held_out"), own)
     kept = [field for field in rows.schema.fields if field.name != "text"]
-    return rows.mapInArrow(score, StructType([*kept, *StructType.fromDDL(columns).fields]))
+    return rows.mapInArrow(lambda batches: score(_small_batches(batches)), StructType([*kept, *StructType.fromDDL(columns).fields]))
