@@ -155,12 +155,14 @@ def fixed_texts(pages: DataFrame) -> DataFrame:
     the frame's).  There are at most as many as one page has texts.
     """
     tokens = pages.mapInArrow(_page_tokens, "host string, page_id long, token long, times long")
+    scratch = Scratch(pages.sparkSession, "page-tokens")
     classes = tokens.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("support"),
         F.bit_xor(F.xxhash64("page_id")).alias("vector"),
         F.min("times").alias("least"),
         F.max("times").alias("most"),
     )
+    classes = scratch.store(classes)
     frame = classes.where(F.col("token") == FRAME_TOKEN).select("host", F.col("support").alias("pages"), F.col("vector").alias("frame"))
     shared = classes.where((F.col("token") != FRAME_TOKEN) & (F.col("support") >= MIN_PAGES) & (F.col("least") == F.col("most")))
     return (

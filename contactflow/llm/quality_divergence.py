@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.textspans import TextChunk, text_chunks, window_hashes
+from contactflow.sources.scratch import Scratch
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -180,7 +181,8 @@ def language_references(docs: DataFrame) -> list[Reference]:
     parts = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")).mapInArrow(
         _reference_parts, "lang string, kind string, key long, value double"
     )
-    summed = parts.groupBy("lang", "kind", "key").agg(F.sum("value").alias("value"))
+    scratch = Scratch(docs.sparkSession, "language-references")
+    summed = scratch.store(parts.groupBy("lang", "kind", "key").agg(F.sum("value").alias("value")))
     words = summed.where("kind = 'words'").select("lang", F.col("value").alias("all_words"))
     frequent = (F.col("kind") != "word") | (F.col("value") >= COMMON_SHARE * F.col("all_words"))
     by_lang: dict[str, dict[str, dict[int, float]]] = defaultdict(lambda: defaultdict(dict))
