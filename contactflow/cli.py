@@ -24,11 +24,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for tables and reports")
     parser.add_argument("--landing-table", action="store_true", help="read <input>/landing_files.parquet instead of CSV files")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="date birth years are judged against (default today)")
+    parser.add_argument("--escape", default=None, help="character that escapes others in the files, if they use one")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("contactflow-refresh").getOrCreate()
     landing = read_table(spark, args.input, "landing_files") if args.landing_table else read_delivered_files(spark, args.input)
-    out = run_refresh(landing, args.output, args.as_of)
+    out = run_refresh(landing, args.output, args.as_of, args.escape)
     counts = {name: getattr(out, name).count() for name in ("staging", "contact", "address", "phone", "quarantine")}
     print(counts)
 

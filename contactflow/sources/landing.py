@@ -6,10 +6,16 @@ outside double quotes; a field enclosed in quotes loses them and has doubled
 quotes turned into one; an unquoted ``\\N`` is NULL and an empty field is
 ``''``.  Parsing is done with regular expressions inside the JVM, one file
 row at a time, so files of any number spread over all executors.
+
+Files written with an escape character, usually a backslash, are read by passing it as
+``escape``: it then takes the special meaning from the character after it, and
+``\\n``, ``\\r``, ``\\t``, ``\\b``, ``\\0`` and ``\\Z`` stand for control characters.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +34,17 @@ QUOTED_SECTION = r'"[^"]*+"'
 FIELD_COUNT = len(RAW_COLUMNS)
 
 
+def _patterns(escape: str | None) -> tuple[str, str, str]:
+    """Patterns of a record, of a field, and of text whose commas split nothing."""
+    if escape is None:
+        return RECORD_PATTERN, FIELD_PATTERN, QUOTED_SECTION
+    mark = re.escape(escape)
+    escaped = rf"{mark}[\s\S]"
+    quoted = rf'"(?:[^"{mark}]++|{escaped})*+"'
+    record = rf'\G((?:[^"\r{mark}]++|{quoted}|{escaped}|\r(?!\n))*+)\r\n'
+    return record, rf',((?:[^,"{mark}]++|{quoted}|{escaped})*+)', rf"{quoted}|{escaped}"
+
+
 def latest_deliveries(landing: DataFrame) -> DataFrame:
     """Keep, per file name, only the delivery with the greatest ``received_at``.
 
@@ -38,20 +55,20 @@ def latest_deliveries(landing: DataFrame) -> DataFrame:
     return landing.join(latest, ["file_name", "received_at"], "left_semi")
 
 
-def field_count(record: Column) -> Column:
+def field_count(record: Column, escape: str | None = None) -> Column:
     """Number of fields in a record: commas outside quotes, plus one."""
-    outside = F.regexp_replace(record, QUOTED_SECTION, "")
+    outside = F.regexp_replace(record, F.lit(_patterns(escape)[2]), F.lit(""))
     return (F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit("")))).cast("int") + 1
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(files: DataFrame, escape: str | None = None) -> DataFrame:
     """One row per record after the header.
 
     Returns ``file_name, received_at, line_no, record, field_count`` where
     ``line_no`` counts records from 1 (the header) and ``record`` is the
     record's text without its CRLF.  A file without CRLF yields nothing.
     """
-    records = F.regexp_extract_all(F.col("content"), F.lit(RECORD_PATTERN), 1)
+    records = F.regexp_extract_all(F.col("content"), F.lit(_patterns(escape)[0]), 1)
     return (
         files.select("file_name", "received_at", F.posexplode(records).alias("pos", "record"))
         .where(F.col("pos") > 0)
@@ -60,7 +77,7 @@ def split_records(files: DataFrame) -> DataFrame:
             "received_at",
             (F.col("pos") + 1).cast("long").alias("line_no"),
             "record",
-            field_count(F.col("record")).alias("field_count"),
+            field_count(F.col("record"), escape).alias("field_count"),
         )
     )
 
@@ -71,14 +88,31 @@ def _decode_field(f: Column) -> Column:
     return F.when(enclosed, inner).when(f == F.lit("\\N"), F.lit(None)).otherwise(f)
 
 
-def parse_fields(records: DataFrame) -> DataFrame:
+def _decode_escaped_field(f: Column, escape: str) -> Column:
+    mark = re.escape(escape)
+    enclosed = f.rlike(rf'\A"(?:[^"{mark}]++|""|{mark}[\s\S])*+"\z')
+    inner = F.when(enclosed, f.substr(F.lit(2), F.length(f) - 2)).otherwise(f)
+    parts = F.regexp_extract_all(inner, F.lit(rf'(""|{mark}[\s\S]|[^"{mark}]++|[\s\S])'), 1)
+
+    def decode(part: Column) -> Column:
+        return (
+            F.when((part == '""') & enclosed, F.lit('"'))
+            .when(part == f"{escape}0", F.lit("\0"))
+            .when(part.startswith(escape) & (F.length(part) == 2), F.translate(part.substr(2, 1), "bnrtZ", "\b\n\r\t\x1a"))
+            .otherwise(part)
+        )
+
+    return F.when(f != f"{escape}N", F.array_join(F.transform(parts, decode), ""))
+
+
+def parse_fields(records: DataFrame, escape: str | None = None) -> DataFrame:
     """Turn records with exactly 16 fields into the 16 raw text columns.
 
     Keeps ``file_name, received_at, line_no``; records with any other field
     count are left to :func:`quarantined_records`.
     """
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1)
-    decoded = F.transform(tokens, _decode_field)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(_patterns(escape)[1]), 1)
+    decoded = F.transform(tokens, lambda f: _decode_escaped_field(f, escape) if escape else _decode_field(f))
     good = records.where(F.col("field_count") == FIELD_COUNT).select(
         "file_name", "received_at", "line_no", decoded.alias("_fields")
     )
@@ -116,7 +150,7 @@ def unread_text(landing: DataFrame) -> DataFrame:
     ).where("unread_chars > 0")
 
 
-def ingest_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_landing(landing: DataFrame, escape: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse the latest delivery of every file: (raw records, quarantined records)."""
-    records = split_records(latest_deliveries(landing))
-    return parse_fields(records), quarantined_records(records)
+    records = split_records(latest_deliveries(landing), escape)
+    return parse_fields(records, escape), quarantined_records(records)

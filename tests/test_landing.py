@@ -43,6 +43,31 @@ def test_quotes_commas_and_line_breaks(spark):
     assert r.line_no == 2
 
 
+def test_escape_character(spark):
+    cases = {
+        r'"say \"hi\", twice"': 'say "hi", twice',
+        r'"both "" and \""': 'both " and "',
+        r"one\, two": "one, two",
+        r'"C:\\temp\new"': "C:\\temp\new",
+        r"tab\tend\q\0": "tab\tendq\0",
+        r"\N": None,
+        r'"\N"': "N",
+        r"\"open": '"open',
+        'a""b': 'a""b',
+        "": "",
+        '""': "",
+        '"ends\\\\"': "ends\\",
+        'split\\\r\nhere': "split\r\nhere",
+        "ß😀\\😀": "ß😀😀",
+        "NULL": "NULL",
+        '"x\r\ny"': "x\r\ny",
+    }
+    df = landing(spark, [("f.csv", T0, f"{HEADER}\r\n{fields(*cases)}\r\n{fields(*['z'] * 15)}\r\n")])
+    raw, bad = ingest_landing(df, escape="\\")
+    assert list(raw.first()[: len(cases)]) == list(cases.values())
+    assert [(r.line_no, r.field_count) for r in bad.collect()] == [(3, 15)]
+
+
 def test_field_counts_and_quarantine(spark):
     good = fields(*["x"] * 16)
     short = fields(*["x"] * 15)
