@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.jobs.common import REPORT_DATE, raw_contacts
-from contactflow.operators.dedupe import exact_copies, latest_loads
+from contactflow.operators.dedupe import exact_copies, latest_loads, record_versions
 from contactflow.plans.refresh import run_refresh
+from contactflow.plans.trace import trace_records
 from contactflow.schemas import RAW_COLUMNS
 from contactflow.session import job_dir
 from contactflow.sources import landing as landing_src
@@ -80,6 +81,21 @@ def file_reload_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(latest, f"{job_dir(spark, 'file_reload_dedupe')}/contact_list", ["file_name", "line_no"])
 
 
+def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every raw record and when it was valid, stored as the history table."""
+    versions = record_versions(raw_contacts(spark, tables_dir))
+    return replace_table(versions, f"{job_dir(spark, 'contact_history')}/history", ["file_name", "line_no", "valid_from"])
+
+
+def delivered_record_trace(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """What became of every delivered record: superseded, malformed, rejected or exported.
+
+    Exported records come with their line of the contact export and the number of
+    records that share it.
+    """
+    return trace_records(read_table(spark, tables_dir, "landing_files"), as_of)
+
+
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records loaded more than once byte for byte."""
     return exact_copies(raw_contacts(spark, tables_dir))
@@ -102,6 +118,15 @@ FILE_RELOAD_DEDUPE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at DESC) AS rn FROM contact_list
 ) WHERE rn = 1"""
+CONTACT_HISTORY_SQL = f"""
+WITH loads AS (SELECT DISTINCT * FROM contact_list), marked AS (
+  SELECT *, row_number() OVER w = 1
+    OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in RAW_COLUMNS)} AS starts
+  FROM loads WINDOW w AS (PARTITION BY file_name, line_no ORDER BY loaded_at)
+)
+SELECT {", ".join(RAW_COLUMNS)}, file_name, line_no, loaded_at AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY file_name, line_no ORDER BY loaded_at) AS valid_to
+FROM marked WHERE starts"""
 EXACT_DUPLICATE_RECORDS_SQL = f"""
 SELECT file_name, line_no, loaded_at, count(*) AS copies FROM contact_list
 GROUP BY {", ".join(RAW_COLUMNS + ["file_name", "line_no", "loaded_at"])} HAVING count(*) > 1"""

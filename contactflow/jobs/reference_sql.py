@@ -90,6 +90,26 @@ def special(notes: str) -> str:
     return f"coalesce(regexp_matches({notes}, '[^ -~]'), false)"
 
 
+# Staging text columns as cleaned, before they are cut to their widths.
+CLEANED_TEXT = {
+    "title": title("title"),
+    "first_name": proper("first_name"),
+    "last_name": proper("last_name"),
+    "company_name": company("business"),
+    "notes": "notes",
+    "street1": proper("address_line1"),
+    "street2": proper("address_line2"),
+    "suburb": proper("suburb"),
+    "city": proper("city"),
+    "post_code": "post_code",
+    "home_number": phone("home_number"),
+    "fax_number": phone("fax_number"),
+    "work_number": phone("work_number"),
+    "mobile_number": phone("mobile_number"),
+    "other_number": phone("other_number"),
+}
+
+
 def staging(source: str = "contact_list", keep: tuple[str, ...] = ()) -> str:
     """SELECT producing staging (ids in load order) from the raw table."""
     extra = "".join(f", {k}" for k in keep)

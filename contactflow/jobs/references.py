@@ -19,6 +19,7 @@ REFERENCE_SQL = {
     "phone_owner_name": cleansing.PHONE_OWNER_NAMES_SQL,
     "surrogate_keys": staging_jobs.SURROGATE_KEYS_SQL,
     "stage_contacts": staging_jobs.STAGE_CONTACTS_SQL,
+    "strict_stage_load": staging_jobs.STRICT_STAGE_LOAD_SQL,
     "contact_table": staging_jobs.CONTACT_TABLE_SQL,
     "address_table": staging_jobs.ADDRESS_TABLE_SQL,
     "phone_table": staging_jobs.PHONE_TABLE_SQL,
@@ -43,6 +44,7 @@ REFERENCE_SQL = {
     "shared_phone_numbers": stored.SHARED_PHONE_NUMBERS_SQL,
     "phone_table_renormalize": stored.PHONE_TABLE_RENORMALIZE_SQL,
     "stored_phone_formats": stored.STORED_PHONE_FORMATS_SQL,
+    "stored_contact_merge": stored.STORED_CONTACT_MERGE_SQL,
     "export_changes": stored.EXPORT_CHANGES_SQL,
     "sql_cleansing_functions": stored.SQL_CLEANSING_FUNCTIONS_SQL,
     "report_views": stored.REPORT_VIEWS_SQL,
@@ -57,5 +59,6 @@ REFERENCE_SQL = {
     "file_quality_scorecard": profiling.FILE_QUALITY_SCORECARD_SQL,
     "unfinished_deliveries": loads.UNFINISHED_DELIVERIES_SQL,
     "file_reload_dedupe": loads.FILE_RELOAD_DEDUPE_SQL,
+    "contact_history": loads.CONTACT_HISTORY_SQL,
     "exact_duplicate_records": loads.EXACT_DUPLICATE_RECORDS_SQL,
 }

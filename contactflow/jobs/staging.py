@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contactflow.jobs import reference_sql as ref
 from contactflow.jobs.common import REPORT_DATE, cleaned, raw_contacts, staged
 from contactflow.operators import quality, reports, tables
 from contactflow.operators.keys import assign_dense_ids
+from contactflow.operators.staging import LOAD_ORDER, clean_contacts, too_wide_or_unreadable
 from contactflow.operators.staging import stage_contacts as stage_rules
-from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
+from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER, STAGING_WIDTHS
 from contactflow.session import job_dir
 from contactflow.sources.report_files import write_report
 from contactflow.sources.tables import replace_table
 
+logger = logging.getLogger(__name__)
+
 NAMES = ["first_name", "last_name", "company_name"]
 PHONES = ["home_number", "fax_number", "work_number", "mobile_number", "other_number"]
 
@@ -41,6 +46,28 @@ def stage_contacts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT
     return write_staging(spark, tables_dir, job_dir(spark, "stage_contacts"), as_of)
 
 
+def strict_stage_load(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Stage the raw table only if no value would be cut and every birth date can be read.
+
+    Returns what has to be corrected, one row per record and column.  If there is anything,
+    the earlier staging table stays current and the load is logged as failed; the list is
+    stored next to it.
+    """
+    out = job_dir(spark, "strict_stage_load")
+    # One character more than fits shows that notes are too long; the rest need not move.
+    raw = raw_contacts(spark, tables_dir).withColumn("notes", F.substring("notes", 1, STAGING_WIDTHS["notes"] + 1))
+    numbered = assign_dense_ids(raw, LOAD_ORDER, "contact_id")
+    faults = too_wide_or_unreadable(numbered, as_of, keep=["contact_id", "file_name", "line_no"], allow_cut=())
+    refused = replace_table(faults.drop("value"), f"{out}/refused").select(
+        "contact_id", "file_name", "line_no", "column_name", "rule"
+    )
+    if refused.isEmpty():
+        replace_table(clean_contacts(numbered, as_of, keep=["contact_id"]), f"{out}/staging")
+    else:
+        logger.error("Load failed: %d values are too wide or unreadable, see %s/refused", refused.count(), out)
+    return refused
+
+
 def build_tables(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Replace the contact, address and phone tables built from stored staging."""
     return {
@@ -146,6 +173,14 @@ SURROGATE_KEYS_SQL = (
     "FROM contact_list"
 )
 STAGE_CONTACTS_SQL = ref.staging()
+STRICT_STAGE_LOAD_SQL = f"""
+WITH raw AS (SELECT row_number() OVER (ORDER BY file_name, line_no, loaded_at) AS contact_id, * FROM contact_list)
+SELECT contact_id, file_name, line_no, 'date_of_birth' AS column_name, 'date' AS rule FROM raw
+WHERE trim(date_of_birth, ' ') <> '' AND {ref.parse('date_of_birth')} IS NULL
+UNION ALL """ + " UNION ALL ".join(
+    f"SELECT contact_id, file_name, line_no, '{c}', 'width' FROM raw WHERE length({value}) > {STAGING_WIDTHS[c]}"
+    for c, value in ref.CLEANED_TEXT.items()
+)
 CONTACT_TABLE_SQL = f"""{_STG}
 SELECT contact_id AS id, title, first_name, last_name, company_name, date_of_birth, substring(notes, 1, 255) AS notes
 FROM stg WHERE {ref.accepted('title')}"""

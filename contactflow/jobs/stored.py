@@ -15,8 +15,8 @@ from contactflow.operators import reports, stored, tables
 from contactflow.plans.upsert import upsert_contacts
 from contactflow.schemas import CONTACT_LINE_HEADER, EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.session import job_dir
-from contactflow.sources.report_files import read_report, write_report
-from contactflow.sources.tables import read_table, replace_table
+from contactflow.sources.report_files import line_fields, read_report, unescape_line, write_report
+from contactflow.sources.tables import read_table, replace_table, replace_tables
 
 
 def _db(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -153,6 +153,43 @@ def report_file_export(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     )
 
 
+def export_readback_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored contacts whose line in the written export does not read back as their 16 values.
+
+    One row per contact and address, with the number of fields read from its line.  The
+    export writes quotes inside values as they are and leaves missing notes out, so such
+    lines can come back with other values or another number of fields.
+    """
+    out = job_dir(spark, "export_readback_check")
+    values = F.array(*[F.coalesce(c, F.lit("")) for c in reports.export_fields()])
+    rows = reports.export_rows(*_db(spark, tables_dir)).select(
+        F.col("id").alias("contact_id"), "address_id", values.alias("exported"), reports.export_line_column().alias("rpt_fld")
+    )
+    rows = replace_table(rows, f"{out}/exported")
+    path = f"{out}/Updated_Contact_List"
+    write_report(rows.select("rpt_fld").distinct(), EXPORT_HEADER, path)
+
+    line = read_report(spark, path, EXPORT_HEADER).select(unescape_line(F.col("line")).alias("rpt_fld"))
+    fields, left_open = line_fields(F.col("rpt_fld"))
+    read = line.select("rpt_fld", fields.alias("fields"), left_open.alias("left_open"))
+    differs = F.col("left_open") | ~F.col("fields").eqNullSafe(F.col("exported"))
+    return (
+        rows.join(read, "rpt_fld", "left")
+        .where(F.coalesce(differs, F.lit(True)))
+        .select("contact_id", "address_id", F.coalesce(F.size("fields"), F.lit(0)).alias("fields_read"))
+    )
+
+
+def stored_contact_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge contacts stored several times and rewrite the three tables; returns what changed.
+
+    The merged tables replace the earlier ones together, or not at all if the run fails.
+    """
+    merged, changes = stored.merge_repeated_contacts(*_db(spark, tables_dir))
+    replace_tables(merged, f"{job_dir(spark, 'stored_contact_merge')}/tables")
+    return changes
+
+
 def export_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Lines a refresh from the raw contact table would add to or remove from
     the export of the stored database.
@@ -248,6 +285,26 @@ SELECT type, count(*) AS rows,
   count_if(content IS NOT NULL AND {ref.phone('content')} IS DISTINCT FROM content) AS not_normalized,
   count_if(content IS NULL) AS null_content
 FROM db_phone GROUP BY type"""
+STORED_CONTACT_MERGE_SQL = """
+WITH known AS (
+  SELECT id, min(id) OVER (PARTITION BY title, first_name, last_name, company_name, date_of_birth, notes) AS first_id
+  FROM db_contact WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> '' AND date_of_birth IS NOT NULL
+), moves AS (SELECT id AS old, min(first_id) AS new FROM known WHERE id > first_id GROUP BY id),
+address AS (
+  SELECT a.* REPLACE (coalesce(new, contact_id) AS contact_id), new IS NOT NULL AS moved
+  FROM db_address a LEFT JOIN moves ON contact_id = old
+), phone AS (
+  SELECT p.* REPLACE (coalesce(new, contact_id) AS contact_id), new IS NOT NULL AS moved
+  FROM db_phone p LEFT JOIN moves ON contact_id = old
+), marked AS (
+  SELECT 'address' AS table_name, id, contact_id, moved,
+    id > min(id) OVER (PARTITION BY contact_id, street1, street2, suburb, city, post_code) AS removed FROM address
+  UNION ALL
+  SELECT 'phone', id, contact_id, moved, id > min(id) OVER (PARTITION BY contact_id, name, content, type) FROM phone
+)
+SELECT 'contact' AS table_name, id, 'removed' AS action, first_id AS contact_id FROM known WHERE id > first_id
+UNION ALL
+SELECT table_name, id, CASE WHEN removed THEN 'removed' ELSE 'moved' END, contact_id FROM marked WHERE removed OR moved"""
 SQL_CLEANSING_FUNCTIONS_SQL = f"SELECT id, {ref.proper('name')} AS name_cased, {ref.phone('content')} AS content_normalized FROM db_phone"
 REPORT_VIEWS_SQL = f"""
 WITH stg AS ({ref.staging()})

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.schemas import RAW_COLUMNS
+
 RECORD_KEY = ["file_name", "line_no"]
 
 
@@ -29,3 +31,21 @@ def exact_copies(raw: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "loaded_at", "copies")
     )
 
+
+
+def record_versions(raw: DataFrame) -> DataFrame:
+    """The versions each (file_name, line_no) went through, with the time each was valid.
+
+    A load that changes any of the 16 fields, compared exactly, starts a version at its
+    ``loaded_at``; one that repeats them continues it, so copies of a load need no removal.
+    ``valid_to`` is when the next version starts, NULL for the current one.
+    """
+    loads = Window.partitionBy(*RECORD_KEY).orderBy("loaded_at")
+    fields = F.struct(*RAW_COLUMNS)
+    starts = raw.withColumn("_before", F.lag(fields).over(loads)).where(~fields.eqNullSafe(F.col("_before")))
+    return starts.select(
+        *RAW_COLUMNS,
+        *RECORD_KEY,
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(loads).alias("valid_to"),
+    )

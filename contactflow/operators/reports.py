@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions.render import datetime_text, quoted_line
@@ -11,11 +11,32 @@ from contactflow.schemas import (
     CONTACT_LINE_HEADER,
     EXPORT_HEADER,
     INTEGRITY_HEADER,
+    PHONE_TYPES,
 )
 
 # Pivoted phone columns, in export order, with the phone type each holds.
 PIVOT_COLUMNS = [("home", "Home"), ("fax", "Fax"), ("work", "Work"), ("mobile", "Mobile"), ("other", "Other")]
 
+# Columns of the joined contact, address and phone rows, in export order.
+EXPORT_COLUMNS = [
+    "company_name",
+    "title",
+    "first_name",
+    "last_name",
+    "date_of_birth",
+    "street1",
+    "street2",
+    "suburb",
+    "city",
+    "post_code",
+    "home",
+    "fax",
+    "work",
+    "mobile",
+    "other",
+    "notes",
+]
+
 
 def phone_pivot(phone: DataFrame) -> DataFrame:
     """One row per contact id with the greatest number of each phone type.
@@ -64,28 +85,23 @@ def export_rows(contact: DataFrame, address: DataFrame, phone: DataFrame) -> Dat
     return joined
 
 
-def export_line_column():
-    return quoted_line(
-        [
-            "company_name",
-            "title",
-            "first_name",
-            "last_name",
-            datetime_text("date_of_birth"),
-            "street1",
-            "street2",
-            "suburb",
-            "city",
-            "post_code",
-            "home",
-            "fax",
-            "work",
-            "mobile",
-            "other",
-            "notes",
-        ],
-        last_unguarded=True,
-    )
+def export_fields() -> list[Column]:
+    """The 16 exported values of :func:`export_rows`, in file order."""
+    return [datetime_text(c) if c == "date_of_birth" else F.col(c) for c in EXPORT_COLUMNS]
+
+
+def export_line_column() -> Column:
+    return quoted_line(export_fields(), last_unguarded=True)
+
+
+def staged_export_line() -> Column:
+    """The export line of a staged record, without going through the tables it is split into.
+
+    A blank phone number gets no phone row, so it reads as missing.
+    """
+    staged = {name: F.col(column) for (name, kind) in PIVOT_COLUMNS for t, column in PHONE_TYPES if t == kind}
+    staged["date_of_birth"] = datetime_text("date_of_birth")
+    return quoted_line([staged.get(c, F.col(c)) for c in EXPORT_COLUMNS], last_unguarded=True)
 
 
 def contact_export_lines(contact: DataFrame, address: DataFrame, phone: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions import (
@@ -71,20 +71,27 @@ def cut_to_staging_widths(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def too_wide_or_unreadable(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def too_wide_or_unreadable(
+    raw: DataFrame, as_of: dt.date | None = None, keep: list[str] | None = None, allow_cut: tuple[str, ...] = ("notes",)
+) -> DataFrame:
     """Values staging would change silently: cut to a width, or lost as an unreadable date.
 
-    One row per record and field: the lineage columns of ``raw``, ``field`` and ``value``.
+    One row per record and field: the ``keep`` columns of ``raw`` (by default where it was
+    loaded from), ``column_name``, ``rule`` (``width`` or ``date``) and ``value``.  Columns
+    in ``allow_cut`` may be cut; by default notes are, as they are shortened by design.
     """
-    lineage = [c for c in LOAD_ORDER if c in raw.columns]
-    cleaned = clean_contacts(raw.withColumn("_birth_text", F.col("date_of_birth")), as_of, keep=[*lineage, "_birth_text"])
+    keep = keep or [c for c in LOAD_ORDER if c in raw.columns]
+    cleaned = clean_contacts(raw.withColumn("_birth_text", F.col("date_of_birth")), as_of, keep=[*keep, "_birth_text"])
+
+    def fault(name: str, rule: str, value: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), F.col(value).alias("value"))
+
     unreadable = F.col("date_of_birth").isNull() & (F.trim("_birth_text") != "")
-    faults = [F.when(unreadable, F.struct(F.lit("date_of_birth").alias("field"), F.col("_birth_text").alias("value")))]
+    faults = [F.when(unreadable, fault("date_of_birth", "date", "_birth_text"))]
     for name, width in STAGING_WIDTHS.items():
-        fault = F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))
-        # Notes are cut by design, not by width.
-        faults += [] if name == "notes" else [F.when(F.length(name) > width, fault)]
-    return cleaned.select(*lineage, F.inline(F.array_compact(F.array(*faults))))
+        if name not in allow_cut:
+            faults.append(F.when(F.length(name) > width, fault(name, "width", name)))
+    return cleaned.select(*keep, F.inline(F.array_compact(F.array(*faults))))
 
 
 def stage_contacts(

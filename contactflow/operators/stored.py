@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions import phone_normalize
 from contactflow.schemas import PHONE_TYPE_NAMES
+from contactflow.sources.scratch import Scratch
 
 CONTACT_VALUE_COLUMNS = ["title", "first_name", "last_name", "company_name", "date_of_birth", "notes"]
 
@@ -26,6 +27,58 @@ def duplicate_contacts(contact: DataFrame) -> DataFrame:
     )
 
 
+def _mark_repeats(rows: DataFrame, scratch: Scratch, comparable: Column | None = None) -> DataFrame:
+    """``rows`` with ``first_id``, the smallest id among those equal in every other column.
+
+    Rows that are not ``comparable`` are equal to none.  NULL equals NULL.
+    """
+    values = [c for c in rows.columns if c not in ("id", "moved")]
+    chosen = rows if comparable is None else rows.where(comparable)
+    groups = chosen.groupBy(*[F.col(c).alias(f"_{c}") for c in values]).agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_copies")
+    )
+    # Stored before it is joined back, so a group with very many copies can be split.
+    repeated = scratch.store(groups.where("_copies > 1").drop("_copies"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values]
+    return rows.join(repeated, same, "left").select(*rows.columns, F.coalesce("first_id", "id").alias("first_id"))
+
+
+def merge_repeated_contacts(
+    contact: DataFrame, address: DataFrame, phone: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merge contacts stored several times: (the three merged tables, what changed).
+
+    Contacts are one if they are equal in every column but the id and have a first name,
+    a last name and a birth date; the smallest id stays.  Addresses and phones move to it,
+    and of those then equal in all but their id the smallest id stays.  Changes are
+    ``table_name``, ``id``, ``action`` (``removed`` or ``moved``) and ``contact_id``, the
+    contact that stays or that the row now points at.
+    """
+    scratch = Scratch(contact.sparkSession, "merge")
+    known = (F.trim("first_name") != "") & (F.trim("last_name") != "") & F.col("date_of_birth").isNotNull()
+    contacts = scratch.store(_mark_repeats(contact, scratch, known))
+    repeats = contacts.where("id > first_id")
+    moves = scratch.store(repeats.groupBy(F.col("id").alias("_old")).agg(F.min("first_id").alias("_new")))
+    merged = {"contact": contacts.where("id IS NULL OR id = first_id").drop("first_id")}
+    changes = repeats.select(
+        F.lit("contact").alias("table_name"), "id", F.lit("removed").alias("action"), F.col("first_id").alias("contact_id")
+    )
+    for name, rows in (("address", address), ("phone", phone)):
+        moved = rows.join(moves, F.col("contact_id") == F.col("_old"), "left").select(
+            *[F.coalesce("_new", "contact_id").alias(c) if c == "contact_id" else F.col(c) for c in rows.columns],
+            F.col("_new").isNotNull().alias("moved"),
+        )
+        marked = scratch.store(_mark_repeats(scratch.store(moved), scratch))
+        removed = F.col("id") > F.col("first_id")
+        merged[name] = marked.where("id IS NULL OR id = first_id").select(*rows.columns)
+        changes = changes.unionByName(
+            marked.where(removed | F.col("moved")).select(
+                F.lit(name).alias("table_name"), "id", F.when(removed, "removed").otherwise("moved").alias("action"), "contact_id"
+            )
+        )
+    return merged, changes
+
+
 def phone_type_conflicts(phone: DataFrame) -> DataFrame:
     """Contact and type pairs holding several different numbers; ``kept`` is the one exported."""
     return (

@@ -16,6 +16,39 @@ def escape_line(c: Column) -> Column:
     return F.replace(out, F.lit("\u0000"), F.lit("\\0"))
 
 
+def unescape_line(c: Column) -> Column:
+    """The text that :func:`escape_line` wrote."""
+
+    def restore(part: Column) -> Column:
+        out = F.replace(part, F.lit("\\t"), F.lit("\t"))
+        out = F.replace(out, F.lit("\\n"), F.lit("\n"))
+        return F.replace(out, F.lit("\\0"), F.lit("\u0000"))
+
+    # Doubled backslashes first: what stands between them holds only single ones.
+    return F.array_join(F.transform(F.split(c, r"\\\\"), restore), "\\")
+
+
+# The inside of an enclosed field: a doubled quote is one quote, and a quote that neither
+# a comma nor the end of the line follows is text.
+_ENCLOSED = r'"(?:[^"]++|""|"(?!,|\z))*+'
+_FIELD = rf',({_ENCLOSED}"|{_ENCLOSED}\z|[^,]*+)'
+
+
+def line_fields(line: Column) -> tuple[Column, Column]:
+    """Field values of a report line, escapes undone, and whether it leaves a field open."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    closed = rf'\A{_ENCLOSED}"\z'
+
+    def value(field: Column) -> Column:
+        inner = F.when(field.rlike(closed), F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(
+            F.substring(field, F.lit(2), F.length(field))
+        )
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    last = F.element_at(found, -1)
+    return F.transform(found, value), last.startswith('"') & ~last.rlike(closed)
+
+
 def write_report(
     lines: DataFrame,
     header: str,

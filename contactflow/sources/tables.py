@@ -13,6 +13,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _new_version(path: str) -> str:
+    return f"{path}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+
+
 def replace_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
     """Make ``df`` the current version of the table at ``path`` and return the stored rows.
 
@@ -24,17 +28,35 @@ def replace_table(df: DataFrame, path: str, sort_within: list[str] | None = None
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    version = f"{path}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+    version = _new_version(path)
     df.write.parquet(version)
     return df.sparkSession.read.parquet(version)
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of a table written by ``replace_table``."""
+def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Replace several tables at once and return the stored rows of each.
+
+    They form one version that counts only when all of them are written, so readers never
+    see one table's new rows next to another's old ones.
+    """
+    version = _new_version(path)
+    for name, df in tables.items():
+        df.write.parquet(f"{version}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+    return {name: spark.read.parquet(f"{version}/{name}") for name in tables}
+
+
+def current_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """The latest complete version of a table written by ``replace_table``.
+
+    With ``name``, that one of the tables written together by ``replace_tables``.
+    """
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
     done = [str(p) for p in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
     if not done:
         raise FileNotFoundError(f"No complete version of a table at {path}")
-    return spark.read.parquet(max(done))
+    return spark.read.parquet(max(done) if name is None else f"{max(done)}/{name}")
