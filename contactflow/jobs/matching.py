@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from contactflow.jobs.common import REPORT_DATE, cleaned, raw_contacts, staged
 from contactflow.operators import matching
 from contactflow.operators.dedupe import latest_loads
-from contactflow.operators.pairs import pair_features, record_keys, score_pairs, train_pair_model
+from contactflow.operators.pairs import candidate_pairs, pair_features, record_keys, score_pairs, train_pair_model
 from contactflow.session import job_dir
+from contactflow.sources.scratch import Scratch
 from contactflow.sources.tables import read_table, replace_table
 
-# Decisions whose id is a multiple of this are held out from training.
-HOLDOUT_MODULUS = 5
+# Decisions held out from training.
+HELD_OUT = "decision_id % 5 = 0"
 
 
 def duplicate_contact_groups(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -47,6 +48,15 @@ def near_duplicate_names(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return matching.one_edit_pairs(cleaned(spark, tables_dir, as_of).select("last_name"), "last_name")
 
 
+def _reviewed_records(spark: SparkSession, tables_dir: str, decisions: DataFrame) -> DataFrame:
+    """Loads of the raw records that stewards' decisions name."""
+    sides = [
+        decisions.select(F.col(f"{side}_file").alias("file_name"), F.col(f"{side}_line").alias("line_no"))
+        for side in ("left", "right")
+    ]
+    named = sides[0].union(sides[1]).distinct()
+    return raw_contacts(spark, tables_dir).join(named, ["file_name", "line_no"], "left_semi")
+
 
 def duplicate_pair_classifier(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Score held-out reviewed pairs with a model trained on the other verdicts.
@@ -55,11 +65,23 @@ def duplicate_pair_classifier(spark: SparkSession, tables_dir: str, as_of: dt.da
     The trained model is stored for scoring new pairs.
     """
     decisions = read_table(spark, tables_dir, "review_decisions")
-    named = [decisions.select(F.col(f"{side}_file").alias("file_name"), F.col(f"{side}_line").alias("line_no")) for side in ("left", "right")]
-    reviewed = raw_contacts(spark, tables_dir).join(named[0].union(named[1]).distinct(), ["file_name", "line_no"], "left_semi")
-    records = record_keys(latest_loads(reviewed), as_of)
+    records = record_keys(latest_loads(_reviewed_records(spark, tables_dir, decisions)), as_of)
     features = pair_features(decisions, records)
-    held_out = F.col("decision_id") % HOLDOUT_MODULUS == 0
-    model = train_pair_model(features.where(~held_out))
+    model = train_pair_model(features.where(f"NOT ({HELD_OUT})"))
     model.write().overwrite().save(f"{job_dir(spark, 'duplicate_pair_classifier')}/model")
-    return score_pairs(model, features.where(held_out)).select("decision_id", "p_same")
+    return score_pairs(model, features.where(HELD_OUT)).select("decision_id", "p_same")
+
+
+def duplicate_candidate_search(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Pairs of records anywhere in the contact list that probably describe one person.
+
+    Pairs that agree on a person's name with a birth date, city or mobile number are scored
+    by a model that learned from stewards' verdicts; those likelier than not are returned.
+    """
+    scratch = Scratch(spark, "candidates")
+    decisions = read_table(spark, tables_dir, "review_decisions")
+    records = scratch.store(record_keys(latest_loads(raw_contacts(spark, tables_dir)), as_of))
+    model = train_pair_model(pair_features(decisions.where(f"NOT ({HELD_OUT})"), records))
+    pairs = scratch.store(candidate_pairs(records))
+    scored = score_pairs(model, pair_features(pairs, records))
+    return scored.where("p_same > 0.5").select(*pairs.columns, "p_same")

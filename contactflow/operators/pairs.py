@@ -9,6 +9,8 @@ from stewards' verdicts and scores new pairs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -73,6 +75,35 @@ def record_keys(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     )
 
 
+# Two records are worth scoring if they agree on all fields of one of these.
+CANDIDATE_KEYS = [("first", "last", "dob"), ("first", "last", "city"), ("first", "mobile"), ("last", "mobile")]
+
+
+def candidate_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs of different records that agree on one of ``CANDIDATE_KEYS``, each pair once.
+
+    ``keys`` comes from :func:`record_keys`, best read from a stored table so that a key
+    with very many records can be split.  Every key names a person rather than a company
+    or a shared number, so its records are mostly pairs to report.  A pair that agrees on
+    several keys is formed under the first one only.
+    """
+    hashes = [
+        F.when(reduce(and_, [F.col(c).isNotNull() for c in parts]), F.xxhash64(*parts)) for parts in CANDIDATE_KEYS
+    ]
+    keyed = keys.select(F.struct("file_name", "line_no").alias("record"), F.array(*hashes).alias("all"))
+    keyed = keyed.select("record", "all", F.posexplode("all").alias("kind", "key")).where("key IS NOT NULL")
+    left, right = keyed.alias("l"), keyed.alias("r")
+    agree = F.zip_with("l.all", "r.all", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    first_shared = F.array_position(agree, True) == F.col("l.kind") + 1
+    same_key = (F.col("l.kind") == F.col("r.kind")) & (F.col("l.key") == F.col("r.key"))
+    return left.join(right, same_key & (F.col("l.record") < F.col("r.record")) & first_shared).select(
+        F.col("l.record.file_name").alias("left_file"),
+        F.col("l.record.line_no").alias("left_line"),
+        F.col("r.record.file_name").alias("right_file"),
+        F.col("r.record.line_no").alias("right_line"),
+    )
+
+
 def _same(a: str, b: str) -> Column:
     return F.coalesce((F.col(a) == F.col(b)).cast("double"), F.lit(0.0))
 

@@ -4,9 +4,13 @@ Names and numbers are made up for the test.
 """
 
 import datetime as dt
+import os
 
+from contactflow.jobs.matching import duplicate_candidate_search
 from contactflow.operators.components import connected_components
 from contactflow.operators.matching import duplicate_groups, one_edit_pairs
+from contactflow.operators.pairs import CANDIDATE_KEYS, candidate_pairs
+from contactflow.sources.tables import read_table
 
 
 def _brute_groups(rows):
@@ -115,3 +119,39 @@ def test_components_of_a_long_chain_and_a_star(spark):
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert got == {i: 1 for i in range(1, 301)} | {1000 + i: 1000 for i in range(200)}
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
+def test_candidate_pairs_match_brute_force(spark):
+    names = ["file_name", "line_no", "first", "last", "dob", "city", "mobile"]
+    rows = [
+        ("a.csv", 2, "ann", "lee", "1980", "elzo", "021"),
+        ("a.csv", 10, "ann", "lee", "1980", "elzo", "021"),  # agrees on every key
+        ("b.csv", 2, "ann", "lee", None, "elzo", None),
+        ("b.csv", 3, "ann", "wu", None, None, "021"),
+        ("b.csv", 4, None, None, None, "elzo", "021"),
+        ("c.csv", 2, "bo", "lee", "1980", "elzo", "021"),
+        ("c.csv", 3, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, first string, last string, dob string, city string, mobile string")
+    records = [dict(zip(names, r)) for r in rows]
+    expected = sorted(
+        (a["file_name"], a["line_no"], b["file_name"], b["line_no"])
+        for a in records
+        for b in records
+        if (a["file_name"], a["line_no"]) < (b["file_name"], b["line_no"])
+        and any(all(a[c] is not None and a[c] == b[c] for c in key) for key in CANDIDATE_KEYS)
+    )
+    assert sorted(tuple(r) for r in candidate_pairs(df).collect()) == expected
+
+
+def test_candidate_search_finds_reviewed_duplicates(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    found = duplicate_candidate_search(spark, folder).collect()
+    pairs = {frozenset([(r.left_file, r.left_line), (r.right_file, r.right_line)]) for r in found}
+    assert len(pairs) == len(found) and all(0.5 < r.p_same <= 1 for r in found)
+    seen = {True: [], False: []}
+    for d in read_table(spark, folder, "review_decisions").where("decision_id % 5 = 0").collect():
+        pair = frozenset([(d.left_file, d.left_line), (d.right_file, d.right_line)])
+        seen[d.same_contact].append(pair in pairs)
+    assert sum(seen[True]) >= 0.75 * len(seen[True])
+    assert sum(seen[False]) <= 0.15 * len(seen[False])
