@@ -21,9 +21,6 @@ from contactflow.sources.tables import read_table
 #: Documents nearer than this to no language are not text in any of them.
 MIN_LANGUAGE_SCORE = 0.05
 
-#: Above this, a document is more likely toxic than not.
-MAX_TOXICITY = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language of the corpus."""
@@ -32,9 +29,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are probably toxic."""
+    """Drop documents that are predicted to be toxic."""
     scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"), keep_documents=True)
-    return scored.where(F.col("score") <= MAX_TOXICITY).select("document.*")
+    return scored.where(F.col("predicted") == 0).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

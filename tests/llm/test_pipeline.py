@@ -1,6 +1,7 @@
 """The corpus pipeline on an invented corpus."""
 
 import corpus_pipeline
+from contactflow.llm.toxicity_grammar import score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -27,6 +28,18 @@ def test_stages_take_effect(spark, scratch_dir):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(rows)
 
 
+def test_every_document_predicted_toxic_is_dropped(spark, scratch_dir):
+    # "zorgnak" stands for an insult; two in five of the texts that have it are labelled toxic.
+    texts = [prose("en", 60, i) + " zorgnak" * (i % 10 == 0) for i in range(800)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 50 in (0, 10))) for i in range(800)], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    scored = score_toxicity(docs, labels).collect()
+    assert any(r.predicted and r.score <= 0.5 for r in scored)
+    kept = corpus_pipeline.drop_toxic(spark, docs, scratch_dir)
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in scored if not r.predicted}
+
+
 def test_an_empty_corpus_stays_empty(spark, scratch_dir):
     documents(spark, [""]).where("false").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
