@@ -98,21 +98,37 @@ def _card(found: str, cipher: Feistel, back: bool) -> str | None:
 
 
 def _phone(found: str, cipher: Feistel, back: bool) -> str | None:
-    """A country code written with + stays; so do length and punctuation."""
+    """A country code set apart stays; so do leading zeros, length and punctuation."""
+    tail = ""
+    while sum(c in _DIGITS for c in found) > 15:  # numbers after it, such as a post code
+        shorter = re.sub(r"\D+\d+$", "", found)
+        if shorter == found:
+            return None
+        found, tail = shorter, found[len(shorter) :] + tail
     digits = re.sub(r"\D", "", found)
-    if not 7 <= len(digits) <= 15:
+    if len(digits) < 7:
         return None
-    country = re.match(r"\+(\d{1,3})(?=\D)", found)
-    kept = country[1] if country else ""
-    return _refill(found, kept + cipher.permute_text(digits[len(kept) :], f"phone {kept}", back))
+    kept = re.sub(r"\D", "", re.match(r"(?:(?:\+|00)\d{1,3}(?=\D))?[0\D]*", found)[0])
+    own = digits[len(kept) :]
+    # What was no address and had no more zeros in front must stay so, to be found again.
+    while True:
+        own = cipher.permute_text(own, f"phone {kept}", back)
+        new = _refill(found, kept + own)
+        if not own.startswith("0") and not re.fullmatch(_ADDRESS, new):
+            return new + tail
+
+
+def _announced_phone(found: str, cipher: Feistel, back: bool) -> str | None:
+    """Only the number changes, not the words before it."""
+    lead = re.match(r"\D*", found)[0]
+    new = _phone(found[len(lead) :], cipher, back)
+    return None if new is None else lead + new
 
 
 def _address(found: str, cipher: Feistel, back: bool) -> str | None:
     """An IPv4 address becomes another one."""
-    parts = [int(part) for part in found.split(".")]
-    if max(parts) > 255:
-        return None
-    value = cipher.permute(int.from_bytes(bytes(parts), "big"), 1 << 32, "address", back)
+    parts = bytes(int(part) for part in found.split("."))
+    value = cipher.permute(int.from_bytes(parts, "big"), 1 << 32, "address", back)
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
@@ -180,6 +196,27 @@ def _secret(found: str, cipher: Feistel, back: bool) -> str | None:
     return lead + cipher.permute_text(value, "secret", back)
 
 
+_PART = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_ADDRESS = rf"{_PART}(?:\.{_PART}){{3}}"
+
+_GAP = r"[ \u00a0\u202f\-]"
+#: Ways to write a phone number.  Three digits between dots may be an amount (612.345.678)
+#: and one dot a decimal point, so these need a leading zero or a country code.
+_PHONES = [
+    rf"(?:\+|00)\d{{1,3}}(?:{_GAP}|[./])?(?:\(0\){_GAP}?)?(?:\(\d{{1,5}}\){_GAP}?)?\d{{1,12}}(?:(?:{_GAP}|[./])\d{{2,8}}){{0,5}}",
+    rf"(?:\(\d{{1,6}}\){_GAP}?|0\d{{1,5}}(?: ?[/\-] ?|{_GAP}))\d{{2,8}}(?:{_GAP}\d{{2,8}}){{0,4}}(?:-\d)?",
+    r"0\d{8,11}",
+    r"0\d{1,5}(?:\.\d{2,8}){1,4}",
+    r"(?!\d{1,3}(?:\.\d{3})+(?!\.?\d))\d{2,3}(?:\.\d{2,4}){2,4}",
+    rf"(?<!\d-)\d{{2,3}}{_GAP}\d{{6,7}}",
+    rf"\d{{2,4}}(?:{_GAP}\d{{2,4}}){{1,4}}",
+]
+#: Words after which a number without gaps, or one like an amount, is a phone number.
+_ANNOUNCED = (
+    r"\b(?i:t[eé]l|phone|fax|mobil|m[oó]vil|handy|portable|cell|call|whatsapp)(?i:[a-zéó]*)"
+    r"(?: (?i:number|no|nr|is|ist|est|es)\b)*[.:]{0,2} ?"
+)
+
 #: Kinds of personal data: name, pattern, and what replaces a match.  Earlier kinds win.
 KINDS: list[tuple[str, str, Callable[[str, Feistel, bool], str | None]]] = [
     ("secret", r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\bgh[opsu]_[A-Za-z0-9]{36}\b|\bsk-[A-Za-z0-9]{20,}|\bxox[abps]-[A-Za-z0-9-]{10,}"
@@ -187,10 +224,11 @@ KINDS: list[tuple[str, str, Callable[[str, Feistel, bool], str | None]]] = [
     ("mail", r"[A-Za-z0-9_.+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}", _mail),
     ("account", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     ("date", r"(?<![\d.])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d)", _date),
-    ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    ("address", rf"(?<![\d.]){_ADDRESS}(?!\.?\d)", _address),
     ("social", r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])", _social),
     ("card", r"(?<!\d)\d(?:[ \-]?\d){12,18}(?!\d)", _card),
-    ("phone", r"(?<![\w+.,])(?:\+\d{1,3}[ \-]?)?(?:\(\d{1,4}\)[ \-]?)?\d{2,4}(?:[ \-]\d{2,4}){1,4}(?![.,]?\d)|\+\d{7,15}(?!\d)", _phone),
+    ("phone", rf"(?<![\w+.,])(?:{'|'.join(_PHONES)})(?![.,]?\d)|\+\d{{7,15}}(?!\d)", _phone),
+    ("announced phone", rf"{_ANNOUNCED}(?:\d{{7,12}}|\d{{3}}\.\d{{3}}\.\d{{3}})(?![.,]?\d)", _announced_phone),
 ]
 
 
