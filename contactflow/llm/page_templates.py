@@ -131,7 +131,7 @@ def _page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, pages, tokens, counts = [], [], [], []
         for host, page_id, page in zip(*(batch[name].to_pylist() for name in ("host", "page_id", "html"))):
             found = Counter({FRAME_TOKEN: 1})
-            found.update(_hash(s.path, s.text) for s in page_slots(page or "") if not (s.surrounding or s.in_content))
+            found.update(_hash(s.path, s.text) for s in page_slots(page or "") if not s.surrounding)
             hosts += [host] * len(found)
             pages += [page_id] * len(found)
             tokens += found.keys()
@@ -162,9 +162,9 @@ def fixed_texts(pages: DataFrame) -> DataFrame:
         F.min("times").alias("least"),
         F.max("times").alias("most"),
     )
-    classes = scratch.store(classes)
+    classes = scratch.store(classes.where((F.col("token") == FRAME_TOKEN) | (F.col("support") >= MIN_PAGES)))
     frame = classes.where(F.col("token") == FRAME_TOKEN).select("host", F.col("support").alias("pages"), F.col("vector").alias("frame"))
-    shared = classes.where((F.col("token") != FRAME_TOKEN) & (F.col("support") >= MIN_PAGES) & (F.col("least") == F.col("most")))
+    shared = classes.where((F.col("token") != FRAME_TOKEN) & (F.col("least") == F.col("most")))
     return (
         shared.join(frame, "host")
         .where((F.col("support") == F.col("pages")) & (F.col("vector") == F.col("frame")))
@@ -176,20 +176,18 @@ def fixed_texts(pages: DataFrame) -> DataFrame:
 def main_text(page: str, fixed: set[int]) -> str:
     """The page's own text: what fills the slots of its article, or else of its body."""
     slots = [slot for slot in page_slots(page) if not slot.surrounding]
-    article = [slot.text for slot in slots if slot.in_content]
-    if article:
-        return " ".join(article)
-    own = [slot.text for slot in slots if _hash(slot.path, slot.text) not in fixed] if fixed else []
-    return " ".join(own or [slot.text for slot in slots])
+    slots = [slot for slot in slots if slot.in_content] or slots
+    own = [slot for slot in slots if _hash(slot.path, slot.text) not in fixed] if fixed else []
+    return " ".join(slot.text for slot in own or slots)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Extract the main text of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``.  Blocks follow in page order,
-    joined by a space.  A null or empty page has empty text.  Where a page marks its article, all of that is kept, even if
-    other pages repeat it; elsewhere, texts fixed on every page of the host are left out,
-    unless nothing else is there.  Pages without a host share one template.
+    joined by a space.  A null or empty page has empty text.  Where a page marks its
+    article, only that counts.  Texts fixed on every page of the host are left out, inside
+    articles too, unless nothing else is there.  Pages without a host share one template.
     """
     scratch = Scratch(pages.sparkSession, "page-templates")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))

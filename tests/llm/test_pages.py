@@ -54,3 +54,10 @@ def test_only_the_article_is_left(spark):
     assert got[20].text == "Menu of the house Own 0 texts 0 All rights"  # unless nothing else is there
     assert [got[i].text for i in (30, 31, 32, 33)] == ["", "", "a < b c", ""]
     assert len(got) == len(rows) and extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_fixed_texts_inside_articles_are_left_out(spark):
+    page = "<body><main><div>Menu of the house</div><p>Own {0}</p><div>All rights</div></main></body>"
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(6)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Own {i}" for i in range(6)}
