@@ -4,8 +4,9 @@ Pages of one host are filled from a template, so the template's tokens (elements
 texts that never change) occur equally often on each page.  Tokens with the same
 occurrences over all pages of a host form an equivalence class.  The class of the pages'
 own frame, together with the classes nested in it, is the template; texts that belong to it
-are fixed, and what is left between its tokens are the slots that pages fill.  Slots in
-menus, adverts and other surroundings are then left out by the elements around them.
+are fixed, and what is left between its tokens are the slots that pages fill.  Some nested
+classes are on part of the pages only, such as the menu of a section.  Slots in menus,
+adverts and other surroundings are then left out by the elements around them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ from contactflow.sources.scratch import Scratch
 #: A host needs this many pages before a text can be told to be fixed.
 MIN_PAGES = 5
 
+#: A section of a host has at least this share of its pages.
+MIN_SECTION_SHARE = 0.02
+
+#: A single text may be on several pages by chance; this many on just the same pages are not.
+MIN_SECTION_TEXTS = 2
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -126,12 +133,16 @@ FRAME_TOKEN = _hash("page")
 
 
 def _page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each token occurs on each page: the page itself, and texts that may be fixed."""
+    """How often each token occurs on each page: the page itself, and texts that may be fixed.
+
+    Pages without text, such as failed downloads, have no tokens.
+    """
     for batch in batches:
         hosts, pages, tokens, counts = [], [], [], []
         for host, page_id, page in zip(*(batch[name].to_pylist() for name in ("host", "page_id", "html"))):
-            found = Counter({FRAME_TOKEN: 1})
-            found.update(_hash(s.path, s.text) for s in page_slots(page or "") if not s.surrounding)
+            slots = page_slots(page or "")
+            found = Counter([FRAME_TOKEN] if slots else [])
+            found.update(_hash(s.path, s.text) for s in slots if not s.surrounding)
             hosts += [host] * len(found)
             pages += [page_id] * len(found)
             tokens += found.keys()
@@ -147,38 +158,54 @@ def _page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fixed_texts(pages: DataFrame) -> DataFrame:
-    """``host`` and ``fixed``, the hashes of texts that belong to the host's template.
+    """``host`` with the hashes of its template's texts: ``fixed`` and ``sections``.
 
-    An occurrence vector is kept as its support and a hash over pages and counts, so a host
-    of any size is summed up by partial aggregates.  A text is fixed if it shares the
-    vector of the frame, or if it occurs equally often on every page (a class nested in
-    the frame's).  There are at most as many as one page has texts.
+    An occurrence vector is kept as its support and a hash over pages, so a host of any
+    size is summed up by partial aggregates.  A class nests in the frame if its texts occur
+    equally often on each page that has them.  It is ``fixed`` if most pages have it, so
+    that a few odd pages do not matter, and else belongs to a section if it has several
+    texts.  As each class needs a share of the pages, a host's lists stay short.
     """
     tokens = pages.mapInArrow(_page_tokens, "host string, page_id long, token long, times long")
     scratch = Scratch(pages.sparkSession, "page-tokens")
-    classes = tokens.groupBy("host", "token").agg(
+    counted = tokens.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("support"),
         F.bit_xor(F.xxhash64("page_id")).alias("vector"),
         F.min("times").alias("least"),
         F.max("times").alias("most"),
     )
-    classes = scratch.store(classes.where((F.col("token") == FRAME_TOKEN) | (F.col("support") >= MIN_PAGES)))
-    frame = classes.where(F.col("token") == FRAME_TOKEN).select("host", F.col("support").alias("pages"), F.col("vector").alias("frame"))
-    shared = classes.where((F.col("token") != FRAME_TOKEN) & (F.col("least") == F.col("most")))
+    counted = scratch.store(counted.where((F.col("token") == FRAME_TOKEN) | (F.col("support") >= MIN_PAGES)))
+    frame = counted.where(F.col("token") == FRAME_TOKEN).select("host", F.col("support").alias("pages"))
+    nested = counted.where((F.col("token") != FRAME_TOKEN) & (F.col("least") == F.col("most"))).join(frame, "host")
+    share = F.col("support") / F.col("pages")
+    classes = nested.where(share >= MIN_SECTION_SHARE).groupBy("host", "pages", "support", "vector").agg(F.collect_list("token").alias("texts"))
+    on_most = share > 0.5
+    section = ~on_most & (F.size("texts") >= MIN_SECTION_TEXTS)
     return (
-        shared.join(frame, "host")
-        .where((F.col("support") == F.col("pages")) & (F.col("vector") == F.col("frame")))
+        classes.where(on_most | section)
         .groupBy("host")
-        .agg(F.collect_list("token").alias("fixed"))
+        .agg(
+            F.flatten(F.collect_list(F.when(on_most, F.col("texts")))).alias("fixed"),
+            F.flatten(F.collect_list(F.when(section, F.col("texts")))).alias("sections"),
+        )
     )
 
 
-def main_text(page: str, fixed: set[int]) -> str:
-    """The page's own text: what fills the slots of its article, or else of its body."""
+def main_text(page: str, fixed: set[int], sections: set[int]) -> str:
+    """The page's own text: what fills the slots of its article, or else of its body.
+
+    Where texts of sections outweigh the rest, pages are copies of each other rather than
+    filled from a template, and keep them.
+    """
     slots = [slot for slot in page_slots(page) if not slot.surrounding]
     slots = [slot for slot in slots if slot.in_content] or slots
-    own = [slot for slot in slots if _hash(slot.path, slot.text) not in fixed] if fixed else []
-    return " ".join(slot.text for slot in own or slots)
+    if fixed or sections:
+        hashes = {slot: _hash(slot.path, slot.text) for slot in slots}
+        slots = [slot for slot in slots if hashes[slot] not in fixed] or slots
+        own = [slot for slot in slots if hashes[slot] not in sections]
+        if 2 * sum(len(slot.text) for slot in own) >= sum(len(slot.text) for slot in slots):
+            slots = own
+    return " ".join(slot.text for slot in slots)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -186,8 +213,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``.  Blocks follow in page order,
     joined by a space.  A null or empty page has empty text.  Where a page marks its
-    article, only that counts.  Texts fixed on every page of the host are left out, inside
-    articles too, unless nothing else is there.  Pages without a host share one template.
+    article, only that counts.  Texts fixed on most pages of the host, or in a section of
+    it, are left out, inside articles too, unless nothing else is there or a section's
+    texts are most of the page.  Pages without a host share one template.
     """
     scratch = Scratch(pages.sparkSession, "page-templates")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -197,8 +225,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(page or "", set(known or ()))
-                for page, known in zip(batch["html"].to_pylist(), batch["fixed"].to_pylist())
+                main_text(page or "", set(fixed or ()), set(sections or ()))
+                for page, fixed, sections in zip(*(batch[name].to_pylist() for name in ("html", "fixed", "sections")))
             ]
             yield pa.record_batch(
                 {
@@ -209,5 +237,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 }
             )
 
-    rows = pages.join(fixed, "host", "left").select("page_id", "url", "html", "fixed")
+    rows = pages.join(fixed, "host", "left").select("page_id", "url", "html", "fixed", "sections")
     return rows.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

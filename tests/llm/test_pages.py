@@ -61,3 +61,19 @@ def test_fixed_texts_inside_articles_are_left_out(spark):
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(6)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {i: f"Own {i}" for i in range(6)}
+
+
+def test_odd_pages_and_sections_do_not_hide_the_template(spark):
+    page = "<body><div>Menu of the house</div>{1}<p>Own {0} text of some length</p><div>All rights</div></body>"
+    news = "<div>News</div><ul>Latest</ul>"
+    rows = [(i, "http://a.example/x", page.format(i, news if i < 6 else "")) for i in range(20)]
+    rows += [(20, "http://a.example/x", None), (21, "http://a.example/x", ""), (22, "http://a.example/x", "<p>Not found")]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Own {i} text of some length" for i in range(20)} | {20: "", 21: "", 22: "Not found"}
+
+
+def test_copied_articles_are_no_template(spark):
+    copy = "<article><h1>Title {0}</h1><div>A long story that</div><div>many pages copy</div></article>"
+    rows = [(i, "http://a.example/x", copy.format(i) if i < 6 else f"<article>Own {i}</article>") for i in range(20)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got[3] == "Title 3 A long story that many pages copy" and got[9] == "Own 9"
