@@ -21,8 +21,9 @@ RECORD_DATE = "2024-01-01T00:00:00Z"
 
 
 def _record_uri(page_id: Column) -> Column:
-    """A stable UUID for a page's record."""
-    digest = F.md5(F.concat(F.lit("page "), page_id.cast("string")))
+    """A stable UUID for a page's record; without an id, its address and payload give one."""
+    name = F.coalesce(page_id.cast("string"), F.concat_ws(" ", "payload_digest", "url"))
+    digest = F.md5(F.concat(F.lit("page "), name))
     parts = [F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -69,8 +70,12 @@ def write_archive(pages: DataFrame, path: str, date: str = RECORD_DATE) -> None:
     scratch = Scratch(pages.sparkSession, "warc")
     firsts = scratch.store(digests.groupBy("payload_digest").agg(F.min("page_id").alias("first_id")))
 
-    known = firsts.select(F.col("first_id").alias("page_id"), "payload_digest")
-    pages.join(known, "page_id").select("payload_digest", "payload").write.parquet(f"{path}/payloads")
+    # The page that stores a payload may be repeated, or have no id.
+    row = ["payload_digest", "id_hash"]
+    known = firsts.select("payload_digest", F.xxhash64("first_id").alias("id_hash"))
+    candidates = pages.select(F.sha2("payload", 256).alias("payload_digest"), F.xxhash64("page_id").alias("id_hash"), "payload")
+    stored = candidates.join(known, row).dropDuplicates(row)
+    stored.select("payload_digest", "payload").write.parquet(f"{path}/payloads")
 
     revisit = (F.col("payload_bytes") >= MIN_REVISIT_BYTES) & (F.col("page_id") != F.col("first_id"))
     records = digests.join(firsts, "payload_digest").withColumn("refers_to", F.when(revisit, F.col("first_id")))

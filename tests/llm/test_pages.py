@@ -37,6 +37,19 @@ def test_archive_gives_every_record_back(spark, scratch_dir):
     assert read_archive(spark, f"{scratch_dir}/empty").count() == 0
 
 
+def test_archive_keeps_repeated_and_missing_ids(spark, scratch_dir):
+    long = "z" * 150
+    rows = [(1, "u", "a" * 150)] * 3 + [(2, "u", "b" * 150), (2, "u", "c" * 150), (None, "u", "d" * 150), (None, "v", "d" * 150)]
+    rows += [(None, "u", long), (3, "u", long), (4, "u", None), (None, "u", None)]
+    path = f"{scratch_dir}/archive"
+    write_archive(spark.createDataFrame(rows, PAGES), path)
+    got = read_archive(spark, path).collect()
+    key = lambda row: (row[0] or 0, row[1])
+    assert sorted(((r.page_id, bytes(r.payload).decode()) for r in got), key=key) == sorted(((i, html or "") for i, _, html in rows), key=key)
+    assert spark.read.parquet(f"{path}/payloads").count() == 6
+    assert all("WARC-Record-ID: <urn:uuid:" in r.header for r in got)
+
+
 def test_only_the_article_is_left(spark):
     frame = (
         "<html><head><title>T</title><style>p{{}}</style><body><nav><a>Home</a></nav><div class='cookie-notice'>We bake</div>"
