@@ -43,6 +43,10 @@ _STARTS_CHARACTER[0x80:0xC0] = False
 #: Words that make up at least this share of a language's text are its common words.
 COMMON_SHARE = 0.002
 
+#: Word counts a task holds before it hands them on, and hands on at once.
+MAX_WAITING_WORDS = 1 << 19
+PART_ROWS = 1 << 15
+
 #: Shorter texts stray from the reference by chance alone.
 MIN_CHARACTERS = 120
 MIN_DISTANCE_WORDS = 50
@@ -140,9 +144,33 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((divergence(p) + divergence(np.broadcast_to(q, p.shape))) / 2, 0, 1))
 
 
+def _part(langs: list[str], kinds: list[str], keys: np.ndarray | list[int], values: np.ndarray | list[float]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "lang": pa.array(langs, pa.string()),
+            "kind": pa.array(kinds, pa.string()),
+            "key": pa.array(keys, pa.int64()),
+            "value": pa.array(values, pa.float64()),
+        }
+    )
+
+
+def _word_parts(waiting: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """Summed counts of the words in ``waiting``, which is emptied."""
+    for lang, parts in waiting.items():
+        words, place = np.unique(np.concatenate([values for values, _ in parts]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts for _, counts in parts]))
+        for begin in range(0, len(words), PART_ROWS):
+            part = words[begin : begin + PART_ROWS].view(np.int64)
+            yield _part([lang] * len(part), ["word"] * len(part), part, counts[begin : begin + PART_ROWS])
+    waiting.clear()
+
+
 def _reference_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language: summed class shares, words in all, and counts of frequent words."""
+    """Per language: summed class shares, words in all, and counts of every word."""
     totals: dict[tuple[str, str, int], float] = defaultdict(float)
+    waiting: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+    size = 0
     for batch in batches:
         langs = np.array(batch["lang"].to_pylist(), object)
         for chunk in text_chunks(batch["text"]):
@@ -156,27 +184,22 @@ def _reference_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     totals[lang, "class", number] += share
                 words = found.words[np.repeat(rows, found.n_words)]
                 totals[lang, "words", 0] += len(words)
-                values, counts = np.unique(words, return_counts=True)
-                frequent = counts >= COMMON_SHARE / 4 * len(words)
-                frequent &= counts > 1
-                for value, count in zip(values[frequent].view(np.int64).tolist(), counts[frequent].tolist()):
-                    totals[lang, "word", value] += count
+                waiting[lang].append(np.unique(words, return_counts=True))
+                size += len(waiting[lang][-1][0])
+            if size >= MAX_WAITING_WORDS:
+                yield from _word_parts(waiting)
+                size = 0
+    yield from _word_parts(waiting)
     langs, kinds, keys = zip(*totals) if totals else ((), (), ())
-    yield pa.record_batch(
-        {
-            "lang": pa.array(langs, pa.string()),
-            "kind": pa.array(kinds, pa.string()),
-            "key": pa.array(keys, pa.int64()),
-            "value": pa.array(list(totals.values()), pa.float64()),
-        }
-    )
+    yield _part(langs, kinds, keys, list(totals.values()))
 
 
 def language_references(docs: DataFrame) -> list[Reference]:
     """References of each language in ``docs`` (``text``, ``lang``), over all its rows.
 
     Texts that fail the counts are left out; those without a language count as one.
-    What comes back is a few hundred numbers per language.
+    Every word is counted over all rows before the common ones are chosen; what comes back
+    is a few hundred numbers per language.
     """
     parts = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")).mapInArrow(
         _reference_parts, "lang string, kind string, key long, value double"

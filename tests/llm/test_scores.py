@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from contactflow.llm.language_vectors import identify_languages
-from contactflow.llm.quality_divergence import assess_quality, js_distance
+from contactflow.llm.quality_divergence import assess_quality, js_distance, language_references
 from contactflow.llm.toxicity_grammar import INSULT, NEGATION, PLAIN, REPORT, TARGET, THREAT, clause_score, score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -29,6 +29,17 @@ def test_quality_counts_equal_brute_force(spark):
     assert assess_quality(documents(spark, texts).where("false")).count() == 0
 
 
+def test_references_do_not_depend_on_how_rows_are_dealt(spark):
+    texts = [prose("de", 40, i) for i in range(24)]
+    docs = documents(spark, texts, dict.fromkeys(range(24), "de"))
+    [together], [apart] = language_references(docs.coalesce(1)), language_references(docs.repartition(24, "doc_id"))
+    words = Counter(" ".join(texts).lower().split())
+    common = sorted(n / words.total() for n in words.values() if n >= 0.002 * words.total())
+    for reference in (together, apart):
+        assert np.allclose(sorted(reference.shares[:-1]), common)
+    assert (together.words == apart.words).all()
+
+
 def test_js_distance():
     p, q = np.array([[1.0, 0.0], [0.5, 0.5]]), np.array([0.5, 0.5])
     assert js_distance(p, q)[1] == 0 and js_distance(np.array([[1.0, 0.0]]), np.array([0.0, 1.0]))[0] == 1
