@@ -52,7 +52,11 @@ _CODE_OF = _code_table()
 def _runs(text: str) -> np.ndarray:
     """Codes of all three-letter runs of a text; words are set apart by one gap."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    letters = np.where(points < 1 << 16, _CODE_OF[np.minimum(points, (1 << 16) - 1)], 27)
+    letters = _CODE_OF[np.minimum(points, (1 << 16) - 1)]
+    beyond = points >= 1 << 16
+    if beyond.any():  # letters of rare scripts, but also emoji
+        found, place = np.unique(points[beyond], return_inverse=True)
+        letters[beyond] = np.array([27 if chr(point).isalpha() else 0 for point in found.tolist()])[place]
     letters = np.concatenate([[0], letters, [0]])
     gap = letters == 0
     letters = letters[~(gap & np.concatenate([[False], gap[:-1]]))]

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from contactflow.llm.language_vectors import identify_languages
+from contactflow.llm.language_vectors import bundle, identify_languages
 from contactflow.llm.quality_divergence import assess_quality, js_distance, language_references
 from contactflow.llm.toxicity_grammar import INSULT, NEGATION, PLAIN, REPORT, TARGET, THREAT, clause_score, score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -58,6 +58,11 @@ def test_held_out_languages_are_found(spark):
     assert {r.lang_pred for r in identify_languages(documents(spark, texts)).collect()} == {"und"}
 
 
+def test_emoji_are_no_letters():
+    emoji, rare_script = bundle(["😀😀😀 🎉🎉🎉🎉", "𐐨𐐩𐐪𐐫"])
+    assert not emoji.any() and rare_script.any()
+
+
 def test_grammar_weighs_insults_by_clause():
     def score(*symbols):
         return clause_score(list(symbols), [1.0] * len(symbols))
