@@ -1,5 +1,7 @@
 """The corpus pipeline on an invented corpus."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from contactflow.llm.toxicity_grammar import score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -40,6 +42,14 @@ def test_every_document_predicted_toxic_is_dropped(spark, scratch_dir):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in scored if not r.predicted}
 
 
+def test_documents_without_an_id_are_kept(spark, scratch_dir):
+    docs = documents(spark, [prose("en", 40, i % 3) for i in range(6)])
+    docs = docs.withColumn("doc_id", F.expr("nullif(doc_id, 4)"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == [-1, 0, 1, 2]
+
+
 def test_an_empty_corpus_stays_empty(spark, scratch_dir):
     documents(spark, [""]).where("false").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
