@@ -4,8 +4,9 @@ Two words are near if they differ by one inserted, deleted or replaced character
 word chooses two disjoint rare bigrams, its pivots, of which one edit can spoil only one.
 Pivots are looked up in an index of the rarest bigrams, the gram prefix, of all words:
 whichever word of a near pair has the rarer prefix, a pivot of it that the edit spared is
-in the other's.  The edit lies on one side of that pivot, so the other side is equal, and
-with it the pivot's position from that end of the word.  Pairs found this way are verified.
+in the other's.  The edit lies on one side of that pivot, in one half of that side, so the
+pivot's position from the other end and all other text are equal.  They are looked up
+together, and pairs found this way are verified.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ def word_runs(docs: DataFrame, min_length: int = 7) -> DataFrame:
     """
     runs = F.regexp_extract_all("text", F.lit(f"({LETTERS}{{{min_length},}}+)"), 1)
     words = docs.select("doc_id", F.explode(runs).alias("word"))
-    return words.withColumn("word", F.translate("word", _UPPER, _UPPER.lower()))
+    # Lower-casing plain ASCII is much faster than translating letter by letter.
+    is_ascii = F.length("word") == F.octet_length("word")
+    return words.withColumn("word", F.when(is_ascii, F.lower("word")).otherwise(F.translate("word", _UPPER, _UPPER.lower())))
 
 
 def count_words(words: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
@@ -54,27 +57,31 @@ def disjoint_pivots(grams: list[tuple[int, int]], wanted: int = 2) -> list[int]:
     ``grams`` are positions and counts, ascending by position.  The best choice among the
     first grams either leaves the last of them out or adds it to a choice that ends before.
     """
-    best: list[list[tuple[int, list[int]] | None]] = [[(0, [])] + [None] * wanted]
-    for i, (position, count) in enumerate(grams):
-        row = list(best[i])
-        free = next((j for j in range(i, 0, -1) if grams[j - 1][0] + 2 <= position), 0)
+    best: list[list[tuple[int, tuple[int, ...]] | None]] = [[(0, ())] + [None] * wanted]
+    last = -2
+    for position, count in grams:
+        row = best[-1].copy()
+        free = best[-1] if last + 2 <= position else best[-2]  # only the last one can overlap
         for size in range(1, wanted + 1):
-            shorter = best[free][size - 1]
-            if shorter is not None and (row[size] is None or shorter[0] + count < row[size][0]):
-                row[size] = (shorter[0] + count, [*shorter[1], position])
+            fewer = free[size - 1]
+            if fewer is not None and (row[size] is None or fewer[0] + count < row[size][0]):
+                row[size] = (fewer[0] + count, (*fewer[1], position))
         best.append(row)
-    return best[-1][wanted][1]
+        last = position
+    return list(best[-1][wanted][1])
 
 
 def _gram_positions(words: DataFrame, counts: dict[str, int]) -> DataFrame:
     """``marked`` words with the positions of their ``prefix`` and their two ``pivots``."""
 
+    ranks_of = {gram: (count, gram) for gram, count in counts.items()}
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prefixes, pivots = [], []
             for word in batch["marked"].to_pylist():
                 grams = [word[i : i + 2] for i in range(len(word) - 1)]
-                ranks = [(counts.get(gram, 0), gram) for gram in grams]
+                ranks = [ranks_of.get(gram) or (0, gram) for gram in grams]
                 last = sorted(ranks)[PREFIX_GRAMS - 1]
                 prefix = [i for i, rank in enumerate(ranks) if rank <= last]  # repeats of the last one, too
                 prefixes.append(prefix)
@@ -85,14 +92,29 @@ def _gram_positions(words: DataFrame, counts: dict[str, int]) -> DataFrame:
     return words.mapInArrow(choose, "marked string, prefix array<int>, pivots array<int>")
 
 
-def _through(position: Column) -> Column:
-    """Hash of a word's text up to the end of the bigram at ``position``."""
-    return F.xxhash64(F.lit("through"), F.substring("marked", F.lit(1), position + 2))
+def _spared(position: Column, length: Column) -> list[list[Column]]:
+    """Hashes of the text one edit can leave, if it spares the bigram at ``position``.
+
+    First for edits behind the bigram, then for those before it.  Position and ``length``
+    are those in the indexed word; the text may be either word's.
+    """
+    behind = position + 2 + F.expr("(length - position - 2) div 2")
+    before = F.expr("position div 2")
+    text = F.col("marked")
 
+    def key(kind: int, place: Column, *parts: Column) -> Column:
+        return F.xxhash64(F.lit(kind), place, length, *parts)
 
-def _since(position: Column) -> Column:
-    """Hash of a word's text from the bigram at ``position`` on."""
-    return F.xxhash64(F.lit("since"), F.substring("marked", position + 1, F.length("marked")))
+    return [
+        [
+            key(0, position, F.left(text, behind)),
+            key(1, position, F.left(text, position + 2), F.right(text, length - behind)),
+        ],
+        [
+            key(2, length - position, F.left(text, before), F.right(text, length - position)),
+            key(3, length - position, F.right(text, length - before)),
+        ],
+    ]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -105,13 +127,22 @@ def near_words(words: DataFrame) -> DataFrame:
     common = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(KNOWN_GRAMS)
     chosen = scratch.store(_gram_positions(marked, {row["gram"]: row["count"] for row in common.collect()}))
 
+    position, length = F.col("position"), F.col("length")
+    behind, before = _spared(position, length)
+    index = chosen.select("marked", F.length("marked").alias("length"), F.explode("prefix").alias("position"))
+    index = index.select(F.col("marked").alias("other"), F.explode(F.array(*behind, *before)).alias("spared"))
+
     # An edit before the second pivot spares it and all that follows; any other edit lies
     # behind the first pivot and spares it and all before.
-    pivots = chosen.select("marked", F.explode(F.array(_through(F.col("pivots")[0]), _since(F.col("pivots")[1]))).alias("side"))
-    sides = F.flatten(F.transform("prefix", lambda i: F.array(_through(i), _since(i))))
-    index = chosen.select(F.col("marked").alias("other"), F.explode(sides).alias("side"))
-    near = (F.abs(F.length("marked") - F.length("other")) <= 1) & (F.col("marked") != F.col("other"))
-    found = pivots.join(index, "side").where(near & (F.levenshtein("marked", "other", 1) == 1))
+    own = F.length("marked")
+    pivots = chosen.select("marked", "pivots", F.explode(F.array(own - 1, own, own + 1)).alias("length"))
+    first = pivots.withColumn("position", F.col("pivots")[0]).select("marked", F.explode(F.array(*behind)).alias("spared"))
+    second = pivots.withColumn("position", F.col("pivots")[1] + length - own)
+    second = second.select("marked", F.explode(F.array(*before)).alias("spared"))
+
+    # The index is many times its table's size on disk, so it must not be broadcast.
+    found = first.union(second).join(index.hint("merge"), "spared")
+    found = found.where((F.col("marked") != F.col("other")) & (F.levenshtein("marked", "other", 1) == 1))
     pairs = found.select(F.least("marked", "other").alias("a"), F.greatest("marked", "other").alias("b")).distinct()
 
     def plain(name: str) -> Column:
