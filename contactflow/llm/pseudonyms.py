@@ -26,6 +26,10 @@ _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
 
+#: Texts with more digits and letters than this are permuted piece by piece, in time that
+#: grows with their length.
+LONGEST_NUMBER = 64
+
 
 class Feistel:
     """A keyed permutation of the numbers below any size."""
@@ -33,9 +37,10 @@ class Feistel:
     def __init__(self, key: bytes):
         self.key = key
 
-    def _mix(self, purpose: str, turn: int, value: int, size: int) -> int:
-        message = f"{purpose}|{size}|{turn}|{value}".encode()
-        return int.from_bytes(hmac.digest(self.key, message, hashlib.sha256), "big")
+    def _mix(self, purpose: str, turn: int, data: bytes, size: int) -> bytes:
+        """``size`` bytes that depend on the key and on everything given."""
+        digest = hmac.digest(self.key, f"{purpose}|{size}|{turn}|".encode() + data, hashlib.sha256)
+        return digest[:size] if size <= len(digest) else hashlib.shake_256(digest).digest(size)
 
     def permute(self, value: int, size: int, purpose: str, back: bool = False) -> int:
         """Send ``value`` to another number below ``size``; ``back`` undoes it.
@@ -46,33 +51,57 @@ class Feistel:
         base = 1
         while base * base < size:
             base *= 2
+        width = (base.bit_length() + 7) // 8
+        purpose = f"{purpose}|{size:x}"
+
+        def mix(turn: int, half: int) -> int:
+            return int.from_bytes(self._mix(purpose, turn, half.to_bytes(width, "big"), width), "big")
+
         while True:
             high, low = divmod(value, base)
             for turn in reversed(range(ROUNDS)) if back else range(ROUNDS):
                 if back:
-                    high, low = (low - self._mix(purpose, turn, high, size)) % base, high
+                    high, low = (low - mix(turn, high)) % base, high
                 else:
-                    high, low = low, (high + self._mix(purpose, turn, low, size)) % base
+                    high, low = low, (high + mix(turn, low)) % base
             value = high * base + low
             if value < size:
                 return value
 
-    def permute_text(self, text: str, purpose: str, back: bool = False) -> str:
-        """Permute the digits and ASCII letters of ``text``, each within its own kind."""
-        sets = [next((s for s in (_DIGITS, _LOWER, _UPPER) if c in s), "") for c in text]
-        value, size = 0, 1
-        for character, alphabet in zip(text, sets):
-            if alphabet:
-                value = value * len(alphabet) + alphabet.index(character)
-                size *= len(alphabet)
-        value = self.permute(value, size, purpose, back)
-        out = []
-        for character, alphabet in zip(reversed(text), reversed(sets)):
-            if alphabet:
-                value, place = divmod(value, len(alphabet))
-                character = alphabet[place]
-            out.append(character)
-        return "".join(reversed(out))
+    def permute_text(
+        self, text: str, purpose: str, back: bool = False, kinds: tuple[str, ...] = (_DIGITS, _LOWER, _UPPER)
+    ) -> str:
+        """Permute the characters of ``text`` that are in one of ``kinds``, each within its own kind."""
+        place = {character: (kind, index) for kind in kinds for index, character in enumerate(kind)}
+        found = [place.get(character) for character in text]
+        digits = [(len(entry[0]), entry[1]) for entry in found if entry]
+        if len(digits) > LONGEST_NUMBER:
+            digits = self._permute_digits(digits, purpose, back)
+        else:
+            value, size = 0, 1
+            for base, digit in digits:
+                value = value * base + digit
+                size *= base
+            value = self.permute(value, size, purpose, back)
+            for i in reversed(range(len(digits))):
+                value, digit = divmod(value, digits[i][0])
+                digits[i] = (digits[i][0], digit)
+        new = iter(digits)
+        return "".join([entry[0][next(new)[1]] if entry else character for character, entry in zip(text, found)])
+
+    def _permute_digits(self, digits: list[tuple[int, int]], purpose: str, back: bool) -> list[tuple[int, int]]:
+        """Permute digits of mixed bases: each half in turn is shifted by what the other yields."""
+        middle = len(digits) // 2
+        halves = [digits[:middle], digits[middle:]]
+        for turn in reversed(range(ROUNDS)) if back else range(ROUNDS):
+            fixed, moved = halves[turn % 2], halves[1 - turn % 2]
+            shifts = self._mix(purpose, turn, bytes([digit for _, digit in fixed]), 2 * len(moved))
+            sign = -1 if back else 1
+            halves[1 - turn % 2] = [
+                (base, (digit + sign * (256 * high + low)) % base)
+                for (base, digit), high, low in zip(moved, shifts[::2], shifts[1::2])
+            ]
+        return halves[0] + halves[1]
 
 
 def luhn_digit(digits: str) -> str:
@@ -190,9 +219,13 @@ def _secret(found: str, cipher: Feistel, back: bool) -> str | None:
     """The value of a key or password changes; the words that introduce it stay."""
     lead = re.match(r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abps]-)|.*?[=:]\s*[\"']?", found, re.S)[0]
     value = found[len(lead) :]
-    if set(value.lower()) <= set("0123456789abcdef"):  # hexadecimal stays so
-        new = f"{cipher.permute(int(value, 16), 16 ** len(value), 'secret', back):0{len(value)}x}"
-        return lead + (new if value == value.lower() else new.upper())
+    if set(value) <= set("0123456789abcdef"):  # hexadecimal stays so
+        return lead + cipher.permute_text(value, "secret", back, ("0123456789abcdef",))
+    if set(value) <= set("0123456789ABCDEF"):
+        while True:  # without a letter, it would no longer be known as upper case
+            value = cipher.permute_text(value, "secret", back, ("0123456789ABCDEF",))
+            if not value.isdigit():
+                return lead + value
     return lead + cipher.permute_text(value, "secret", back)
 
 
@@ -221,7 +254,7 @@ _ANNOUNCED = (
 KINDS: list[tuple[str, str, Callable[[str, Feistel, bool], str | None]]] = [
     ("secret", r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\bgh[opsu]_[A-Za-z0-9]{36}\b|\bsk-[A-Za-z0-9]{20,}|\bxox[abps]-[A-Za-z0-9-]{10,}"
      r"|\b(?i:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9+/_\-]{8,}", _secret),
-    ("mail", r"[A-Za-z0-9_.+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}", _mail),
+    ("mail", r"(?<![A-Za-z0-9_.+\-])[A-Za-z0-9_.+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}", _mail),
     ("account", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     ("date", r"(?<![\d.])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d)", _date),
     ("address", rf"(?<![\d.]){_ADDRESS}(?!\.?\d)", _address),
