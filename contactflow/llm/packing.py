@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -22,8 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the vocabulary's authors split text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from contactflow.llm.byte_bpe import SPLIT_PATTERN, load_bpe
 
 END_OF_DOCUMENT = 1
 
@@ -132,6 +132,13 @@ def split_last_sequence(pieces: list[Piece], limits: Limits) -> list[Piece]:
     return done
 
 
+#: White space on which the tokenizer library gives up.
+_LONG_SPACE = re.compile(r"\s{10000}")
+
+#: Documents may lie as close together as their tokens allow.
+DOCUMENT_LIMITS = Limits(segments=Limits.tokens)
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks_path: str) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as lines:
@@ -162,7 +169,7 @@ def _pack_block(doc_ids: list[int], ids: list[np.ndarray], first_sequence: int,
     return pa.record_batch([pa.array(column, pa.int64()) for column in columns], _COLUMNS)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str | None = None, limits: Limits = DOCUMENT_LIMITS) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) and pack them into training sequences.
 
     Each document is the byte-level BPE ids of its text (null counts as empty) and an
@@ -177,7 +184,8 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, limits: Limit
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+        encoding = _encoding(path)
         end = np.array([END_OF_DOCUMENT], np.uint32)
         sequence = TaskContext.get().partitionId() << 36
         doc_ids: list[int] = []
@@ -185,7 +193,9 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, limits: Limit
         waiting = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                own = np.array(encoding.encode_ordinary(text.as_py() or ""), np.uint32)
+                text = text.as_py() or ""
+                encode = load_bpe(path).encode if _LONG_SPACE.search(text) else encoding.encode_ordinary
+                own = np.array(encode(text), np.uint32)
                 ids.append(np.concatenate([own, end]))
                 doc_ids.append(doc_id)
                 waiting += len(own) + 1

@@ -74,3 +74,14 @@ def test_whole_examples_respect_every_limit():
     assert sum(u[1] for u in used.values()) == 400 and all((u <= (1000, 5, 450)).all() for u in used.values())
     with pytest.raises(ValueError):
         pack_examples(np.array([1001]), np.array([0]), limits, cut=False)
+
+
+def test_short_documents_and_long_white_space_are_packed_tightly(spark, encoded):
+    texts = ["a b"] * 4096 + [" " * 1_000_000 + "x" + "\n" * 1_000_000, "z" * 300_000]
+    rows = pack_documents(documents(spark, texts).coalesce(1)).collect()
+    lengths = defaultdict(int)
+    for row in rows:
+        lengths[row.sequence_id] += row.length
+    assert all(length & (length - 1) == 0 for length in lengths.values())
+    assert sum(lengths.values()) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+    assert len(lengths) <= sum(lengths.values()) // 2048 + 40
