@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from contactflow.plans.refresh import run_refresh
-from contactflow.sources.csv_files import read_delivered_files
+from contactflow.plans.refresh import refresh_from_records, run_refresh
+from contactflow.sources.csv_files import read_delivered_files, read_file_records
 from contactflow.sources.tables import read_table
 
 
@@ -28,8 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("contactflow-refresh").getOrCreate()
-    landing = read_table(spark, args.input, "landing_files") if args.landing_table else read_delivered_files(spark, args.input)
-    out = run_refresh(landing, args.output, args.as_of, args.escape)
+    if args.landing_table or args.escape:
+        landing = read_table(spark, args.input, "landing_files") if args.landing_table else read_delivered_files(spark, args.input)
+        out = run_refresh(landing, args.output, args.as_of, args.escape)
+    else:
+        out = refresh_from_records(read_file_records(spark, args.input), args.output, args.as_of)
     counts = {name: getattr(out, name).count() for name in ("staging", "contact", "address", "phone", "quarantine")}
     print(counts)
 

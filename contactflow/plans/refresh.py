@@ -35,13 +35,21 @@ def run_refresh(
     """Load delivered files and replace every output below ``out_dir``.
 
     ``escape`` is the character that escapes others in the files, if they use one.
+    """
+    return refresh_from_records(split_records(latest_deliveries(landing), escape), out_dir, as_of, escape)
+
+
+def refresh_from_records(
+    records: DataFrame, out_dir: str, as_of: dt.date | None = None, escape: str | None = None
+) -> RefreshOutput:
+    """Load the split records of delivered files and replace every output below ``out_dir``.
 
     Steps, each stored before the next reads it: split and quarantined records,
     staging (written once; all three tables share its ids), the contact,
     address and phone tables, then the export and integrity report files.
     Any failure raises; nothing reports success after an error.
     """
-    records = replace_table(split_records(latest_deliveries(landing), escape), f"{out_dir}/records")
+    records = replace_table(records, f"{out_dir}/records")
     raw, bad = parse_fields(records, escape), quarantined_records(records)
     quarantine = replace_table(bad, f"{out_dir}/quarantine", ["file_name", "line_no"])
     staging = replace_table(

@@ -4,6 +4,9 @@ The file contents are made up for the test.
 """
 
 import datetime as dt
+import os
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +146,38 @@ def test_strict_staging_refuses_what_it_would_change(spark):
     for change in ({"date_of_birth": "2/30/1985"}, {"first_name": "x" * 500}):
         with pytest.raises(ValueError, match=next(iter(change))):
             staged(**change)
+
+
+def test_one_large_file_is_parsed_in_splits(spark, scratch_dir):
+    """Small splits cut through quoted fields, and records stay as a whole read gives them."""
+    from contactflow.sources.csv_files import read_delivered_files, read_file_records
+
+    rng = random.Random(8)
+    pieces = ["a", ",", '"x, y"', '"line\r\nbreak ""q"""', "\r", "\n", "é", "\\N", '"' + "long \r\n" * 40 + '"', "\r\n", "\r\n"]
+    endings = ["\r\n", "", "cut off", '"never closed\r\n' + "b\r\n" * 200, 'x"\r\n"']
+    for number, ending in enumerate(endings):
+        body = "".join(rng.choices(pieces, k=600)) + ending
+        start = "\ufeffhead\r\n" if number % 2 else "head\r\n"
+        Path(scratch_dir, f"made_up_{number}.csv").write_bytes((start + body).encode())
+    Path(scratch_dir, "empty.csv").write_bytes(b"")
+    Path(scratch_dir, "header_only.csv").write_bytes(b"head")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        got = read_file_records(spark, scratch_dir).select("file_name", "line_no", "record", "field_count")
+        got = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = split_records(read_delivered_files(spark, scratch_dir))
+    assert got == sorted(map(tuple, whole.select("file_name", "line_no", "record", "field_count").collect()))
+    assert len(got) > 500 and any("\r\n" in record for _, _, record, _ in got)
+
+
+def test_the_newest_of_files_with_one_name_counts(spark, scratch_dir):
+    from contactflow.sources.csv_files import read_file_records
+
+    for folder, when in (("a", 2000), ("b", 3000)):
+        path = Path(scratch_dir, folder, "list.csv")
+        path.parent.mkdir()
+        path.write_bytes(f"head\r\nfrom {folder}\r\n".encode())
+        os.utime(path, (when, when))
+    assert [r.record for r in read_file_records(spark, scratch_dir).collect()] == ["from b"]
