@@ -17,7 +17,7 @@ from contactflow.operators.staging import stage_contacts as stage_rules
 from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER, STAGING_WIDTHS
 from contactflow.session import job_dir
 from contactflow.sources.report_files import write_report
-from contactflow.sources.tables import replace_table
+from contactflow.sources.tables import replace_table, replace_tables
 
 logger = logging.getLogger(__name__)
 
@@ -69,12 +69,13 @@ def strict_stage_load(spark: SparkSession, tables_dir: str, as_of: dt.date = REP
 
 
 def build_tables(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Replace the contact, address and phone tables built from stored staging."""
-    return {
-        "contact": replace_table(tables.contact_table(stg), f"{out_dir}/contact", ["id"]),
-        "address": replace_table(tables.address_table(stg), f"{out_dir}/address", ["id"]),
-        "phone": replace_table(tables.phone_table(stg), f"{out_dir}/phone", ["id"]),
+    """Replace the contact, address and phone tables built from stored staging, all at once."""
+    built = {
+        "contact": tables.contact_table(stg),
+        "address": tables.address_table(stg),
+        "phone": tables.phone_table(stg),
     }
+    return replace_tables({name: df.sortWithinPartitions("id") for name, df in built.items()}, f"{out_dir}/tables")
 
 
 def contact_table(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

@@ -13,7 +13,7 @@ from contactflow.operators.staging import stage_contacts
 from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER
 from contactflow.sources.landing import latest_deliveries, parse_fields, quarantined_records, split_records
 from contactflow.sources.report_files import write_report
-from contactflow.sources.tables import replace_table
+from contactflow.sources.tables import replace_table, replace_tables
 
 # Records are numbered in delivery order, then by file and record number.
 DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
@@ -63,9 +63,12 @@ def refresh_from_records(
         f"{out_dir}/staging",
         ["contact_id"],
     )
-    contact = replace_table(tables.contact_table(staging), f"{out_dir}/contact", ["id"])
-    address = replace_table(tables.address_table(staging), f"{out_dir}/address", ["id"])
-    phone = replace_table(tables.phone_table(staging), f"{out_dir}/phone", ["id"])
+    built = {
+        "contact": tables.contact_table(staging).sortWithinPartitions("id"),
+        "address": tables.address_table(staging).sortWithinPartitions("id"),
+        "phone": tables.phone_table(staging).sortWithinPartitions("id"),
+    }
+    contact, address, phone = replace_tables(built, f"{out_dir}/tables").values()
 
     export = replace_table(reports.contact_export_lines(contact, address, phone).distinct(), f"{out_dir}/export_lines")
     integrity = replace_table(reports.integrity_lines(staging).distinct(), f"{out_dir}/integrity_lines")

@@ -23,6 +23,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows of all batches with their ``batch`` number, or None before the first."""
     try:
         rows = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Any other failure must not pass for an empty table, or batch 0 would be written anew.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     return rows.withColumn(BATCH, F.col(BATCH).cast("long"))

@@ -34,7 +34,7 @@ def read_delivered_files(spark: SparkSession, path: str, pattern: str = "*.csv")
         .text(path, wholetext=True)
     )
     return files.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("content"),
     )

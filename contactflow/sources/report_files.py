@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactflow.sources.versions import current_version, new_version, publish
+
 BUCKET = "bucket"
 
 
@@ -58,6 +60,8 @@ def write_report(
 ) -> None:
     """Replace the report at ``path`` with ``lines`` (header excluded), one line each.
 
+    The new files count once all are written; until then, and if writing fails, the
+    earlier report stays readable (see :mod:`contactflow.sources.versions`).
     Lines are spread over ``files`` buckets by a hash of their text.  Each
     bucket is written by one task into its own folder, and the header row of
     each bucket sorts first, so every file starts with the header.
@@ -73,28 +77,29 @@ def write_report(
         escape_line(F.lit(header)).alias("value"),
         F.col("id").cast("int").alias(BUCKET),
     )
+    version = new_version(path)
     (
         data.unionByName(heads)
         .repartition(n, BUCKET)
         .sortWithinPartitions(BUCKET, "_order")
         .drop("_order")
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
+        .write.partitionBy(BUCKET)
         .option("lineSep", "\n")
-        .text(path)
+        .text(version)
     )
+    publish(spark, version)
 
 
 def read_report(spark: SparkSession, path: str, header: str) -> DataFrame:
     """Data lines read back from a written report (headers left out), still escaped."""
-    text = spark.read.option("lineSep", "\n").text(path)
+    text = spark.read.option("lineSep", "\n").text(current_version(spark, path))
     head = escape_line(F.lit(header))
     return text.where(F.col("value") != head).select(F.col("value").alias("line"))
 
 
 def report_headers_first(spark: SparkSession, path: str, header: str) -> DataFrame:
     """Per written file, whether its first line is the header (for checking a report)."""
-    text = spark.read.option("lineSep", "\n").text(path).select(
+    text = spark.read.option("lineSep", "\n").text(current_version(spark, path)).select(
         F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("pos")
     )
     first = text.groupBy("file").agg(F.min_by("value", "pos").alias("first_line"))

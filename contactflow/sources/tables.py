@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-import time
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
+from contactflow.sources.versions import current_version, new_version, publish
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _new_version(path: str) -> str:
-    return f"{path}/{time.time_ns():020d}-{uuid4().hex[:8]}"
-
-
 def replace_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
     """Make ``df`` the current version of the table at ``path`` and return the stored rows.
 
-    Each version is written to a new folder and counts once it is complete, so a failed
-    run leaves the earlier version as it was, and rows read from an earlier version stay
-    readable.  Old versions are kept until someone removes them.  Rows are sorted within
-    each file when ``sort_within`` is given, which keeps min/max statistics tight for
-    later key lookups.
+    Each version is written to a new folder and counts once it is complete (see
+    :mod:`contactflow.sources.versions`).  Rows are sorted within each file when
+    ``sort_within`` is given, which keeps min/max statistics tight for later key lookups.
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    version = _new_version(path)
+    version = new_version(path)
     df.write.parquet(version)
+    publish(df.sparkSession, version)
     return df.sparkSession.read.parquet(version)
 
 
@@ -39,24 +33,18 @@ def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFra
     They form one version that counts only when all of them are written, so readers never
     see one table's new rows next to another's old ones.
     """
-    version = _new_version(path)
+    version = new_version(path)
     for name, df in tables.items():
         df.write.parquet(f"{version}/{name}")
     spark = next(iter(tables.values())).sparkSession
-    done = spark._jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")
-    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+    publish(spark, version)
     return {name: spark.read.parquet(f"{version}/{name}") for name in tables}
 
 
 def current_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """The latest complete version of a table written by ``replace_table``.
+    """The current version of a table written by ``replace_table``.
 
     With ``name``, that one of the tables written together by ``replace_tables``.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
-    done = [str(p) for p in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-    if not done:
-        raise FileNotFoundError(f"No complete version of a table at {path}")
-    return spark.read.parquet(max(done) if name is None else f"{max(done)}/{name}")
+    version = current_version(spark, path)
+    return spark.read.parquet(version if name is None else f"{version}/{name}")

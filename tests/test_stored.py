@@ -12,7 +12,8 @@ from contactflow.operators import conform, reports, stored
 from contactflow.plans.upsert import upsert_contacts
 from contactflow.functions.render import datetime_text
 from contactflow.sources.report_files import read_report, report_headers_first, write_report
-from contactflow.sources.tables import current_table, replace_table
+from contactflow.sources.tables import current_table, replace_table, replace_tables
+from contactflow.sources.versions import current_version, expired_versions, published_versions
 
 D = dt.datetime(1980, 5, 1)
 CONTACT = "id bigint, title string, first_name string, last_name string, company_name string, date_of_birth timestamp_ntz, notes string"
@@ -152,6 +153,27 @@ def test_failed_replacement_keeps_the_table(spark, scratch_dir):
     assert current_table(spark, path).count() == 3 and first.count() == 10
 
 
+def test_failed_report_keeps_the_earlier_one(spark, scratch_dir):
+    path, failing = f"{scratch_dir}/report", F.raise_error(F.lit("made to fail")).cast("string").alias("rpt_fld")
+    write_report(spark.createDataFrame([("old",)], "rpt_fld string"), "H", path, files=2)
+    with pytest.raises(Exception):
+        write_report(spark.range(5).select(failing), "H", path, files=2)
+    assert [r.line for r in read_report(spark, path, "H").collect()] == ["old"]
+
+
+def test_expired_versions_leave_out_the_current_one(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, path)
+    for rows in (1, 2, 3):
+        replace_tables({"a": spark.range(rows), "b": spark.range(2 * rows)}, path)
+    first, second, last = published_versions(spark, path)
+    assert expired_versions(spark, path, dt.timedelta(days=1)) == []
+    assert expired_versions(spark, path, dt.timedelta(seconds=-60)) == [first.path, second.path]
+    assert (last.path, last.number) == (current_version(spark, path), 3)
+    assert (current_table(spark, path, "a").count(), current_table(spark, path, "b").count()) == (3, 6)
+
+
 def test_dates_do_not_depend_on_the_time_zone(spark):
     # Midnight did not exist on this day in this zone.
     day = spark.sql("select timestamp_ntz'2018-11-04 00:00:00' as d")
