@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from contactflow.jobs.common import REPORT_DATE, raw_contacts
 from contactflow.operators.dedupe import exact_copies, latest_loads, record_versions
+from contactflow.operators.quality import issue_history
 from contactflow.plans.refresh import run_refresh
+from contactflow.plans.returns import return_cleaned_files
 from contactflow.plans.trace import trace_records
 from contactflow.schemas import RAW_COLUMNS
 from contactflow.session import job_dir
@@ -87,6 +89,17 @@ def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(versions, f"{job_dir(spark, 'contact_history')}/history", ["file_name", "line_no", "valid_from"])
 
 
+def integrity_issue_history(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """When each data-quality issue of a record appeared and which reload resolved it."""
+    return issue_history(raw_contacts(spark, tables_dir), as_of)
+
+
+def cleaned_file_returns(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Every delivered file written back cleaned, as its records read from the new file."""
+    landing = read_table(spark, tables_dir, "landing_files")
+    return return_cleaned_files(landing, job_dir(spark, "cleaned_file_returns"), as_of)
+
+
 def delivered_record_trace(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """What became of every delivered record: superseded, malformed, rejected or exported.
 

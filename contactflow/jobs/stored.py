@@ -190,6 +190,20 @@ def stored_contact_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes
 
 
+def version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value a clean-up of the stored contact database would change.
+
+    The clean-up normalises phone numbers again, then merges repeated contacts.  Its tables
+    are stored as a new version; the old ones stay as they are.
+    """
+    contact, address, phone = _db(spark, tables_dir)
+    merged, _ = stored.merge_repeated_contacts(contact, address, stored.renormalize_phones(phone).drop("changed"))
+    new = replace_tables(merged, f"{job_dir(spark, 'version_diff')}/tables")
+    old = {"contact": contact, "address": address, "phone": phone}
+    changes = [stored.table_changes(old[name], new[name]).select(F.lit(name).alias("table_name"), "*") for name in old]
+    return changes[0].unionByName(changes[1]).unionByName(changes[2])
+
+
 def export_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Lines a refresh from the raw contact table would add to or remove from
     the export of the stored database.

@@ -42,3 +42,10 @@ def streaming_file_load_monitor(spark: SparkSession, tables_dir: str) -> DataFra
     state = source_state_dir(spark, "streaming_file_load_monitor", tables_dir)
     streams.monitor_stream(spark, _table(tables_dir, "contact_list"), state)
     return streams.read_file_loads(spark, state)
+
+
+def overtaken_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stewards' verdicts on records that a later load changed, kept by two streams."""
+    state = source_state_dir(spark, "overtaken_decisions", tables_dir)
+    streams.watch_decisions(spark, _table(tables_dir, "review_decisions"), _table(tables_dir, "contact_list"), state)
+    return streams.read_overtaken(spark, state)

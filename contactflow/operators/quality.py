@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.operators.staging import clean_contacts, cut_to_staging_widths
 from contactflow.schemas import ISSUE_DUPLICATE_PHONES, ISSUE_SPECIAL_CHARS
 
 # Any character outside printable ASCII (U+0020 to U+007E).
@@ -56,3 +59,23 @@ def home_work_issues(stg: DataFrame, extra: list[str] | None = None) -> DataFram
 def all_issues(stg: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Both checks, one row per record and issue it has."""
     return special_char_issues(stg, extra).unionByName(duplicate_phone_issues(stg, extra))
+
+
+def issue_history(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """When each issue of a record was raised and which reload resolved it.
+
+    One row per (``file_name``, ``line_no``), ``issue`` and unbroken run of loads that have
+    it: ``raised_at`` is the run's first load, ``resolved_at`` the load after its last, NULL
+    if the issue is still there.
+    """
+    checked = ["notes", "home_number", "work_number", "mobile_number"]
+    loads = cut_to_staging_widths(clean_contacts(raw, as_of, keep=["file_name", "line_no", "loaded_at"], columns=checked))
+    states = F.array(
+        F.struct(F.lit(ISSUE_SPECIAL_CHARS).alias("issue"), has_special_chars("notes").alias("present")),
+        F.struct(F.lit(ISSUE_DUPLICATE_PHONES).alias("issue"), has_duplicate_phone().alias("present")),
+    )
+    states = loads.select("file_name", "line_no", "loaded_at", F.inline(states))
+    in_order = Window.partitionBy("file_name", "line_no", "issue").orderBy("loaded_at")
+    changes = states.withColumn("before", F.lag("present", 1, False).over(in_order)).where("present <> before")
+    runs = changes.withColumn("resolved_at", F.lead("loaded_at").over(in_order)).where("present")
+    return runs.select("file_name", "line_no", "issue", F.col("loaded_at").alias("raised_at"), "resolved_at")

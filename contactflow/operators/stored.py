@@ -141,3 +141,27 @@ def phone_formats(phone: DataFrame) -> DataFrame:
         F.count_if(content.isNotNull() & ~normalized.eqNullSafe(content)).alias("not_normalized"),
         F.count_if(content.isNull()).alias("null_content"),
     )
+
+
+def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every value that differs between two versions of a table, rows matched by ``id``.
+
+    Returns ``id``, ``column_name``, ``old_value`` and ``new_value`` as text.  A row that
+    only one version has is listed once, under ``id``.  NULL equals NULL.
+    """
+    values = [c for c in old.columns if c != "id"]
+    before = old.select(F.col("id").alias("_old_id"), F.struct(*values).alias("_old"))
+    after = new.select(F.col("id").alias("_new_id"), F.struct(*values).alias("_new"))
+    both = before.join(after, F.col("_old_id") == F.col("_new_id"), "full")
+    both = both.where("_old_id IS NULL OR _new_id IS NULL OR NOT _old <=> _new")
+
+    def change(name: str, was: str, now: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"), F.col(was).cast("string").alias("old_value"), F.col(now).cast("string").alias("new_value")
+        )
+
+    whole = F.array(change("id", "_old_id", "_new_id"))
+    differing = [F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), change(c, f"_old.{c}", f"_new.{c}")) for c in values]
+    one_sided = F.col("_old_id").isNull() | F.col("_new_id").isNull()
+    changes = F.when(one_sided, whole).otherwise(F.array_compact(F.array(*differing)))
+    return both.select(F.coalesce("_old_id", "_new_id").alias("id"), F.inline(changes))

@@ -153,3 +153,16 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("content", T.StringType(), False),
     ]
 )
+
+REVIEW_SCHEMA = T.StructType(
+    [
+        T.StructField("decision_id", T.LongType(), False),
+        T.StructField("left_file", T.StringType(), False),
+        T.StructField("left_line", T.LongType(), False),
+        T.StructField("right_file", T.StringType(), False),
+        T.StructField("right_line", T.LongType(), False),
+        T.StructField("same_contact", T.BooleanType(), False),
+        T.StructField("reviewer", T.StringType(), False),
+        T.StructField("decided_at", T.TimestampNTZType(), False),
+    ]
+)

@@ -72,20 +72,50 @@ def _count_along(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(scan, f"{names}, opens long, even_before long, odd_before long")
 
 
-def read_file_records(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def write_csv_files(records: DataFrame, header: str, path: str) -> None:
+    """Write one CSV file per ``file_name``, each in a folder ``file_name=<name>`` below ``path``.
+
+    ``records`` has ``file_name``, ``line_no``, by which a file's records are ordered, and an
+    array ``fields``; a name whose ``fields`` are NULL gets a file with the header alone.
+    Values are enclosed in quotes, so any text survives; NULL is an empty field.
+    """
+    quote, doubled = F.lit('"'), F.lit('""')
+    fields = F.transform("fields", lambda f: F.coalesce(F.concat(quote, F.replace(f, quote, doubled), quote), F.lit("")))
+    lines = records.where("fields IS NOT NULL").select("file_name", "line_no", F.array_join(fields, ",").alias("value"))
+    heads = records.select("file_name").distinct().select("file_name", F.lit(None).cast("long"), F.lit(header))
+    (
+        lines.union(heads)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", F.asc_nulls_first("line_no"))
+        .drop("line_no")
+        .write.partitionBy("file_name")
+        .option("lineSep", "\r\n")
+        .text(path)
+    )
+
+
+def read_file_records(
+    spark: SparkSession, path: str, pattern: str = "*.csv", named_folders: bool = False
+) -> DataFrame:
     """Records of the latest file of each name under ``path``, as ``split_records`` gives them.
 
+    With ``named_folders``, files are named by their folder, as :func:`write_csv_files` does.
+
     Files are read in splits, each cut at every CRLF.  Whether a split starts inside quotes,
     and how many records end before it, follows from the quotes in the splits before: one
     small row each.  Only records with a quoted line break are put together from several
     lines.  Text after the last complete record belongs to none.  Files must not be
     compressed.
     """
-    read = (
-        spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).option("lineSep", "\r\n").text(path)
-    )
+    reader = spark.read.option("lineSep", "\r\n")
+    if named_folders:
+        read = reader.schema("value string, file_name string").text(path)
+    else:
+        read = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
+        read = read.withColumn("file_name", F.col("_metadata.file_name"))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = read.select(
+        "file_name",
         F.col("_metadata.file_path").alias("path"),
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         quotes.alias("quotes"),
@@ -97,7 +127,7 @@ def read_file_records(spark: SparkSession, path: str, pattern: str = "*.csv") ->
 
     # One row per split of a file, then per file.
     measured = lines.withColumn("bytes", F.octet_length("text") + 2).drop("text")
-    splits = _count_along(measured).groupBy("path", "split", "place", "size", "received_at").agg(
+    splits = _count_along(measured).groupBy("file_name", "path", "split", "place", "size", "received_at").agg(
         (F.sum("quotes") % 2).alias("quotes"),
         F.count_if(F.col("opens") == 0).alias("even"),
         F.count_if(F.col("opens") == 1).alias("odd"),
@@ -117,7 +147,7 @@ def read_file_records(spark: SparkSession, path: str, pattern: str = "*.csv") ->
         "inside",
         F.coalesce(F.sum("ends").over(before), F.lit(0)).alias("records_before"),
         (F.sum("ends").over(whole) - cut_off.cast("int")).alias("complete"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        "file_name",
         "received_at",
     )
     newest = splits.groupBy("file_name").agg(F.max(F.struct("received_at", "path")).alias("newest"))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.operators.dedupe import latest_loads
+from contactflow.operators.reviews import judged_records, overtaken_decisions, text_digest
 from contactflow.plans.incremental import merge_deliveries
-from contactflow.schemas import LANDING_SCHEMA, LOADED_RAW_SCHEMA
+from contactflow.schemas import LANDING_SCHEMA, LOADED_RAW_SCHEMA, REVIEW_SCHEMA
 from contactflow.sources.batch_tables import BATCH, read_batches, write_batch
 
 LATE_AFTER = dt.timedelta(hours=24)
@@ -110,3 +111,27 @@ def read_file_loads(spark: SparkSession, state_dir: str) -> DataFrame | None:
             F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows"),
         )
     )
+
+
+def watch_decisions(spark: SparkSession, decisions: str, raw: str, state_dir: str, max_files: int = MAX_FILES) -> None:
+    """Collect judged records and the digest of every load, each from its own stream.
+
+    A verdict can be overtaken however much later, and its record may be loaded only after
+    it, so nothing is ever dropped as too late; a load is kept as a digest of its text.
+    """
+
+    def keep_judged(batch: DataFrame, batch_id: int) -> None:
+        write_batch(judged_records(batch), f"{state_dir}/judged", batch_id)
+
+    def keep_loads(batch: DataFrame, batch_id: int) -> None:
+        loads = batch.select("file_name", "line_no", "loaded_at", text_digest().alias("digest"))
+        write_batch(loads.distinct(), f"{state_dir}/loads", batch_id)
+
+    _run(table_stream(spark, decisions, REVIEW_SCHEMA, max_files), f"{state_dir}/checkpoint-judged", keep_judged)
+    _run(table_stream(spark, raw, LOADED_RAW_SCHEMA, max_files), f"{state_dir}/checkpoint-loads", keep_loads)
+
+
+def read_overtaken(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Verdicts overtaken by any load streamed so far, in whatever order both came."""
+    judged, loads = read_batches(spark, f"{state_dir}/judged"), read_batches(spark, f"{state_dir}/loads")
+    return None if judged is None or loads is None else overtaken_decisions(judged.drop(BATCH), loads.drop(BATCH))
