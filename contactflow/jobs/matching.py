@@ -11,6 +11,7 @@ from contactflow.jobs.common import REPORT_DATE, cleaned, raw_contacts, staged
 from contactflow.operators import matching
 from contactflow.operators.dedupe import latest_loads
 from contactflow.operators.pairs import candidate_pairs, pair_features, record_keys, score_pairs, train_pair_model
+from contactflow.operators.people import split_people
 from contactflow.session import job_dir
 from contactflow.sources.scratch import Scratch
 from contactflow.sources.tables import read_table, replace_table
@@ -24,6 +25,13 @@ def duplicate_contact_groups(spark: SparkSession, tables_dir: str, as_of: dt.dat
     return matching.duplicate_groups(staged(spark, tables_dir, as_of, columns=["mobile_number", *matching.PERSON_FIELDS]))
 
 
+def split_chained_groups(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Duplicate groups split into people, where a shared number chained different ones together."""
+    stg = staged(spark, tables_dir, as_of, columns=["mobile_number", *matching.PERSON_FIELDS])
+    stg = Scratch(spark, "chained").store(stg)
+    return split_people(stg, matching.duplicate_groups(stg))
+
+
 def _stored_staging(spark: SparkSession, tables_dir: str, out: str, as_of: dt.date) -> DataFrame:
     stg = staged(spark, tables_dir, as_of, keep=["file_name", "line_no", "loaded_at"])
     return replace_table(stg, f"{out}/staging", ["contact_id"])
