@@ -209,7 +209,8 @@ def language_references(docs: DataFrame) -> list[Reference]:
     words = summed.where("kind = 'words'").select("lang", F.col("value").alias("all_words"))
     frequent = (F.col("kind") != "word") | (F.col("value") >= COMMON_SHARE * F.col("all_words"))
     by_lang: dict[str, dict[str, dict[int, float]]] = defaultdict(lambda: defaultdict(dict))
-    for row in summed.join(words, "lang").where(frequent).select("lang", "kind", "key", "value").collect():
+    # One row per language, as many as are collected below; words must not be dealt out by language.
+    for row in summed.join(F.broadcast(words), "lang").where(frequent).select("lang", "kind", "key", "value").collect():
         by_lang[row["lang"]][row["kind"]][row["key"]] = row["value"]
     references = []
     for lang in sorted(by_lang):
