@@ -35,6 +35,11 @@ _ROTATED = [np.roll(_LETTERS, place, axis=1) for place in range(RUN_LETTERS)]
 #: Characters handled at once; a longer text is taken in parts.
 _BLOCK = 1 << 19
 
+#: Distinct runs bound at once, and counts of runs by text held at once; many texts in many
+#: scripts would need gigabytes otherwise.
+_BOUND_RUNS = 1 << 14
+_COUNTS = 1 << 23
+
 
 def _code_table() -> np.ndarray:
     """Letter code of every character of the basic plane."""
@@ -90,8 +95,16 @@ def bundle(texts: list[str]) -> np.ndarray:
         runs = rank[runs]
         names, rows = np.unique(owners, return_inverse=True)
         rows = np.repeat(rows, [len(part) for part in waiting])
-        counts = np.bincount(rows * len(found) + runs, minlength=len(names) * len(found))
-        vectors[names] += counts.reshape(len(names), -1).astype(np.float32) @ bind(found)
+        width = max(1, min(_BOUND_RUNS, _COUNTS // len(names)))
+        if len(found) > width:
+            order = np.argsort(runs, kind="stable")
+            runs, rows = runs[order], rows[order]
+        for low in range(0, len(found), width):
+            part = found[low : low + width]
+            first, last = (0, len(runs)) if len(found) <= width else np.searchsorted(runs, [low, low + width])
+            cells = rows[first:last] * len(part) + runs[first:last] - low
+            counts = np.bincount(cells, minlength=len(names) * len(part)).reshape(len(names), -1)
+            vectors[names] += counts.astype(np.float32) @ bind(part)
         waiting.clear()
         owners.clear()
 
