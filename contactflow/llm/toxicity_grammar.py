@@ -28,13 +28,18 @@ MAX_TRAINING_DOCUMENTS = 20_000
 PREDICTED_FROM = 0.3
 
 #: Words of each kind in English, German, French and Spanish.
-THREATS = "kill hurt beat destroy burn töten schlagen vernichten verletzen tuer frapper détruire brûler matar golpear destruir quemar"
-TARGETS = "you your he she they them him her these those du dich ihr euch sie er tu toi vous ils elles lui tú ti usted ellos ellas"
+THREATS = (
+    "kill killing murder hurt beat stab shoot strangle destroy burn töten töte umbringen schlagen schlage erschießen vernichten "
+    "verletzen tuer tue tuerai frapper frapperai étrangler détruire brûler matar mataré mato golpear golpearé estrangular destruir quemar"
+)
+TARGETS = "you your he she they her these those du ihr sie er tu toi vous ils elles lui tú ti usted ellos ellas"
+#: Pronouns that are never who acts, so that they can also stand before a threat.
+OBJECTS = "him them dich dir euch ihn ihm te os"
 NEGATIONS = "not no never nobody isn't aren't kein keine nicht nie niemand pas jamais aucun nunca ningún nadie tampoco"
 REPORTS = "said says called calls wrote quoted claims sagte schrieb nannte zitierte dit écrit appelé cité dijo escribió llamó citó"
 
-PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, AIMED, DENIED, QUOTED = range(9)
-SYMBOLS = range(9)
+PLAIN, INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT, AIMED, DENIED, QUOTED = range(10)
+SYMBOLS = range(10)
 
 
 @dataclass(frozen=True)
@@ -65,20 +70,23 @@ class Transducer:
         return Transducer(self.states * other.states, steps)
 
 
-def _within(words: int, opener: int, rewritten: dict[int, tuple[int, float]]) -> Transducer:
-    """Rewrites symbols that follow ``opener`` by at most ``words`` words."""
+def _within(words: int, openers: set[int], rewritten: dict[int, tuple[int, float]]) -> Transducer:
+    """Rewrites symbols that follow one of ``openers`` by at most ``words`` words."""
     steps: dict[tuple[int, int], tuple[int, int, float]] = {}
     for state, symbol in product(range(words + 1), SYMBOLS):
         written, weight = rewritten.get(symbol, (symbol, 1.0)) if state else (symbol, 1.0)
-        steps[state, symbol] = (words if symbol == opener else max(0, state - 1), written, weight)
+        steps[state, symbol] = (words if symbol in openers else max(0, state - 1), written, weight)
     return Transducer(words + 1, steps)
 
 
-#: Denial reaches three words, an aim at someone six, a report the rest of the clause.
+#: Denial reaches three words, an aim at someone six, a report the rest of the clause.  A
+#: threat is aimed at whoever follows within three words, or at an object pronoun before it.
 GRAMMAR = (
-    _within(3, NEGATION, {INSULT: (DENIED, 0.5), THREAT: (PLAIN, 0.0)})
+    _within(3, {NEGATION}, {INSULT: (DENIED, 0.5), THREAT: (PLAIN, 0.0)})
     .then(Transducer(2, {(0, REPORT): (1, REPORT, 1.0), (1, INSULT): (1, QUOTED, 0.5), (1, THREAT): (1, PLAIN, 0.0)}))
-    .then(_within(6, TARGET, {INSULT: (AIMED, 1.25), THREAT: (AIMED, 1.0)}))
+    .then(_within(6, {OBJECT}, {THREAT: (AIMED, 1.0)}))
+    .then(_within(3, {THREAT}, {TARGET: (AIMED, 1.0), OBJECT: (AIMED, 1.0)}))
+    .then(_within(6, {TARGET, OBJECT, AIMED}, {INSULT: (AIMED, 1.25)}))
 )
 #: What each written symbol adds to its clause; a threat counts only when aimed.
 _COUNTS = {INSULT, AIMED, DENIED, QUOTED}
@@ -137,7 +145,7 @@ class HashTable:
 
 def _closed_classes() -> HashTable:
     hashes, kinds = [], []
-    for kind, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)):
+    for kind, words in ((THREAT, THREATS), (TARGET, TARGETS), (OBJECT, OBJECTS), (NEGATION, NEGATIONS), (REPORT, REPORTS)):
         for chunk in text_chunks(pa.array([words])):
             found = chunk.hashes(*_words(chunk), fold_case=True)
             hashes.append(found)
@@ -230,7 +238,7 @@ def document_features(texts: pa.Array, insults: HashTable, closed: HashTable) ->
             np.maximum.at(strength, words[at], values)
         insult = (strength > 0) & (kind == PLAIN)
         kind[insult] = INSULT
-        strength[kind == THREAT] = 1.0
+        strength[np.isin(kind, (THREAT, TARGET, OBJECT))] = 1.0  # for threats; by themselves they count nothing
         first = chunk.row_starts(starts)
         row = np.repeat(np.arange(chunk.rows), np.diff(first))
         breaks = np.flatnonzero(_ENDS_CLAUSE[chunk.data])

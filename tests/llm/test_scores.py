@@ -1,13 +1,28 @@
 """Quality, language and toxicity on invented documents."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from contactflow.llm.language_vectors import bundle, identify_languages
 from contactflow.llm.quality_divergence import assess_quality, js_distance, language_references
-from contactflow.llm.toxicity_grammar import INSULT, NEGATION, PLAIN, REPORT, TARGET, THREAT, clause_score, score_toxicity
+from contactflow.llm.toxicity_grammar import (
+    INSULT,
+    NEGATION,
+    OBJECT,
+    PLAIN,
+    REPORT,
+    TARGET,
+    THREAT,
+    HashTable,
+    _closed_classes,
+    clause_score,
+    document_features,
+    score_toxicity,
+)
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -71,7 +86,33 @@ def test_grammar_weighs_insults_by_clause():
     assert score(TARGET, INSULT) > score(INSULT) > score(NEGATION, INSULT) > 0
     assert score(REPORT, PLAIN, INSULT) < 1
     assert score(NEGATION, PLAIN, PLAIN, PLAIN, INSULT) == 1  # too far to be denied
-    assert score(THREAT) == 0 < score(TARGET, THREAT) and score(TARGET, NEGATION, THREAT) == 0
+    assert score(THREAT) == score(TARGET, THREAT) == 0 < score(THREAT, TARGET) == score(OBJECT, PLAIN, THREAT)
+    assert score(OBJECT, NEGATION, THREAT) == score(NEGATION, THREAT, TARGET) == score(REPORT, THREAT, TARGET) == 0
+
+
+def test_threats_count_by_whom_they_are_aimed_at():
+    # Sentences made up for the test: a threat, then the same verb without one.
+    pairs = [
+        ("I will kill you", "you kill time"),
+        ("Ich werde dich töten", "du willst Zeit töten"),
+        ("je vais te tuer", "tu veux tuer le temps"),
+        ("te voy a matar", "tú quieres matar el tiempo"),
+        ("we will destroy them all", "you destroy every record, well done"),
+    ]
+    nothing = HashTable(np.zeros(0, np.uint64), np.zeros(0))
+    scores = document_features(pa.array([text for pair in pairs for text in pair]), nothing, _closed_classes())[:, 1]
+    assert scores.tolist() == [1.0, 0.0] * len(pairs)
+
+
+def test_many_scripts_do_not_take_more_memory():
+    rng = np.random.default_rng(5)
+    letters = np.array([chr(point) for point in [*range(97, 123), *range(0x4E00, 0x6E00)]])
+    texts = ["".join(rng.choice(letters, 500)) for _ in range(600)]
+    tracemalloc.start()
+    together = bundle(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6 and np.allclose(together[:5], [bundle([text])[0] for text in texts[:5]])
 
 
 def test_toxic_documents_are_told_apart(spark):
