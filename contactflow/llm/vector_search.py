@@ -118,7 +118,8 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 50, neighbours: in
     is a candidate for each.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, the cosine; ties go to the smaller ``vec_id``.  Vectors that are null, empty
     or zero, hold a null or non-finite component, or differ in length from most, take no
-    part; if none is left, the result is empty.
+    part; if none is left, the result is empty.  Rows repeated under one ``vec_id`` count
+    once, with the smallest of their vectors if these differ.
 
     Blocks of queries meet blocks of the index, one pair in a task, so neither needs to
     fit into one place.
@@ -131,7 +132,8 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 50, neighbours: in
     sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     schema = "query_id long, vec_id long, score double"
     size, total = sizes or (0, 0)
-    usable = usable.where(F.size("vector") == size)
+    usable = usable.where(F.size("vector") == size).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    usable = scratch.store(usable)
 
     sample = [row["vector"] for row in bounded_sample(usable, "vec_id", MAX_TRAINING_VECTORS).collect()]
     rotation, radius = np.zeros((0, 0)), 0
