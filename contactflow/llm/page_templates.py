@@ -1,12 +1,16 @@
 """Main text of web pages, with the template of each host deduced from its pages.
 
-Pages of one host are filled from a template, so the template's tokens (elements, and
-texts that never change) occur equally often on each page.  Tokens with the same
+Pages of one host are filled from a template, so the template's texts occur equally often
+on each page.  A token is a text together with the elements around it.  Tokens with the same
 occurrences over all pages of a host form an equivalence class.  The class of the pages'
 own frame, together with the classes nested in it, is the template; texts that belong to it
 are fixed, and what is left between its tokens are the slots that pages fill.  Some nested
 classes are on part of the pages only, such as the menu of a section.  Slots in menus,
 adverts and other surroundings are then left out by the elements around them.
+
+An article may say the same as others of its host without that being template: a fixed
+heading stays if it leads to text of the page's own, and so does a fixed item of a list or
+table that holds others.
 """
 
 from __future__ import annotations
@@ -33,11 +37,13 @@ MIN_SECTION_SHARE = 0.02
 #: A single text may be on several pages by chance; this many on just the same pages are not.
 MIN_SECTION_TEXTS = 2
 
+#: A quote counts only after "=", so that a stray one does not hide the markup behind it.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[/!?a-z][^>]*(?:>|\Z)"
+    r"|<(?!svg\b[^>]*/>)(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
+    r"|<[/!?][^>]*(?:>|\Z)"
     r"|(?P<text><?[^<]*)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -45,31 +51,48 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 _WHITE = re.compile(r"\s+")
 
-_INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
-)
 #: Elements that make up the frame of a page; all others are part of its text.
 _FRAME = set(
     "html head body article main section div nav header footer aside form dialog menu button figure table ul ol dl".split()
 )
+#: Elements that part texts, besides the frame; all others, also unknown ones, lie within a line.
+_BLOCKS = set(
+    "address blockquote br caption center col colgroup dd details dir dt fieldset figcaption h1 h2 h3 h4 h5 h6 hgroup hr legend li link meta "
+    "optgroup option p pre search summary tbody td tfoot th thead title tr".split()
+)
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+_LISTS = {"ul", "ol", "dl", "table"}
 _CONTENT = {"article", "main"}
 _SURROUNDINGS = {"head", "nav", "footer", "aside", "form", "dialog", "menu", "button"}
-#: Words in a class, id or role that mark surroundings.
-_SURROUNDING_NAMES = set(
+#: Words in a class, id or role that mark surroundings, if its other words are only about layout.
+_SURROUNDING_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert "
     "popup modal newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar widget footer masthead "
     "topbar toolbar comment comments disqus replies respond share sharing social related recommended search contentinfo complementary".split()
 )
+_LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons center col column container content fixed global group header home icons inner "
+    "item items js large left links list main message middle mobile module outer overlay page panel post posts primary right row secondary "
+    "section site slot small stories sub text thread title top unit user wrap wrapper".split()
+)
 
 
 @dataclass(frozen=True)
 class Slot:
     """Text between two frame tokens: where it is, what it says and whether it may count."""
 
-    path: str
+    token: int
     text: str
     in_content: bool
     surrounding: bool
+    heading: int  # level, 0 for other texts
+    list_number: int  # of the innermost list or table on the page, 0 outside of any
+
+
+def _names_surroundings(name: str) -> bool:
+    """Whether a whole class name says so: ``cookie-notice`` does, ``search-method`` does not."""
+    words = set(re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+    return not words.isdisjoint(_SURROUNDING_WORDS) and words <= _SURROUNDING_WORDS | _LAYOUT_WORDS
 
 
 def _is_surrounding(tag: str, attributes: str, in_content: bool) -> bool:
@@ -77,56 +100,70 @@ def _is_surrounding(tag: str, attributes: str, in_content: bool) -> bool:
         return True
     if tag in _CONTENT or tag in ("html", "body") or not attributes:
         return False
-    names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found)))
-    words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return not _SURROUNDING_NAMES.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+    names = " ".join(part for found in _NAMES.findall(attributes) for part in found)
+    return any(map(_names_surroundings, names.split())) or bool(_HIDDEN.search(attributes))
 
 
 def page_slots(page: str) -> list[Slot]:
     """The texts of a page in order, white space joined and references decoded.
 
-    Elements left open end with the element around them.
+    Elements left open end with the element around them.  Takes time in proportion to the
+    length of the page, whatever its markup.
     """
     slots: list[Slot] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, content, surrounding
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]  # tag, path, content, surrounding, list
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
+    heading = lists = 0
 
     def finish() -> None:
         text = _WHITE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            _, path, in_content, surrounding = stack[-1]
-            slots.append(Slot(path, text, in_content, surrounding))
+            _, path, in_content, surrounding, list_number = stack[-1]
+            slots.append(Slot(_hash(text, path), text, in_content, surrounding, heading, list_number))
+
+    def leave(depth: int) -> None:
+        while len(stack) > depth:
+            is_open[stack.pop()[0]] -= 1
 
     for token in _TOKEN.finditer(page):
         if token["text"] is not None:
             parts.append(token["text"])
             continue
         tag = (token["tag"] or "").lower()
-        if not tag or tag in _INLINE:
+        if tag not in _FRAME and tag not in _BLOCKS:
             continue
         finish()
+        if tag != "br":
+            heading = 0 if token["close"] else _HEADINGS.get(tag, 0)
         if tag not in _FRAME:
             continue
         if token["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while is_open[tag]:
+                closed = stack[-1][0]
+                leave(len(stack) - 1)
+                if closed == tag:
                     break
             continue
         if tag == "body":  # a head that was never closed ends here
-            del stack[1 + (len(stack) > 1 and stack[1][0] == "html") :]
-        _, path, in_content, surrounding = stack[-1]
+            leave(1 + (len(stack) > 1 and stack[1][0] == "html"))
+        _, path, in_content, surrounding, list_number = stack[-1]
         attributes = token["attributes"]
         surrounding = surrounding or _is_surrounding(tag, attributes, in_content)
+        if tag in _LISTS:
+            lists += 1
+            list_number = lists
         if not attributes.rstrip().endswith("/"):
-            stack.append((tag, f"{path}/{tag}", in_content or tag in _CONTENT, surrounding))
+            stack.append((tag, _hash(tag, path), in_content or tag in _CONTENT, surrounding, list_number))
+            is_open[tag] += 1
     finish()
     return slots
 
 
-def _hash(*parts: str) -> int:
-    return xxh3_64_intdigest("\0".join(parts)) - (1 << 63)
+def _hash(text: str, path: int = 0) -> int:
+    """Of a text or element below ``path``, the hash of the elements around it."""
+    return xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"), path + (1 << 63)) - (1 << 63)
 
 
 FRAME_TOKEN = _hash("page")
@@ -142,7 +179,7 @@ def _page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page_id, page in zip(*(batch[name].to_pylist() for name in ("host", "page_id", "html"))):
             slots = page_slots(page or "")
             found = Counter([FRAME_TOKEN] if slots else [])
-            found.update(_hash(s.path, s.text) for s in slots if not s.surrounding)
+            found.update(slot.token for slot in slots if not slot.surrounding)
             hosts += [host] * len(found)
             pages += [page_id] * len(found)
             tokens += found.keys()
@@ -191,6 +228,25 @@ def fixed_texts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _without(slots: list[Slot], template: set[int]) -> list[Slot]:
+    """``slots`` without texts of the template, but with what belongs to the page's own.
+
+    A heading belongs to the text after it, across headings of lower levels, and an item to
+    the other items of its list or table.
+    """
+    own_lists = {slot.list_number for slot in slots if slot.token not in template} - {0}
+    kept = []
+    led = 0  # headings of a level above this number lead to no text of the page's own
+    for slot in reversed(slots):
+        own = slot.token not in template or slot.list_number in own_lists
+        if own or (slot.heading and slot.heading <= led):
+            kept.append(slot)
+            led = slot.heading - 1 if slot.heading else len(_HEADINGS)
+        elif not slot.heading:
+            led = 0
+    return kept[::-1]
+
+
 def main_text(page: str, fixed: set[int], sections: set[int]) -> str:
     """The page's own text: what fills the slots of its article, or else of its body.
 
@@ -199,12 +255,10 @@ def main_text(page: str, fixed: set[int], sections: set[int]) -> str:
     """
     slots = [slot for slot in page_slots(page) if not slot.surrounding]
     slots = [slot for slot in slots if slot.in_content] or slots
-    if fixed or sections:
-        hashes = {slot: _hash(slot.path, slot.text) for slot in slots}
-        slots = [slot for slot in slots if hashes[slot] not in fixed] or slots
-        own = [slot for slot in slots if hashes[slot] not in sections]
-        if 2 * sum(len(slot.text) for slot in own) >= sum(len(slot.text) for slot in slots):
-            slots = own
+    slots = _without(slots, fixed) or slots
+    own = _without(slots, sections)
+    if 2 * sum(len(slot.text) for slot in own) >= sum(len(slot.text) for slot in slots):
+        slots = own
     return " ".join(slot.text for slot in slots)
 
 
@@ -215,7 +269,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined by a space.  A null or empty page has empty text.  Where a page marks its
     article, only that counts.  Texts fixed on most pages of the host, or in a section of
     it, are left out, inside articles too, unless nothing else is there or a section's
-    texts are most of the page.  Pages without a host share one template.
+    texts are most of the page.  Headings of a page's own text stay, however many pages
+    have them, and so do items of its own lists and tables.  Pages without a host share one template.
     """
     scratch = Scratch(pages.sparkSession, "page-templates")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))

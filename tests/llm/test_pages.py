@@ -1,11 +1,13 @@
 """The web archive and page texts, on invented pages."""
 
 import hashlib
+import time
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from contactflow.llm.page_templates import extract_main_text
+from contactflow.llm.page_templates import extract_main_text, main_text
 from contactflow.llm.warc_archive import original_records, read_archive, write_archive
 
 PAGES = "page_id long, url string, html string"
@@ -90,3 +92,53 @@ def test_copied_articles_are_no_template(spark):
     rows = [(i, "http://a.example/x", copy.format(i) if i < 6 else f"<article>Own {i}</article>") for i in range(20)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got[3] == "Title 3 A long story that many pages copy" and got[9] == "Own 9"
+
+
+def test_articles_keep_what_other_articles_say_too(spark):
+    page = (
+        "<body><main><h2>Kitchen blog</h2><div>Menu of the house</div><h1>Own {0}</h1><h2>Ingredients</h2><h3>For the dough</h3>"
+        "<ul><li>Salt</li><li>{0} eggs</li></ul><h2>Method</h2><p>Stir {0} times</p><h2>Newsletter</h2><p>Hear from us</p></main></body>"
+    )
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(6)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Own {i} Ingredients For the dough Salt {i} eggs Method Stir {i} times" for i in range(6)}
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><div class='related-work'>Work</div><section class=search-method>Method</section></article>", "Work Method"),
+        ("<article>Own<div class='siteFooter wide'>x</div><div class='box ad-slot-3'>x</div><div id=user_comments>x</div></article>", "Own"),
+        ("<p>wor<img src=x>d <ruby>a<rt>b</rt></ruby>c<own-element>d</own-element>e<td>f", "word abcde f"),
+        ("""<p title="a > b">one<p class="a"">two<p title='x>three</p><p id=">four""", "one two three four"),
+        ("<svg/>one<select-box>two</select-box></nav></div>three", "onetwo three"),
+    ],
+)
+def test_markup_is_read_as_browsers_do(page, text):
+    assert main_text(page, set(), set()) == text
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<div><nav>", "<p a\" b'>x", '<p =">"x', "<a ", "<svg ", "<!--", "</nav>", "<script ", "<"])
+def test_broken_markup_takes_time_in_proportion_to_its_length(markup):
+    def seconds(length):
+        start = time.process_time()
+        main_text(markup * (length // len(markup)) + "</div>" * 1000, set(), set())
+        return time.process_time() - start
+
+    # Growth with the square of the length would be 64 times.
+    assert seconds(800_000) < 20 * seconds(100_000) + 1
+
+
+def test_texts_filled_into_a_template_come_back(spark):
+    """Invented texts, filled into templates without an article element."""
+    random = Random(3)
+    words = lambda count: " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(count))
+    rows, expected = [], {}
+    for host in range(4):
+        menu, notice, end = (f"<div><span>{words(3)}</span><ul><li>{words(1)}</li><li>{words(2)}</li></ul></div>" for _ in range(3))
+        for number in range(12):
+            blocks = [(random.choice(["h2", "p", "blockquote", "pre"]), words(random.randint(1, 30))) for _ in range(random.randint(1, 9))]
+            body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+            rows.append((100 * host + number, f"https://host{host}.example/{number}", f"<body>{menu}{notice}<div>{body}</div>{end}</body>"))
+            expected[rows[-1][0]] = " ".join(text for _, text in blocks)
+    assert {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()} == expected
