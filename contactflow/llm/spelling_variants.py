@@ -29,6 +29,10 @@ KNOWN_GRAMS = 20_000
 #: Bigrams in a prefix: with three, two of them never overlap.
 PREFIX_GRAMS = 3
 
+#: Parts of the text beside a pivot, one of which holds the edit.  More parts make more keys,
+#: but fewer words agree on one by chance.
+SIDE_PARTS = 3
+
 #: Marks around a word, so that the shortest word has three bigrams as well.
 _OPEN, _CLOSE = "\u0002\u0002", "\u0003\u0003"
 
@@ -92,29 +96,22 @@ def _gram_positions(words: DataFrame, counts: dict[str, int]) -> DataFrame:
     return words.mapInArrow(choose, "marked string, prefix array<int>, pivots array<int>")
 
 
-def _spared(position: Column, length: Column) -> list[list[Column]]:
+def _spared(position: Column, length: Column) -> tuple[list[Column], list[Column]]:
     """Hashes of the text one edit can leave, if it spares the bigram at ``position``.
 
     First for edits behind the bigram, then for those before it.  Position and ``length``
     are those in the indexed word; the text may be either word's.
     """
-    behind = position + 2 + F.expr("(length - position - 2) div 2")
-    before = F.expr("position div 2")
     text = F.col("marked")
 
-    def key(kind: int, place: Column, *parts: Column) -> Column:
-        return F.xxhash64(F.lit(kind), place, length, *parts)
-
-    return [
-        [
-            key(0, position, F.left(text, behind)),
-            key(1, position, F.left(text, position + 2), F.right(text, length - behind)),
-        ],
-        [
-            key(2, length - position, F.left(text, before), F.right(text, length - position)),
-            key(3, length - position, F.right(text, length - before)),
-        ],
-    ]
+    def keys(side: int, place: Column, start: Column, size: Column) -> list[Column]:
+        bounds = [start + F.floor(size * part / SIDE_PARTS).cast("int") for part in range(SIDE_PARTS + 1)]
+        return [
+            F.xxhash64(F.lit(side), F.lit(part), place, length, F.left(text, bounds[part]), F.right(text, length - bounds[part + 1]))
+            for part in range(SIDE_PARTS)
+        ]
+
+    return keys(0, position, position + 2, length - position - 2), keys(1, length - position, F.lit(0), position)
 
 
 def near_words(words: DataFrame) -> DataFrame:
