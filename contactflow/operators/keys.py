@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactflow.session import ensure_checkpoint_dir
+from contactflow.sources.scratch import Scratch
 
 _TIE = "_cf_tie"
 _PART = "_cf_part"
@@ -16,7 +16,7 @@ _OFFSET = "_cf_offset"
 
 def _ordered_positions(df: DataFrame, order: list[Column], n: int, stage_path: str | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order`` + tie, with partition and
-    position, stored once (parquet at ``stage_path`` or a checkpoint)."""
+    position, stored once as parquet (at ``stage_path`` or in the shared folder)."""
     spark = df.sparkSession
     ordered = (
         df.repartitionByRange(n, *order, F.col(_TIE))
@@ -27,8 +27,7 @@ def _ordered_positions(df: DataFrame, order: list[Column], n: int, stage_path: s
     if stage_path:
         ordered.write.mode("overwrite").parquet(stage_path)
         return spark.read.parquet(stage_path)
-    ensure_checkpoint_dir(spark)
-    return ordered.checkpoint(eager=True)
+    return Scratch(spark, "numbered").store(ordered)
 
 
 def _with_ids(ordered: DataFrame, id_col: str) -> DataFrame:
@@ -63,7 +62,7 @@ def assign_dense_ids(
 
     The ordered rows are stored once before they are counted (sampled range
     bounds only repeat for an identical plan), as parquet at ``stage_path``
-    or as a checkpoint in the shared folder; either way the lineage is cut.
+    or in a new folder below the shared one; either way the lineage is cut.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.operators.components import connected_components
+from contactflow.session import default_partitions
 from contactflow.sources.scratch import Scratch
 
 
@@ -104,21 +105,25 @@ GOLDEN_FIELDS = [
 
 # These come from one record, so that no person is invented.
 PERSON_FIELDS = ["first_name", "last_name", "date_of_birth"]
+SINGLE_FIELDS = [c for c in GOLDEN_FIELDS if c not in PERSON_FIELDS]
+
+# A group of more records than this is counted by several tasks.
+LARGE_GROUP = 10_000
+# Records whose values one task can sort in memory.
+RECORDS_PER_TASK = 50_000
 
 
 def _is_blank(column: Column) -> Column:
     return F.coalesce(F.trim(column) == "", F.lit(True))
 
 
-def golden_sources(stg: DataFrame, groups: DataFrame) -> DataFrame:
-    """The staged record that supplies each field of each group's golden record.
+def _best_values(members: DataFrame) -> DataFrame:
+    """One row per group: its size, its last load and the best value of each option.
 
-    Returns ``group_id``, ``field``, ``contact_id`` and ``value`` as text.  The value that
-    most file lines of the group hold wins; ties go to the one loaded last, then to the
-    greater.  A line loaded several times counts once.  Names and birth date are chosen
-    together, from a record with a name if there is one.  Other fields are NULL only if
-    blank in every record.  ``stg`` is staging with ``file_name``, ``line_no`` and
-    ``loaded_at``.  Counts are partial aggregates, so no group lands in one task as rows.
+    ``members`` is staging with ``group_id``.  The value that most file lines of the group
+    hold wins; ties go to the one loaded last, then to the greater.  A line loaded several
+    times counts once.  The option ``person`` holds names and birth date together, from a
+    record with a name if there is one.
     """
     text = {c: F.col(c).cast("string") for c in GOLDEN_FIELDS}
     named = (~_is_blank(text["first_name"])).cast("int") + (~_is_blank(text["last_name"])).cast("int")
@@ -127,40 +132,66 @@ def golden_sources(stg: DataFrame, groups: DataFrame) -> DataFrame:
         return F.struct(F.lit(field).alias("field"), F.array(*values).alias("values"), rank.alias("rank"))
 
     options = [option("person", [text[c] for c in PERSON_FIELDS], named)]
-    for c in GOLDEN_FIELDS:
-        if c not in PERSON_FIELDS:
-            value = F.when(~_is_blank(text[c]), text[c])
-            options.append(option(c, [value], value.isNotNull().cast("int")))
-    stacked = stg.join(groups, "contact_id").select(
-        "group_id", "contact_id", "file_name", "line_no", "loaded_at", F.inline(F.array(*options))
-    )
-    latest = F.max(F.struct("loaded_at", "contact_id")).alias("latest")
+    for c in SINGLE_FIELDS:
+        value = F.when(~_is_blank(text[c]), text[c])
+        options.append(option(c, [value], value.isNotNull().cast("int")))
+    stacked = members.select("group_id", "contact_id", "file_name", "line_no", "loaded_at", F.inline(F.array(*options)))
     choice = ["group_id", "field", "rank", "values"]
     votes = (
         stacked.groupBy(*choice, "file_name", "line_no")
-        .agg(latest)
+        .agg(F.max(F.struct("loaded_at", "contact_id")).alias("latest"), F.count(F.lit(1)).alias("loads"))
         .groupBy(*choice)
-        .agg(F.count(F.lit(1)).alias("votes"), F.max("latest").alias("latest"))
+        .agg(F.count(F.lit(1)).alias("votes"), F.max("latest").alias("latest"), F.sum("loads").alias("loads"))
     )
-    best = votes.groupBy("group_id", "field").agg(
-        F.max(F.struct("rank", "votes", F.col("latest.loaded_at").alias("loaded_at"), "values", F.col("latest.contact_id").alias("contact_id"))).alias("best")
+    best = F.struct("rank", "votes", F.col("latest.loaded_at").alias("loaded_at"), "values", F.col("latest.contact_id").alias("contact_id"))
+    return votes.groupBy("group_id").agg(
+        F.sum(F.when(F.col("field") == "person", F.col("loads"))).alias("records"),
+        F.max("latest.loaded_at").alias("last_loaded_at"),
+        *[F.max(F.when(F.col("field") == c, best)).alias(c) for c in ["person", *SINGLE_FIELDS]],
     )
-    fields = F.when(F.col("field") == "person", F.array(*map(F.lit, PERSON_FIELDS))).otherwise(F.array("field"))
-    supplied = (F.col("field") == "person") | (F.col("best.rank") > 0)
-    return best.select(
-        "group_id",
-        F.when(supplied, F.col("best.contact_id")).alias("contact_id"),
-        F.inline(F.arrays_zip(fields.alias("field"), F.col("best.values").alias("value"))),
-    ).select("group_id", "field", "contact_id", "value")
+
+
+def _best_of_groups(stg: DataFrame, groups: DataFrame) -> DataFrame:
+    """:func:`_best_values` of all groups of staged records.
+
+    Records move to their group once, whole, and are counted there.  Only groups too large
+    for that are counted in partial aggregates, which move a row per record and field.
+    """
+    spark = stg.sparkSession
+    scratch = Scratch(spark, "golden")
+    groups = scratch.store(groups.select("contact_id", "group_id"))
+    large = scratch.store(groups.groupBy("group_id").count().where(F.col("count") > LARGE_GROUP).select("group_id"))
+    members = stg.join(groups, "contact_id")
+    tasks = max(default_partitions(spark), groups.count() // RECORDS_PER_TASK)
+    if large.isEmpty():
+        return _best_values(members.repartition(tasks, "group_id"))
+    others = members.join(F.broadcast(large), "group_id", "left_anti").repartition(tasks, "group_id")
+    return _best_values(others).unionByName(_best_values(members.join(F.broadcast(large), "group_id", "left_semi")))
+
+
+def golden_sources(stg: DataFrame, groups: DataFrame) -> DataFrame:
+    """The staged record that supplies each field of each group's golden record.
+
+    Returns ``group_id``, ``field``, ``contact_id`` and ``value`` as text, chosen as in
+    :func:`_best_values`.  Names and birth date come from one record.  Other fields are NULL
+    only if blank in every record.  ``stg`` is staging with ``file_name``, ``line_no`` and
+    ``loaded_at``.
+    """
+    def source(field: str, supplier: Column, value: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), supplier.alias("contact_id"), value.alias("value"))
+
+    sources = [source(c, F.col("person.contact_id"), F.col("person.values")[i]) for i, c in enumerate(PERSON_FIELDS)]
+    for c in SINGLE_FIELDS:
+        supplier = F.when(F.col(f"{c}.rank") > 0, F.col(f"{c}.contact_id"))
+        sources.append(source(c, supplier, F.col(f"{c}.values")[0]))
+    return _best_of_groups(stg, groups).select("group_id", F.inline(F.array(*sources)))
 
 
 def golden_records(stg: DataFrame, groups: DataFrame) -> DataFrame:
     """One surviving record per duplicate group, of the values in :func:`golden_sources`."""
-    sizes = stg.join(groups, "contact_id").groupBy("group_id").agg(
-        F.count(F.lit(1)).alias("records"), F.max("loaded_at").alias("last_loaded_at")
-    )
-    wide = golden_sources(stg, groups).groupBy("group_id").agg(
-        *[F.max(F.when(F.col("field") == c, F.col("value"))).alias(c) for c in GOLDEN_FIELDS]
+    values = {c: F.col("person.values")[i] for i, c in enumerate(PERSON_FIELDS)}
+    values |= {c: F.col(f"{c}.values")[0] for c in SINGLE_FIELDS}
+    values["date_of_birth"] = values["date_of_birth"].cast("timestamp_ntz")
+    return _best_of_groups(stg, groups).select(
+        "group_id", "records", "last_loaded_at", *[values[c].alias(c) for c in GOLDEN_FIELDS]
     )
-    typed = wide.withColumn("date_of_birth", F.col("date_of_birth").cast("timestamp_ntz"))
-    return sizes.join(typed, "group_id", "left").select("group_id", "records", "last_loaded_at", *GOLDEN_FIELDS)

@@ -6,6 +6,8 @@ Names and numbers are made up for the test.
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from contactflow.jobs.matching import duplicate_candidate_search
 from contactflow.operators.components import connected_components
 from contactflow.operators.matching import duplicate_groups, one_edit_pairs
@@ -155,3 +157,23 @@ def test_candidate_search_finds_reviewed_duplicates(spark, data_dir):
         seen[d.same_contact].append(pair in pairs)
     assert sum(seen[True]) >= 0.75 * len(seen[True])
     assert sum(seen[False]) <= 0.15 * len(seen[False])
+
+
+def _staged_people(spark):
+    from contactflow.operators.matching import GOLDEN_FIELDS
+
+    fields = [f"cast(NULL AS {'timestamp_ntz' if c == 'date_of_birth' else 'string'}) AS {c}" for c in GOLDEN_FIELDS]
+    stg = spark.range(60).selectExpr(
+        "id AS contact_id", "'a.csv' AS file_name", "id div 2 AS line_no", "timestamp_ntz'2020-01-01' AS loaded_at", *fields
+    )
+    stg = stg.withColumns({"first_name": F.expr("concat('Ann', contact_id % 3)"), "city": F.expr("concat('Elzo', contact_id % 7)")})
+    return stg, stg.selectExpr("contact_id", "if(contact_id < 40, 0, contact_id - contact_id % 4) AS group_id")
+
+
+def test_records_move_to_their_group_whole(spark):
+    from contactflow.operators.matching import golden_records
+
+    for chosen in (golden_records,):
+        plan = chosen(*_staged_people(spark))._jdf.queryExecution().executedPlan().toString()
+        after_stacking = plan.split("Generate inline(array(struct(field, person")[0]
+        assert after_stacking != plan and "Exchange" not in after_stacking
