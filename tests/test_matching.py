@@ -171,9 +171,20 @@ def _staged_people(spark):
 
 
 def test_records_move_to_their_group_whole(spark):
-    from contactflow.operators.matching import golden_records
+    from contactflow.operators.matching import golden_records, golden_sources
 
-    for chosen in (golden_records,):
+    for chosen in (golden_records, golden_sources):
         plan = chosen(*_staged_people(spark))._jdf.queryExecution().executedPlan().toString()
         after_stacking = plan.split("Generate inline(array(struct(field, person")[0]
         assert after_stacking != plan and "Exchange" not in after_stacking
+
+
+def test_large_groups_get_the_same_golden_records(spark, monkeypatch):
+    from contactflow.operators import matching
+
+    def found():
+        return sorted(matching.golden_sources(*_staged_people(spark)).collect(), key=str)
+
+    expected = found()
+    monkeypatch.setattr(matching, "LARGE_GROUP", 10)
+    assert found() == expected and len(expected) == 6 * len(matching.GOLDEN_FIELDS)
