@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.jobs.common import REPORT_DATE, raw_contacts
 from contactflow.operators import reviews
-from contactflow.operators.dedupe import RECORD_KEY, latest_loads
-from contactflow.operators.pairs import pair_features, record_keys
+from contactflow.operators.dedupe import RECORD_KEY
+from contactflow.operators.pairs import latest_keys, pair_features
 from contactflow.operators.reliability import steward_error_rates
 from contactflow.sources.tables import read_table
 
@@ -23,5 +23,4 @@ def steward_reliability(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     """How often each steward wrongly joins or wrongly separates records."""
     decisions = read_table(spark, tables_dir, "review_decisions")
     named = reviews.judged_records(decisions).select(*RECORD_KEY).distinct()
-    records = latest_loads(raw_contacts(spark, tables_dir).join(named, RECORD_KEY, "left_semi"))
-    return steward_error_rates(pair_features(decisions, record_keys(records, as_of)))
+    return steward_error_rates(pair_features(decisions, latest_keys(raw_contacts(spark, tables_dir), as_of, named)))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions import company_normalize, dob_century_fix, dob_parse
+from contactflow.operators.dedupe import RECORD_KEY, latest_loads
 from contactflow.session import ensure_checkpoint_dir
 
 # Phone numbers are compared on their last digits, which survive every
@@ -27,6 +28,18 @@ from contactflow.session import ensure_checkpoint_dir
 PHONE_TAIL_DIGITS = 7
 PHONE_FIELDS = ["home_number", "work_number", "mobile_number", "other_number", "fax_number"]
 
+# What records are compared on.
+COMPARED_FIELDS = [
+    "first_name",
+    "last_name",
+    "date_of_birth",
+    "business",
+    "address_line1",
+    "city",
+    "post_code",
+    *PHONE_FIELDS,
+]
+
 FEATURES = [
     "first_same",
     "first_sim",
@@ -75,6 +88,17 @@ def record_keys(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     )
 
 
+def latest_keys(raw: DataFrame, as_of: dt.date | None = None, named: DataFrame | None = None) -> DataFrame:
+    """Comparison keys of the latest load of each record, or only of those in ``named``.
+
+    Only the fields that are compared move to their record; notes, the widest, stay.
+    """
+    loads = raw.select(*RECORD_KEY, "loaded_at", *COMPARED_FIELDS)
+    if named is not None:
+        loads = loads.join(named, RECORD_KEY, "left_semi")
+    return record_keys(latest_loads(loads), as_of)
+
+
 # Two records are worth scoring if they agree on all fields of one of these.
 CANDIDATE_KEYS = [("first", "last", "dob"), ("first", "last", "city"), ("first", "mobile"), ("last", "mobile")]
 

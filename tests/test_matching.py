@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from contactflow.jobs.matching import duplicate_candidate_search
 from contactflow.operators.components import connected_components
 from contactflow.operators.matching import duplicate_groups, one_edit_pairs
-from contactflow.operators.pairs import CANDIDATE_KEYS, candidate_pairs
+from contactflow.operators.pairs import CANDIDATE_KEYS, candidate_pairs, latest_keys
+from contactflow.schemas import RAW_COLUMNS
 from contactflow.sources.tables import read_table
 
 
@@ -188,3 +189,11 @@ def test_large_groups_get_the_same_golden_records(spark, monkeypatch):
     expected = found()
     monkeypatch.setattr(matching, "LARGE_GROUP", 10)
     assert found() == expected and len(expected) == 6 * len(matching.GOLDEN_FIELDS)
+
+
+def test_only_compared_fields_of_judged_records_move(spark):
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", file_name string, line_no long, loaded_at timestamp")
+    named = spark.createDataFrame([("a.csv", 2)], "file_name string, line_no long")
+    plan = latest_keys(raw, dt.date(2020, 6, 1), named)._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan.split("Aggregate")[1].split("LogicalRDD")[0]
+    assert "mobile_number" in moved and "notes" not in moved
