@@ -15,13 +15,19 @@ from contactflow.sources.scratch import Scratch
 
 
 def _shared_values(identities: DataFrame) -> DataFrame:
-    """A row per identity and pair of its known person fields, as text in ``key``."""
+    """A row per identity and pair of its person fields that another of its group has too.
+
+    The pair is text in ``key``.  Pairs that one identity has alone can gather nobody, and
+    they are most.
+    """
     pairs = [(a, b) for i, a in enumerate(PERSON_FIELDS) for b in PERSON_FIELDS[i + 1 :]]
     keys = [
         F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.to_json(F.struct(F.col(a).alias(a), F.col(b).alias(b))))
         for a, b in pairs
     ]
-    return identities.select("group_id", "identity", "records", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    known = identities.select("group_id", "identity", "records", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    shared = known.groupBy("group_id", "key").count().where("count > 1").drop("count")
+    return known.join(shared, ["group_id", "key"], "left_semi").select("group_id", "identity", "records", "key")
 
 
 def split_people(stg: DataFrame, groups: DataFrame) -> DataFrame:

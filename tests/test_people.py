@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contactflow.operators.matching import duplicate_groups
 from contactflow.operators.pairs import FEATURES
-from contactflow.operators.people import split_people
+from contactflow.operators.people import _shared_values, split_people
 from contactflow.operators.reliability import steward_error_rates
 
 STAGED = "contact_id long, first_name string, last_name string, date_of_birth timestamp_ntz, mobile_number string"
@@ -68,3 +68,10 @@ def test_error_rates_planted_in_verdicts_are_recovered(spark):
     for steward, (joins, separates) in rates.items():
         assert abs(got[steward].wrongly_same - joins) < 0.06 and abs(got[steward].wrongly_different - separates) < 0.06
     assert steward_error_rates(features.where("false")).isEmpty()
+
+
+def test_fields_that_one_identity_has_alone_wait_for_nobody(spark):
+    rows = [(1, 1, 1, "Ann", "Lee", "1980"), (1, 2, 5, "Ann", "Lee", "1981"), (1, 3, 1, "Bo", "Lee", "1990"), (4, 4, 1, "Ann", "Lee", "1980")]
+    identities = spark.createDataFrame(rows, "group_id long, identity long, records long, first_name string, last_name string, date_of_birth string")
+    got = {(r.identity, r.key) for r in _shared_values(identities).collect()}
+    assert got == {(i, '{"first_name":"Ann","last_name":"Lee"}') for i in (1, 2)}
