@@ -151,19 +151,17 @@ def table_full_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     """Load the three tables twice over the same input and compare the runs.
 
     Each load replaces the tables (never appends), so the second run must
-    hold the same rows, ids included, as the first.
+    hold the same rows, ids included, as the first.  Replaced tables stay readable as
+    earlier versions, so the first run's need no copy.
     """
     out = job_dir(spark, "table_full_refresh")
-    first = {}
-    for name, df in build_tables(write_staging(spark, tables_dir, out, as_of), out).items():
-        first[name] = replace_table(df, f"{out}/first_run/{name}")
+    first = build_tables(write_staging(spark, tables_dir, out, as_of), out)
     second = build_tables(write_staging(spark, tables_dir, out, as_of), out)
     rows = []
     for name in ("contact", "address", "phone"):
         a, b = first[name], second[name]
-        n_first, n_second = a.count(), b.count()
-        same = n_first == n_second and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((name, n_first, n_second, same))
+        of_first, of_second = tables.contents_digest(a), tables.contents_digest(b)
+        rows.append((name, of_first[0], of_second[0], of_first == of_second))
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, same boolean")
 
 

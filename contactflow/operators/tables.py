@@ -11,6 +11,18 @@ from contactflow.operators.keys import assign_dense_ids
 from contactflow.schemas import ADDRESS_COLUMNS, CONTACT_COLUMNS, PHONE_COLUMNS, PHONE_TYPES
 
 
+def contents_digest(table: DataFrame) -> tuple:
+    """The number of rows and eight sums that tell whether two tables hold the same rows.
+
+    The sums add up the SHA-256 digests of the rows, word by word, so order and files do not
+    matter, while a changed, missing or repeated row shows.  Tasks add up what they read: no
+    row has to move, as it would to compare the tables row by row.
+    """
+    row = F.to_json(F.array(*[F.col(c).cast("string") for c in table.columns]))
+    words = [F.conv(F.substring("digest", 8 * i + 1, 8), 16, 10).cast("decimal(10,0)") for i in range(8)]
+    return tuple(table.select(F.sha2(row, 256).alias("digest")).agg(F.count(F.lit(1)), *[F.sum(w) for w in words]).first())
+
+
 def contact_table(stg: DataFrame, accepted: list[str] | None = None) -> DataFrame:
     """Records whose title is an accepted salutation; ``id`` is the staging id."""
     return stg.where(is_accepted_title("title", accepted)).select(

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from contactflow.jobs import loads, profiling, staging, stored
+from contactflow.operators.tables import contents_digest
 from contactflow.schemas import EXPORT_HEADER, INTEGRITY_HEADER, LANDING_SCHEMA, LOADED_RAW_SCHEMA
 
 DAY1, DAY2, BORN = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), dt.datetime(1985, 3, 7)
@@ -99,3 +100,13 @@ def test_profiles_and_history(spark, folder):
         ("b.csv", 3, "Dr", DAY2, None),
         ("b.csv", 3, "Prof", DAY1, DAY2),
     ]
+
+
+def test_contents_digest_tells_changed_tables_from_reordered_ones(spark):
+    def digest(*rows):
+        return contents_digest(spark.createDataFrame(rows, "id long, name string, suburb string").repartition(3))
+
+    rows = [(1, "Ann", None), (2, "Bo", "Elzo"), (2, "Bo", "Elzo")]
+    assert digest(*rows) == digest(*reversed(rows))
+    for other in ([(1, None, "Ann"), *rows[1:]], [(1, "Ann", ""), *rows[1:]], [rows[0], *rows[:2]], rows[:2], []):
+        assert digest(*rows) != digest(*other)
