@@ -116,9 +116,11 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     ]
     keyed = keys.select(F.struct("file_name", "line_no").alias("record"), F.array(*hashes).alias("all"))
     keyed = keyed.select("record", "all", F.posexplode("all").alias("kind", "key")).where("key IS NOT NULL")
+    # A key needs only those before it to tell whether a pair was formed already.
+    keyed = keyed.select("record", "kind", "key", F.slice("all", F.lit(1), F.col("kind")).alias("before"))
     left, right = keyed.alias("l"), keyed.alias("r")
-    agree = F.zip_with("l.all", "r.all", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    first_shared = F.array_position(agree, True) == F.col("l.kind") + 1
+    agree = F.zip_with("l.before", "r.before", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    first_shared = ~F.array_contains(agree, True)
     same_key = (F.col("l.kind") == F.col("r.kind")) & (F.col("l.key") == F.col("r.key"))
     return left.join(right, same_key & (F.col("l.record") < F.col("r.record")) & first_shared).select(
         F.col("l.record.file_name").alias("left_file"),

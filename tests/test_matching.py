@@ -197,3 +197,11 @@ def test_only_compared_fields_of_judged_records_move(spark):
     plan = latest_keys(raw, dt.date(2020, 6, 1), named)._jdf.queryExecution().optimizedPlan().toString()
     moved = plan.split("Aggregate")[1].split("LogicalRDD")[0]
     assert "mobile_number" in moved and "notes" not in moved
+
+
+def test_a_key_carries_only_the_keys_before_it(spark):
+    names = ["first", "last", "dob", "city", "mobile"]
+    df = spark.createDataFrame([("a.csv", i, *names) for i in range(3)], "file_name string, line_no long, " + ", ".join(f"{c} string" for c in names))
+    plan = candidate_pairs(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("slice(all") == 2
+    assert candidate_pairs(df).count() == 3
