@@ -29,18 +29,27 @@ def link_keys(stg: DataFrame) -> DataFrame:
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of records linked through shared keys.
 
-    ``nodes`` has ``contact_id``; ``edges`` has ``(contact_id, key)``.  Every record of a
-    key is linked to the key's smallest record, a partial aggregate that is stored before
-    it is joined back, so adaptive execution can split a key that a third of all records
-    share.  The result's ``group_id`` is the smallest ``contact_id`` in each group; a
-    record with no link is its own group.
+    ``nodes`` has ``contact_id``; ``edges`` has ``(contact_id, key)``.  A key stands for its
+    smallest record, a partial aggregate that is stored before it is joined back, so
+    adaptive execution can split a key that a third of all records share.  Only keys that
+    meet in a record are left to connect: however many records repeat the same keys, they
+    are one link.  The result's ``group_id`` is the smallest ``contact_id`` in each group;
+    a record with no link is its own group.
     """
     scratch = Scratch(nodes.sparkSession, "matching")
     edges = scratch.store(edges.select("contact_id", "key"))
-    smallest = scratch.store(edges.groupBy("key").agg(F.min("contact_id").alias("first_id")))
-    links = edges.join(smallest, "key").select("contact_id", "first_id")
-    components = connected_components(links).toDF("contact_id", "component")
-    return nodes.select("contact_id").join(components, "contact_id", "left").select(
+    smallest = edges.groupBy("key").agg(F.min("contact_id").alias("first_id"), F.count(F.lit(1)).alias("records"))
+    smallest = scratch.store(smallest.where("records > 1").select("key", "first_id"))
+    firsts = edges.join(smallest, "key").select("contact_id", "first_id")
+    # Moved before they are gathered: a number is smaller than a set that holds it.
+    linked = scratch.store(
+        firsts.repartition("contact_id").groupBy("contact_id").agg(F.array_sort(F.collect_set("first_id")).alias("firsts"))
+    )
+    links = linked.where(F.size("firsts") > 1).select(F.col("firsts")[0].alias("a"), F.explode("firsts").alias("b"))
+    components = scratch.store(connected_components(links).toDF("first_id", "component"))
+    groups = linked.select("contact_id", F.col("firsts")[0].alias("first_id")).join(components, "first_id", "left")
+    groups = groups.select("contact_id", F.coalesce("component", "first_id").alias("component"))
+    return nodes.select("contact_id").join(groups, "contact_id", "left").select(
         "contact_id", F.coalesce("component", "contact_id").alias("group_id")
     )
 

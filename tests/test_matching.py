@@ -61,6 +61,29 @@ def test_groups_chain_transitively(spark):
     assert got[4] == 1 and got[5] == 5 and got[7] == 6 and got[139] == 100
 
 
+def test_records_that_repeat_keys_are_one_link(spark, monkeypatch):
+    from contactflow.operators import matching
+
+    found = []
+
+    def counted(links):
+        found.append(links.toDF("a", "b").where("a <> b").distinct().count())
+        return connected_components(links)
+
+    monkeypatch.setattr(matching, "connected_components", counted)
+    # One person with two numbers, 30 records each, and another with 30 records.
+    stg = spark.range(1, 91).selectExpr(
+        "id AS contact_id",
+        "concat('02', id % 3) AS mobile_number",
+        "if(id % 3 = 2, 'Bo', 'Ann') AS first_name",
+        "'Lee' AS last_name",
+        "timestamp_ntz'1980-01-01' AS date_of_birth",
+    )
+    got = {r.contact_id: r.group_id for r in duplicate_groups(stg).collect()}
+    assert got == {i: 2 if i % 3 == 2 else 1 for i in range(1, 91)}
+    assert found == [1]
+
+
 def _lev1(a, b):
     if a == b or abs(len(a) - len(b)) > 1:
         return False
