table_full_refresh: number phones by blocks of contact ids, compare loads by cheaper hashes

Symptom: table_full_refresh read 22.3 million rows to load 728,440 records twice and compare the loads.
Evidence: Each load read staging twice to sample and range-partition the phone rows, stored them, and read that copy twice more; taking SHA-256 digests apart as text for the comparison took a third of all CPU time.
Fix: Phone rows of stored staging are numbered within blocks of 10,000 contact ids plus the phones of earlier blocks, with no sampling and no copy; the comparison adds up four 64-bit hashes of each row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2122 -> 1356 s, shuffle 4.23 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.96 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 9491 -> 5301 s, shuffle 25.26 -> 24.83 GB, spill 0.00 -> 0.00 GB, read 33.09 -> 28.96 GB, longest task 55 -> 40 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 1936 -> 1279 s, shuffle 4.21 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.93 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -71,11 +71,11 @@ def strict_stage_load(spark: SparkSession, tables_dir: str, as_of: dt.date = REP
 def build_tables(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Replace the contact, address and phone tables built from stored staging, all at once."""
     built = {
-        "contact": tables.contact_table(stg),
-        "address": tables.address_table(stg),
-        "phone": tables.phone_table(stg),
+        "contact": tables.contact_table(stg).sortWithinPartitions("id"),
+        "address": tables.address_table(stg).sortWithinPartitions("id"),
+        "phone": tables.phone_table(stg, stored=True),
     }
-    return replace_tables({name: df.sortWithinPartitions("id") for name, df in built.items()}, f"{out_dir}/tables")
+    return replace_tables(built, f"{out_dir}/tables")
 
 
 def contact_table(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

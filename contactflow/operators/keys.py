@@ -30,24 +30,47 @@ def _ordered_positions(df: DataFrame, order: list[Column], n: int, stage_path: s
     return Scratch(spark, "numbered").store(ordered)
 
 
-def _with_ids(ordered: DataFrame, id_col: str) -> DataFrame:
-    """Add ``id_col`` from per-partition offsets (one row per partition, broadcast)."""
-    counts = ordered.groupBy(_PART).agg((F.max(_POS) + 1).alias(_COUNT))
+def _offsets(counts: DataFrame) -> DataFrame:
+    """Rows before each part, from the number of rows in each."""
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    return counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+
+
+def _add_offsets(placed: DataFrame, offsets: DataFrame, id_col: str) -> DataFrame:
+    """Add ``id_col`` to rows that know their part and their position in it."""
     return (
-        ordered.join(F.broadcast(offsets), _PART)
+        placed.join(offsets, _PART)
         .withColumn(id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
         .drop(_PART, _POS, _OFFSET)
     )
 
 
+def _with_ids(ordered: DataFrame, id_col: str) -> DataFrame:
+    """Add ``id_col`` from per-partition offsets (one row per partition, broadcast)."""
+    counts = ordered.groupBy(_PART).agg((F.max(_POS) + 1).alias(_COUNT))
+    return _add_offsets(ordered, F.broadcast(_offsets(counts)), id_col)
+
+
+def _with_ids_by_block(df: DataFrame, order: list[Column], block: Column, id_col: str) -> DataFrame:
+    """Add ``id_col`` from each row's place in its block and the rows in earlier blocks.
+
+    Rows are already dealt out and sorted by block for their places, so the join with the
+    offsets moves none of them again.
+    """
+    # NULLs sort first, so their block does too.
+    keyed = df.withColumn(_PART, F.coalesce(block.cast("long"), F.lit(-(1 << 63))))
+    counts = keyed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
+    place = F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
+    return _add_offsets(keyed.withColumn(_POS, place - 1), _offsets(counts), id_col)
+
+
 def assign_dense_ids(
     df: DataFrame,
     order_by: list[str | Column],
     id_col: str = "row_id",
     num_partitions: int | None = None,
     stage_path: str | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_by`` order.
 
@@ -63,7 +86,15 @@ def assign_dense_ids(
     The ordered rows are stored once before they are counted (sampled range
     bounds only repeat for an identical plan), as parquet at ``stage_path``
     or in a new folder below the shared one; either way the lineage is cut.
+
+    If the order is known to fall into blocks of limited size, ``block`` gives each row's: a
+    whole number that never falls as ``order_by`` rises.  Rows are then numbered within their
+    blocks, with no need to sample the order or to store the rows.  ``df`` is read twice, so
+    it must give the same rows each time, as a stored table does; ``num_partitions`` and
+    ``stage_path`` have no use then.
     """
+    if block is not None:
+        return _with_ids_by_block(df, [F.col(c) if isinstance(c, str) else c for c in order_by], block, id_col)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())

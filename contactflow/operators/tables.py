@@ -10,17 +10,21 @@ from contactflow.functions.render import owner_name
 from contactflow.operators.keys import assign_dense_ids
 from contactflow.schemas import ADDRESS_COLUMNS, CONTACT_COLUMNS, PHONE_COLUMNS, PHONE_TYPES
 
+# Contacts whose phone rows are numbered together: few enough to sort in one task.
+CONTACTS_PER_BLOCK = 10_000
+
 
 def contents_digest(table: DataFrame) -> tuple:
-    """The number of rows and eight sums that tell whether two tables hold the same rows.
+    """The number of rows and four sums that tell whether two tables hold the same rows.
 
-    The sums add up the SHA-256 digests of the rows, word by word, so order and files do not
-    matter, while a changed, missing or repeated row shows.  Tasks add up what they read: no
-    row has to move, as it would to compare the tables row by row.
+    The sums add up 64-bit hashes of the rows, each with a seed of its own, so order and files
+    do not matter, while a changed, missing or repeated row shows.  A hash passes over NULLs,
+    so it also covers which columns are NULL.  Tasks add up what they read: no row has to
+    move, as it would to compare the tables row by row.
     """
-    row = F.to_json(F.array(*[F.col(c).cast("string") for c in table.columns]))
-    words = [F.conv(F.substring("digest", 8 * i + 1, 8), 16, 10).cast("decimal(10,0)") for i in range(8)]
-    return tuple(table.select(F.sha2(row, 256).alias("digest")).agg(F.count(F.lit(1)), *[F.sum(w) for w in words]).first())
+    columns = [F.col(c) for c in table.columns]
+    hashes = [F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns]) for seed in range(4)]
+    return tuple(table.agg(F.count(F.lit(1)), *[F.sum(h.cast("decimal(20,0)")) for h in hashes]).first())
 
 
 def contact_table(stg: DataFrame, accepted: list[str] | None = None) -> DataFrame:
@@ -68,10 +72,12 @@ def phone_unpivot(stg: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return long.withColumn("type_rank", rank.cast("int"))
 
 
-def phone_table(stg: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def phone_table(stg: DataFrame, num_partitions: int | None = None, stored: bool = False) -> DataFrame:
     """Typed phone rows with an owner name and ids 1..M rising with contact id.
 
-    Within one contact the ids follow Mobile, Home, Work, Fax, Other.
+    Within one contact the ids follow Mobile, Home, Work, Fax, Other.  ``stored`` says that
+    ``stg`` is a stored table with an id of its own for each record: phone rows are then
+    numbered by blocks of contact ids and come in id order, without being stored in between.
     """
     rows = phone_unpivot(stg, extra=["first_name", "last_name", "company_name"]).withColumn(
         "name", owner_name("type", "first_name", "last_name", "company_name")
@@ -81,5 +87,6 @@ def phone_table(stg: DataFrame, num_partitions: int | None = None) -> DataFrame:
         ["contact_id", "type_rank"],
         "id",
         num_partitions,
+        block=F.floor(F.col("contact_id") / CONTACTS_PER_BLOCK) if stored else None,
     )
     return numbered.select(*PHONE_COLUMNS)
