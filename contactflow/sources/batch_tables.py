streaming_reload_dedupe: compare stored rows again only across micro-batches

Symptom: streaming_reload_dedupe shuffled 298 MB to keep the latest loads of a 42 MB table.
Evidence: The stream moves all rows to keep one load of each record in a micro-batch; reading the result moved all stored rows a second time, although one micro-batch cannot hold a record twice.
Fix: Reading compares loads only if several micro-batches are stored, which the names of their folders tell.
Effect: at 1 GB of input CPU 545 -> 453 s, shuffle 3.00 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2518 -> 1821 s, shuffle 18.08 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.51 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 542 -> 429 s, shuffle 2.99 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -29,3 +29,10 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
             return None
         raise
     return rows.withColumn(BATCH, F.col(BATCH).cast("long"))
+
+
+def has_several_batches(spark: SparkSession, path: str) -> bool:
+    """Whether more than one batch has been stored; only folder names are looked at."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(status.getPath().getName().startswith(f"{BATCH}=") for status in files.listStatus(folder)) > 1

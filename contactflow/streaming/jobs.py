@@ -19,7 +19,7 @@ from contactflow.operators.dedupe import latest_loads
 from contactflow.operators.reviews import judged_records, overtaken_decisions, text_digest
 from contactflow.plans.incremental import merge_deliveries
 from contactflow.schemas import LANDING_SCHEMA, LOADED_RAW_SCHEMA, REVIEW_SCHEMA
-from contactflow.sources.batch_tables import BATCH, read_batches, write_batch
+from contactflow.sources.batch_tables import BATCH, has_several_batches, read_batches, write_batch
 
 LATE_AFTER = dt.timedelta(hours=24)
 
@@ -76,9 +76,17 @@ def dedupe_stream(spark: SparkSession, raw: str, state_dir: str, max_files: int
 
 
 def read_deduped(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest load of each (file, line) streamed so far, however late it came."""
-    rows = read_batches(spark, f"{state_dir}/contact_list")
-    return None if rows is None else latest_loads(rows.drop(BATCH))
+    """The latest load of each (file, line) streamed so far, however late it came.
+
+    A micro-batch holds each record once, so only several of them have to be compared.
+    """
+    stored = f"{state_dir}/contact_list"
+    rows = read_batches(spark, stored)
+    if rows is None:
+        return None
+    # Looked up after the rows, so a batch that arrives in between cannot be missed.
+    rows, several = rows.drop(BATCH), has_several_batches(spark, stored)
+    return latest_loads(rows) if several else rows
 
 
 def monitor_stream(spark: SparkSession, raw: str, state_dir: str, max_files: int = MAX_FILES) -> None:

@@ -92,6 +92,31 @@ def test_stream_dedupe_and_monitor_equal_batch(spark, sf_small, scratch_dir):
     assert _same(got.select(*expected.columns), expected)
 
 
+def test_stream_dedupe_moves_rows_again_only_to_compare_batches(spark, scratch_dir):
+    day = [dt.datetime(2020, 1, d) for d in range(1, 5)]
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", file_name string, line_no bigint, loaded_at timestamp_ntz"
+
+    def deliver(*loads):
+        rows = [(*[text] * 15, None, name, line, when) for text, name, line, when in loads]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/raw")
+        streams.dedupe_stream(spark, f"{scratch_dir}/raw", f"{scratch_dir}/state")
+        return streams.read_deduped(spark, f"{scratch_dir}/state")
+
+    def texts(rows):
+        return sorted((r.file_name or "", r.line_no, r.title) for r in rows.collect())
+
+    # Made-up loads: copies, a reload, a missing text and a missing file name.
+    first = deliver(
+        ("old", "a.csv", 2, day[0]), ("new", "a.csv", 2, day[2]), ("new", "a.csv", 2, day[2]), (None, "b.csv", 2, day[1]), ("x", None, 1, day[0])
+    )
+    assert texts(first) == [("", 1, "x"), ("a.csv", 2, "new"), ("b.csv", 2, None)]
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    # A late load that is older than the stored one, and one that overtakes it.
+    second = deliver(("late", "a.csv", 2, day[1]), ("newest", "b.csv", 2, day[3]), ("y", None, 1, day[3]))
+    assert texts(second) == [("", 1, "y"), ("a.csv", 2, "new"), ("b.csv", 2, "newest")]
+    assert second.columns == first.columns
+
+
 def test_stream_issues_equal_batch_checks(spark, sf_small, scratch_dir):
     from contactflow.operators.staging import clean_contacts, cut_to_staging_widths
 
