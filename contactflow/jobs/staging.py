@@ -144,7 +144,7 @@ def contact_list_export(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     lines = reports.contact_export_lines(built["contact"], built["address"], built["phone"])
     lines = replace_table(lines.distinct(), f"{out}/export_lines")
     write_report(lines, EXPORT_HEADER, f"{out}/Updated_Contact_List")
-    return reports.with_header(lines, EXPORT_HEADER)
+    return reports.with_header(lines, EXPORT_HEADER, unique=True)
 
 
 def table_full_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

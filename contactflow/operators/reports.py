@@ -72,11 +72,15 @@ def join_contact_address(contact: DataFrame, address: DataFrame) -> DataFrame:
     )
 
 
-def with_header(lines: DataFrame, header: str, column: str = "rpt_fld") -> DataFrame:
-    """The literal header once, then each distinct line once."""
+def with_header(lines: DataFrame, header: str, column: str = "rpt_fld", unique: bool = False) -> DataFrame:
+    """The literal header once, then each distinct line once.
+
+    ``unique`` says that no line comes twice, so they need not be compared again.
+    """
     spark = lines.sparkSession
     head = spark.range(1).select(F.lit(header).alias(column))
-    return head.unionByName(lines.select(column).distinct())
+    lines = lines.select(column)
+    return head.unionByName(lines if unique else lines.distinct())
 
 
 def export_rows(contact: DataFrame, address: DataFrame, phone: DataFrame) -> DataFrame:

@@ -110,3 +110,12 @@ def test_contents_digest_tells_changed_tables_from_reordered_ones(spark):
     assert digest(*rows) == digest(*reversed(rows))
     for other in ([(1, None, "Ann"), *rows[1:]], [(1, "Ann", ""), *rows[1:]], [rows[0], *rows[:2]], rows[:2], []):
         assert digest(*rows) != digest(*other)
+
+
+def test_contact_export_returns_each_line_once_without_comparing_stored_lines_again(spark, scratch_dir):
+    again = (*CONTACT_LIST[0][:-3], "c.csv", 9, DAY2)
+    rows = spark.createDataFrame([*CONTACT_LIST, again], LOADED_RAW_SCHEMA)
+    rows.write.parquet(f"{scratch_dir}/contact_list.parquet")
+    export = staging.contact_list_export(spark, scratch_dir)
+    assert sorted(r.rpt_fld for r in export.collect()) == sorted([EXPORT_HEADER, NEW_ANN, OTHER_ANN, NEW_BO])
+    assert "Exchange" not in export._jdf.queryExecution().executedPlan().toString()
